@@ -17,6 +17,14 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.ansi.enabled", "true")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Listing a date-partitioned table runs one task per folder by default; a task per
+    # core is enough and keeps the listing of a year of days cheap.
+    if spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", "10000") == "10000":
+        spark.conf.set(
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(spark.sparkContext.defaultParallelism)
+        )
     return spark
 
 
