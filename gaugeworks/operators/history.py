@@ -172,7 +172,7 @@ def history_from_loads(
     cur = [_compared(f, f in json_fields) for f in fields if f != key]
     first = F.lag("loaded_at").over(by_key).isNull()
     same = reduce(lambda x, y: x & y, [c.eqNullSafe(p) for c, p in zip(cur, prev)])
-    opened = distinct.where(first | ~same)
+    opened = distinct.withColumn("_opens", first | ~same).where("_opens")
     return opened.select(
         *fields,
         F.col("loaded_at").alias("valid_from"),

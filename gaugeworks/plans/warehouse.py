@@ -58,6 +58,14 @@ def build_history(
     return current
 
 
+def rebuild_history(
+    items: DataFrame, path: str, key: str, fields: list[str], json_fields: tuple[str, ...] = ()
+) -> DataFrame:
+    """The history of all loads at once (see :func:`history.history_from_loads`), written."""
+    history.check_unique_items(items, key, fields)
+    return replace_table(history.history_from_loads(items, key, fields, json_fields), path)
+
+
 class Warehouse:
     """The landed feeds of one folder and the tables built from them."""
 
@@ -85,19 +93,13 @@ class Warehouse:
 
     @cached_property
     def station_history(self) -> DataFrame:
-        pages = self.feed("station_pages")
-        return build_history(
-            staging.station_load_items(pages), self.path("snap_stations"), "notation",
-            STATION_FIELDS, tuple(STATION_ARRAY_FIELDS), load_times(pages),
-        )
+        items = staging.station_load_items(self.feed("station_pages"))
+        return rebuild_history(items, self.path("snap_stations"), "notation", STATION_FIELDS, tuple(STATION_ARRAY_FIELDS))
 
     @cached_property
     def measure_history(self) -> DataFrame:
-        pages = self.feed("measure_pages")
-        return build_history(
-            staging.measure_load_items(pages), self.path("snap_measures"), "notation",
-            MEASURE_FIELDS, (), load_times(pages),
-        )
+        items = staging.measure_load_items(self.feed("measure_pages"))
+        return rebuild_history(items, self.path("snap_measures"), "notation", MEASURE_FIELDS)
 
     @cached_property
     def stations(self) -> DataFrame:
