@@ -74,7 +74,8 @@ def _epoch_of(t: Column, epochs: list) -> Column:
 def _versions_per_epoch(history: DataFrame, epochs: list, cols: list[str]) -> DataFrame:
     """Each version once for every change instant at which it was valid."""
     if not epochs:
-        return history.sparkSession.createDataFrame([], "epoch timestamp").crossJoin(history.select(*cols).limit(0))
+        schema = history.select(F.lit(None).cast("timestamp").alias("epoch"), *cols).schema
+        return history.sparkSession.createDataFrame([], schema)
     arr = F.array(*[F.lit(e).cast("timestamp") for e in epochs])
     covered = F.filter(
         arr, lambda e: (F.col("valid_from") <= e) & (F.col("valid_to").isNull() | (e < F.col("valid_to")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.operators import dimensions, facts, history, marts, quality, staging
+from gaugeworks.operators import dimensions, facts, history, marts, quality, replay, staging
 from gaugeworks.plans.warehouse import DEFAULT_NOW, Warehouse, touched_dates, write_fact
 from gaugeworks.schemas import MEASURE_FIELDS, STATION_ARRAY_FIELDS, STATION_DIMENSION, STATION_FIELDS
 from gaugeworks.sources import landing
@@ -223,6 +223,17 @@ def agg_daily_incremental(spark: SparkSession, base: str, cut: str = INCREMENT_C
     return update_daily(spark, rpath, fact, wh.measures, wh.stations, ROLLUP_CARRY)
 
 
+def rollup_replay_incremental(spark: SparkSession, base: str) -> DataFrame:
+    """The daily rollup as one scheduled refresh per good poll leaves it.
+
+    Each refresh recomputes only the newest stored day onward, so late readings for older
+    days are missed exactly as they are in production; see :mod:`gaugeworks.operators.replay`.
+    """
+    wh = _wh(spark, base)
+    polls = wh.feed("reading_polls").where(F.col("items").isNotNull()).select("fetched_at")
+    return replay.replayed_rollup(polls, wh.live_readings(), wh.archive_readings())
+
+
 def station_freshness(spark: SparkSession, base: str, now=DEFAULT_NOW) -> DataFrame:
     """Station health at ``now``, written as a table."""
     wh = _wh(spark, base, now)
