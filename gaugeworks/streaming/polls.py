@@ -157,15 +157,29 @@ class ReadingStream:
         return query
 
 
-def streamed(spark: SparkSession, base: str, source: str | None = None) -> ReadingStream:
-    """Start a stream over the archive of ``base`` and consume the polls under ``source``.
+def land_inbox(polls: DataFrame, path: str) -> str:
+    """Land polls, failed ones included, as files a stream can pick up: one file per fetch day.
 
-    ``source`` defaults to the landed poll table of ``base``.
+    Rows are sorted by fetch time inside each file, so taking the files in name order
+    takes the polls roughly in fetch order (the merge does not depend on it).
+    """
+    day = utc_date("fetched_at")
+    polls.repartition(day).sortWithinPartitions("fetched_at").write.mode("overwrite").parquet(path)
+    return path
+
+
+def streamed(spark: SparkSession, base: str, source: str | None = None, files_per_batch: int = 1) -> ReadingStream:
+    """Build the store from the archive of ``base``, then stream the polls under ``source``.
+
+    ``source`` is a folder of poll files; by default the polls of ``base`` are landed into
+    a fresh inbox folder of the warehouse first.
     """
     wh = Warehouse(spark, base)
     stream = ReadingStream(wh)
     stream.start_from(wh.archive_readings())
-    stream.run(source or f"{wh.feeds}/reading_polls.parquet")
+    if source is None:
+        source = land_inbox(wh.feed("reading_polls"), wh.path("poll_inbox"))
+    stream.run(source, files_per_batch)
     return stream
 
 
