@@ -39,15 +39,19 @@ def build_history(
 ) -> DataFrame:
     """Apply loads to a history in time order, writing the history after each load.
 
-    ``items`` holds the staged items of the loads with their ``loaded_at``; a load with two
-    different items under one key fails the job before anything is written.
+    ``items`` holds the staged items of the loads with their ``loaded_at``. They are
+    written once, partitioned by load, so each load reads only its own partition; a load
+    with two different items under one key fails the job before the history is written.
     """
-    history.check_unique_items(items, key, fields)
+    stamp = F.date_format("loaded_at", "yyyyMMdd'T'HHmmss.SSSSSS")
+    staged = replace_table(items.withColumn("load_stamp", stamp), f"{path}.items", ["load_stamp"])
+    history.check_unique_items(staged.drop("load_stamp"), key, fields)
     if times is None:
-        times = [r[0] for r in items.select("loaded_at").distinct().orderBy("loaded_at").collect()]
+        times = [r[0] for r in staged.select("loaded_at").distinct().orderBy("loaded_at").collect()]
     current = start
     for t in times:
-        batch = items.where(F.col("loaded_at") == F.lit(t)).select(*fields)
+        one = staged.where(F.col("load_stamp") == F.date_format(F.lit(t).cast("timestamp"), "yyyyMMdd'T'HHmmss.SSSSSS"))
+        batch = one.select(*fields)
         current = replace_table(history.apply_load(current, batch, t, key, fields, json_fields), path)
     if current is None:
         spark = items.sparkSession
