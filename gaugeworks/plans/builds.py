@@ -19,6 +19,47 @@ from gaugeworks.sources.tables import overwrite_partitions, read_table, replace_
 
 INCREMENT_CUT = "2026-02-28 00:00:00"
 
+# Reference SQL (DuckDB dialect, session time zone UTC) over the landed feed tables
+# registered as views under their own names; tests compare the jobs with it.
+
+STG_READINGS_ARCHIVE_SQL = """
+SELECT strptime(dateTime, '%Y-%m-%dT%H:%M:%SZ')::TIMESTAMP AS dateTime,
+       CASE WHEN strpos(measure, 'http://gauges.example.invalid/monitoring/id/measures/') > 0
+            THEN substr(measure, 1, strpos(measure, 'http://gauges.example.invalid/monitoring/id/measures/') - 1)
+                 || substr(measure, strpos(measure, 'http://gauges.example.invalid/monitoring/id/measures/') + 53)
+            ELSE measure END AS measure,
+       CAST(NULLIF(trim(split_part(value, '|', 1)), '') AS DOUBLE) AS value
+FROM archive_lines
+"""
+
+FCT_READINGS_SQL = """
+WITH live AS (
+  SELECT p.fetched_at::TIMESTAMP AS fetched_at, i.item.dateTime::TIMESTAMP AS dateTime,
+         i.item.measure AS measure, i.item.value AS raw
+  FROM reading_polls p, UNNEST(p.items) AS i(item)
+  WHERE p.items IS NOT NULL
+), live_values AS (
+  SELECT fetched_at, dateTime,
+         CASE WHEN strpos(measure, 'http://gauges.example.invalid/monitoring/id/measures/') > 0
+              THEN substr(measure, 1, strpos(measure, 'http://gauges.example.invalid/monitoring/id/measures/') - 1)
+                   || substr(measure, strpos(measure, 'http://gauges.example.invalid/monitoring/id/measures/') + 53)
+              ELSE measure END AS measure,
+         CAST(NULLIF(trim(CASE WHEN trim(raw) LIKE '[%]' THEN json_extract_string(trim(raw), '$[0]') ELSE raw END), '')
+              AS DOUBLE) AS value
+  FROM live
+), candidates AS (
+  SELECT dateTime, measure, value, 1 AS is_live, fetched_at FROM live_values
+  UNION ALL
+  SELECT dateTime, measure, value, 0 AS is_live, NULL AS fetched_at FROM (""" + STG_READINGS_ARCHIVE_SQL + """)
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY dateTime, measure
+    ORDER BY is_live DESC, fetched_at DESC NULLS LAST, value IS NULL, value DESC) AS rn
+  FROM candidates
+)
+SELECT dateTime, measure, value FROM ranked WHERE rn = 1
+"""
+
 
 def _wh(spark: SparkSession, base: str, now=DEFAULT_NOW) -> Warehouse:
     return Warehouse(spark, base, now=now)

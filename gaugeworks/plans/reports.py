@@ -13,6 +13,25 @@ from gaugeworks.operators import archive, feeds, reports, timeline
 from gaugeworks.plans.warehouse import DEFAULT_NOW, Warehouse
 from gaugeworks.sources.tables import read_table
 
+# Reference SQL (DuckDB dialect, session time zone UTC) over the landed feed tables
+# registered as views under their own names; tests compare the jobs with it.
+
+ARCHIVE_FILE_PROFILE_SQL = """
+WITH lines AS (
+  SELECT file_name, dateTime, measure, value,
+         strptime(substr(file_name, 10, 10), '%Y-%m-%d')::DATE AS file_date,
+         strptime(dateTime, '%Y-%m-%dT%H:%M:%SZ')::DATE AS reading_date
+  FROM archive_lines
+)
+SELECT file_name, any_value(file_date) AS file_date, count(*) AS lines,
+       count(DISTINCT measure) AS distinct_measures,
+       count(*) FILTER (WHERE value IS NULL OR trim(value) = '') AS empty_values,
+       count(*) FILTER (WHERE strpos(value, '|') > 0) AS pipe_values,
+       count(*) FILTER (WHERE reading_date IS DISTINCT FROM file_date) AS misfiled_lines,
+       count(*) - count(DISTINCT (dateTime, measure, value)) AS repeated_lines
+FROM lines GROUP BY file_name
+"""
+
 SERIES_STATION = "W0000001"
 SERIES_FROM = "2026-02-27 00:00:00"
 SERIES_TO = "2026-02-28 00:00:00"
