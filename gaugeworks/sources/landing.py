@@ -7,8 +7,9 @@ loads is small (one per scheduled fetch), so the load lists built here are broad
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 
 def load_summary(pages: DataFrame) -> DataFrame:
@@ -70,3 +71,13 @@ def poll_summary(polls: DataFrame) -> DataFrame:
         F.array_max(F.col("items.dateTime")).alias("_latest_reading_at"),
         F.when(F.col("items").isNull(), "failed").otherwise("ok").alias("status"),
     )
+
+
+def read_envelopes(spark: SparkSession, paths: list[str] | str, item_schema: StructType) -> DataFrame:
+    """Read JSON list responses, one row per document, with a declared item schema.
+
+    Each document is an object whose ``items`` array holds the records; a document that
+    does not parse fails the read instead of turning into NULLs.
+    """
+    schema = StructType([StructField("items", ArrayType(item_schema))])
+    return spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(paths)
