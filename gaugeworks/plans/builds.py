@@ -284,6 +284,7 @@ def station_freshness(spark: SparkSession, base: str, now=DEFAULT_NOW) -> DataFr
 def measure_freshness(spark: SparkSession, base: str, now=DEFAULT_NOW) -> DataFrame:
     """Measure health at ``now``."""
     wh = _wh(spark, base, now)
+    wh.built()
     return marts.measure_freshness(wh.measures, wh.fact, now)
 
 
@@ -330,6 +331,7 @@ def check_fact_keys(spark: SparkSession, base: str) -> DataFrame:
 def check_fact_measure_relationship(spark: SparkSession, base: str) -> DataFrame:
     """Readings whose measure the measure dimension lacks."""
     wh = _wh(spark, base)
+    wh.built()
     return quality.orphans(wh.fact, "measure", wh.measures, "notation")
 
 

@@ -199,6 +199,7 @@ def dq_report(wh: Warehouse, health: DataFrame | None = None) -> DataFrame:
     Each table is scanned once for its NULL counts; uniqueness is a grouped count;
     relationships are anti joins on the key.
     """
+    wh.built()
     stations, measures, fact = wh.stations, wh.measures, wh.fact
     health = wh.health() if health is None else health
     parts = []

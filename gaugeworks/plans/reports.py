@@ -90,12 +90,14 @@ def archive_file_profile(spark: SparkSession, base: str) -> DataFrame:
 def daily_reading_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Readings per measure and day against the count its sampling period implies."""
     wh = _wh(spark, base)
+    wh.built()
     return reports.daily_coverage(wh.fact, wh.measures)
 
 
 def silent_measures(spark: SparkSession, base: str) -> DataFrame:
     """Current measures that never delivered a reading."""
     wh = _wh(spark, base)
+    wh.built()
     return reports.silent_measures(wh.measures, wh.fact)
 
 
@@ -108,12 +110,14 @@ def stations_without_measures(spark: SparkSession, base: str) -> DataFrame:
 def measure_outages(spark: SparkSession, base: str, factor: float = 4) -> DataFrame:
     """Gaps in each measure's series longer than ``factor`` sampling periods."""
     wh = _wh(spark, base)
+    wh.built()
     return reports.outages(wh.fact, wh.measures, factor)
 
 
 def latest_readings(spark: SparkSession, base: str) -> DataFrame:
     """The newest reading of every measure with units and station."""
     wh = _wh(spark, base)
+    wh.built()
     return reports.latest_readings(wh.fact, wh.measures, wh.stations)
 
 
@@ -125,6 +129,7 @@ def station_series(
     Reads the stored fact with its date partitions so only the days of the range are read.
     """
     wh = _wh(spark, base)
+    wh.built()
     wh.fact
     stored = read_table(spark, wh.path("fct_readings"))
     return reports.station_series(stored, wh.measures, station, start, end)
@@ -144,6 +149,7 @@ def catchment_freshness_summary(spark: SparkSession, base: str, now=DEFAULT_NOW)
 def station_daily_activity(spark: SparkSession, base: str) -> DataFrame:
     """Per station and day: measures reporting, readings and NULL values."""
     wh = _wh(spark, base)
+    wh.built()
     return reports.station_daily_activity(wh.fact, wh.measures, wh.stations)
 
 
@@ -153,6 +159,7 @@ def station_daily_activity(spark: SparkSession, base: str) -> DataFrame:
 def obt_readings_as_of(spark: SparkSession, base: str) -> DataFrame:
     """Readings with the measure and station versions valid at each reading's time."""
     wh = _wh(spark, base)
+    wh.built()
     return timeline.readings_as_of(wh.fact, wh.measure_history, wh.station_history)
 
 

@@ -8,6 +8,7 @@ a lost executor never replays the whole lineage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +83,26 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def prefetch(self, *tables: str) -> "Warehouse":
+        """Build independent tables at once, each from its own thread.
+
+        The histories and the fact depend on nothing but the feeds, and each build is a
+        chain of small jobs, so running them side by side keeps the cluster busy. Spark
+        schedules jobs from several threads concurrently.
+        """
+        pending = [t for t in tables if t not in self.__dict__]
+        if len(pending) > 1:
+            with ThreadPoolExecutor(len(pending)) as pool:
+                list(pool.map(lambda t: getattr(self, t), pending))
+        for t in pending:
+            getattr(self, t)
+        return self
+
+    def built(self) -> "Warehouse":
+        """The histories and the fact side by side, then the two dimensions side by side."""
+        self.prefetch("station_history", "measure_history", "fact")
+        return self.prefetch("stations", "measures")
+
     def feed(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.feeds, name)
 
@@ -113,12 +134,14 @@ class Warehouse:
 
     @cached_property
     def stations(self) -> DataFrame:
+        self.prefetch("station_history", "measure_history")
         dim = dimensions.station_dimension(self.station_history)
         quality.enforce_contract(dim, STATION_DIMENSION, "notation")
         return replace_table(dim, self.path("dim_stations"))
 
     @cached_property
     def measures(self) -> DataFrame:
+        self.prefetch("station_history", "measure_history")
         return replace_table(dimensions.measure_dimension(self.measure_history), self.path("dim_measures"))
 
     # Fact and marts -----------------------------------------------------------------
@@ -129,14 +152,17 @@ class Warehouse:
         return write_fact(built, self.path("fct_readings"))
 
     def obt(self) -> DataFrame:
+        self.built()
         return marts.denormalize(self.fact, self.measures, self.stations)
 
     @cached_property
     def daily(self) -> DataFrame:
+        self.built()
         rollup = marts.daily_rollup(self.fact, self.measures, self.stations)
         return replace_table(rollup, self.path("agg_daily_readings"), ["reading_date"]).select(*rollup.columns)
 
     def health(self, now=None) -> DataFrame:
+        self.built()
         return marts.freshness(self.stations, self.measures, self.fact, now or self.now)
 
 
