@@ -206,7 +206,9 @@ def load_increment(stored_path: str, stored: DataFrame | None, live: DataFrame,
     days = touched_dates(batch)
     kept = stored_rows(spark, stored_path).join(F.broadcast(days), "reading_date", "left_semi")
     merged = facts.upsert(kept, batch, ["dateTime", "measure"])
-    overwrite_partitions(merged.select("dateTime", "measure", "value", "reading_date"), stored_path, ["reading_date"])
+    overwrite_partitions(
+        merged.select("dateTime", "measure", "value", "reading_date"), stored_path, ["reading_date"], ["measure", "dateTime"]
+    )
     return read_table(spark, stored_path).select(*facts.KEY, "value")
 
 
@@ -245,8 +247,8 @@ def update_daily(
     recent = fact if mark is None else fact.where(F.col("dateTime") >= F.lit(mark).cast("timestamp"))
     rollup = marts.daily_rollup(recent, measures, stations, carry)
     if stored is None:
-        return replace_table(rollup, path, ["reading_date"]).select(*rollup.columns)
-    overwrite_partitions(rollup, path, ["reading_date"])
+        return replace_table(rollup, path, ["reading_date"], ["measure"]).select(*rollup.columns)
+    overwrite_partitions(rollup, path, ["reading_date"], ["measure"])
     return read_table(spark, path).select(*rollup.columns)
 
 

@@ -142,7 +142,7 @@ def fill_raw_archive(lines: DataFrame, path: str) -> DataFrame:
         "measure",
         archive.empty_as_null("value").alias("value"),
     )
-    return replace_table(_with_day(scanned), path, ["reading_date"])
+    return replace_table(_with_day(scanned), path, ["reading_date"], ["measure", "dateTime"])
 
 
 def reload_range(lines: DataFrame, path: str, start, end) -> DataFrame:
@@ -252,7 +252,8 @@ def full_refresh(wh: Warehouse, archive_readings: DataFrame | None = None) -> Da
     fact = write_fact(facts.build_facts(wh.live_readings(), arch), wh.path("fct_readings"))
     wh.__dict__["fact"] = fact
     replace_table(
-        facts.with_reading_date(marts.denormalize(fact, wh.measures, wh.stations)), wh.path("obt_readings"), ["reading_date"]
+        facts.with_reading_date(marts.denormalize(fact, wh.measures, wh.stations)), wh.path("obt_readings"),
+        ["reading_date"], ["measure", "dateTime"],
     )
     wh.__dict__.pop("daily", None)
     wh.daily
@@ -304,7 +305,7 @@ def refresh_warehouse(spark: SparkSession, base: str) -> DataFrame:
         wh.__dict__["fact"] = write_fact(facts.build_facts(live.where(F.lit(False)), arch), path)
     report = replace_table(dq_report(wh), wh.path("dq_report"))
     if report.where(F.col("status") == "error").limit(1).count() == 0:
-        replace_table(facts.with_reading_date(wh.obt()), wh.path("obt_readings"), ["reading_date"])
+        replace_table(facts.with_reading_date(wh.obt()), wh.path("obt_readings"), ["reading_date"], ["measure", "dateTime"])
         replace_table(wh.health(), wh.path("station_freshness"))
         wh.daily
     spark.createDataFrame(

@@ -159,7 +159,7 @@ class Warehouse:
     def daily(self) -> DataFrame:
         self.built()
         rollup = marts.daily_rollup(self.fact, self.measures, self.stations)
-        return replace_table(rollup, self.path("agg_daily_readings"), ["reading_date"]).select(*rollup.columns)
+        return replace_table(rollup, self.path("agg_daily_readings"), ["reading_date"], ["measure"]).select(*rollup.columns)
 
     def health(self, now=None) -> DataFrame:
         self.built()
@@ -168,7 +168,7 @@ class Warehouse:
 
 def write_fact(fact: DataFrame, path: str) -> DataFrame:
     """Write the fact partitioned by UTC reading date and read it back (3 columns)."""
-    stored = replace_table(facts.with_reading_date(fact), path, ["reading_date"])
+    stored = replace_table(facts.with_reading_date(fact), path, ["reading_date"], ["measure", "dateTime"])
     return stored.select(*facts.KEY, "value")
 
 

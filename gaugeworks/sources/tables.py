@@ -33,7 +33,24 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def _laid_out(df: DataFrame, partition_by: list[str] | None, cluster_by: list[str] | None) -> DataFrame:
+    """Arrange rows for a partitioned write.
+
+    With ``cluster_by`` the rows are range-partitioned on the partition columns and then
+    the cluster columns: tasks get balanced, contiguous slices, so each writes one or two
+    partition folders and a busy day is split over many tasks. Without it the rows are
+    only sorted inside each task, so a task keeps one file open at a time.
+    """
+    if not partition_by:
+        return df
+    if cluster_by:
+        return df.repartitionByRange(*partition_by, *cluster_by)
+    return df.sortWithinPartitions(*partition_by)
+
+
+def replace_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, cluster_by: list[str] | None = None
+) -> DataFrame:
     """Replace a whole table: write to a staging folder beside it, then swap it in.
 
     Writing straight over a path that the new content is read from would empty it first,
@@ -42,7 +59,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     """
     spark = df.sparkSession
     staging = f"{path}.staging-{uuid.uuid4().hex[:8]}"
-    writer = df.write.mode("overwrite")
+    writer = _laid_out(df, partition_by, cluster_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
@@ -50,10 +67,10 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return spark.read.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str] | None = None) -> None:
     """Rewrite only the partitions that ``df`` has rows for (dynamic overwrite)."""
     df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path))
+    (_laid_out(df, partition_by, cluster_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path))
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:

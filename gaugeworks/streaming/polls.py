@@ -102,7 +102,7 @@ class ReadingStream:
 
     def start_from(self, archive: DataFrame) -> None:
         """Build the store from the archive alone, and the rollup and health over it."""
-        replace_table(_best(_ranked(archive_rows(archive))), self.store, ["reading_date"])
+        replace_table(_best(_ranked(archive_rows(archive))), self.store, ["reading_date"], ["measure", "dateTime"])
         fact = self.fact()
         rollup = marts.daily_rollup(fact, self.wh.measures, self.wh.stations)
         replace_table(rollup, self.rollup, ["reading_date"])
@@ -129,7 +129,7 @@ class ReadingStream:
         """
         stored = read_table(self.spark, self.store).join(F.broadcast(days), "reading_date", "left_semi")
         merged = _best(_ranked(stored).unionByName(staged.drop("reading_date")))
-        merged = replace_table(merged, f"{self.root}/merged", ["reading_date"])
+        merged = replace_table(merged, f"{self.root}/merged", ["reading_date"], ["measure", "dateTime"])
         overwrite_partitions(merged, self.store, ["reading_date"])
 
         touched = read_table(self.spark, self.store).join(F.broadcast(days), "reading_date", "left_semi")
