@@ -51,36 +51,50 @@ def readings_as_of(fact: DataFrame, measure_history: DataFrame, station_history:
     )
 
 
-def change_times(*histories: DataFrame) -> list:
-    """The instants at which any of the histories changed (one per applied load)."""
+def change_times(*histories: DataFrame) -> DataFrame:
+    """The instants at which any of the histories changed, numbered in time order.
+
+    One row per instant (``epoch``, ``epoch_no``); there are at most as many as applied
+    loads, so the numbering window over the whole table stays small.
+    """
     times = None
     for h in histories:
-        part = h.select(F.col("valid_from").alias("t")).unionByName(
-            h.where(F.col("valid_to").isNotNull()).select(F.col("valid_to").alias("t"))
+        part = h.select(F.col("valid_from").alias("epoch")).unionByName(
+            h.where(F.col("valid_to").isNotNull()).select(F.col("valid_to").alias("epoch"))
         )
         times = part if times is None else times.unionByName(part)
-    return sorted(r[0] for r in times.distinct().collect())
-
-
-def _epoch_of(t: Column, epochs: list) -> Column:
-    """The latest change instant at or before ``t`` (NULL before the first)."""
-    if not epochs:
-        return F.lit(None).cast("timestamp")
-    arr = F.array(*[F.lit(e).cast("timestamp") for e in epochs])
-    before = F.filter(arr, lambda e: e <= t)
-    return F.when(F.size(before) > 0, F.element_at(before, -1))
-
-
-def _versions_per_epoch(history: DataFrame, epochs: list, cols: list[str]) -> DataFrame:
-    """Each version once for every change instant at which it was valid."""
-    if not epochs:
-        schema = history.select(F.lit(None).cast("timestamp").alias("epoch"), *cols).schema
-        return history.sparkSession.createDataFrame([], schema)
-    arr = F.array(*[F.lit(e).cast("timestamp") for e in epochs])
-    covered = F.filter(
-        arr, lambda e: (F.col("valid_from") <= e) & (F.col("valid_to").isNull() | (e < F.col("valid_to")))
+    return times.distinct().select("epoch", F.row_number().over(Window.orderBy("epoch")).alias("epoch_no"))
+
+
+def epoch_of(polls: DataFrame, epochs: DataFrame) -> DataFrame:
+    """Each poll with the number of the latest change instant at or before its ``at``.
+
+    An as-of lookup between two small tables: both are merged in time order and the
+    running maximum of the epoch number is carried to each poll (NULL before the first).
+    """
+    events = epochs.select(
+        F.col("epoch").alias("t"), "epoch_no", F.lit(None).cast("long").alias("poll_id"), F.lit(0).alias("is_poll")
+    ).unionByName(
+        polls.select(F.col("at").alias("t"), F.lit(None).cast("int").alias("epoch_no"), "poll_id", F.lit(1).alias("is_poll"))
     )
-    return history.select(F.explode(covered).alias("epoch"), *cols)
+    upto = Window.orderBy("t", "is_poll").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = events.select("poll_id", F.max("epoch_no").over(upto).alias("epoch_no"), "is_poll").where("is_poll = 1")
+    return polls.join(carried.drop("is_poll"), "poll_id")
+
+
+def versions_per_epoch(history: DataFrame, epochs: DataFrame, cols: list[str]) -> DataFrame:
+    """Each version once for every change instant at which it was valid.
+
+    A version's bounds are themselves change instants, so equi-joins on the instant give
+    their numbers and the covered numbers are a ``sequence`` between them; an open version
+    runs to the last instant.
+    """
+    last = epochs.agg(F.max("epoch_no")).first()[0]
+    starts = epochs.select(F.col("epoch").alias("valid_from"), F.col("epoch_no").alias("from_no"))
+    ends = epochs.select(F.col("epoch").alias("valid_to"), (F.col("epoch_no") - 1).alias("to_no"))
+    bounded = history.join(starts, "valid_from").join(ends, "valid_to", "left")
+    upto = F.coalesce(F.col("to_no"), F.lit(last))
+    return bounded.select(F.explode(F.sequence(F.col("from_no"), upto)).alias("epoch_no"), *cols)
 
 
 def health_timeline(
@@ -100,14 +114,14 @@ def health_timeline(
     the number of polls, never the number of readings.
     """
     epochs = change_times(station_history, measure_history)
-    p = polls.select("poll_id", F.col("fetched_at").alias("at")).withColumn("epoch", _epoch_of(F.col("at"), epochs))
+    p = epoch_of(polls.select("poll_id", F.col("fetched_at").alias("at")), epochs)
 
-    m_at = _versions_per_epoch(measure_history.where(F.col("station").isNotNull()), epochs, ["notation", "station"])
-    s_at = _versions_per_epoch(station_history, epochs, ["notation"])
+    m_at = versions_per_epoch(measure_history.where(F.col("station").isNotNull()), epochs, ["notation", "station"])
+    s_at = versions_per_epoch(station_history, epochs, ["notation"])
 
     # One query row per poll and measure of its dimension, one step row per poll and
     # measure that the poll delivered.
-    queries = p.join(m_at, "epoch").select(
+    queries = p.join(m_at, "epoch_no").select(
         F.col("notation").alias("measure"), "station", "poll_id", "at",
         F.lit(None).cast("timestamp").alias("step"), F.lit(1).alias("is_query"),
     )
@@ -125,7 +139,7 @@ def health_timeline(
     )
     per_station = last.groupBy("poll_id", "station").agg(F.max("last").alias("last_reading_at"))
 
-    stations = p.join(s_at, "epoch").select("poll_id", "at", F.col("notation").alias("station"))
+    stations = p.join(s_at, "epoch_no").select("poll_id", "at", F.col("notation").alias("station"))
     graded = stations.join(per_station, ["poll_id", "station"], "left").select(
         "poll_id",
         F.when(F.col("last_reading_at") > F.col("at") - F.expr("INTERVAL 1 HOUR"), FRESH)
@@ -145,4 +159,4 @@ def health_timeline(
     )
 
 
-__all__ = ["readings_as_of", "health_timeline", "change_times", "grade"]
+__all__ = ["readings_as_of", "health_timeline", "change_times", "epoch_of", "versions_per_epoch", "grade"]
