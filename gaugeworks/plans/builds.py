@@ -19,7 +19,7 @@ from gaugeworks.sources.tables import overwrite_partitions, read_table, replace_
 
 INCREMENT_CUT = "2026-02-28 00:00:00"
 
-# Reference SQL (DuckDB dialect, session time zone UTC) over the landed feed tables
+# SQL stating the same result (DuckDB dialect, session time zone UTC) over the landed feed tables
 # registered as views under their own names; tests compare the jobs with it.
 
 STG_READINGS_ARCHIVE_SQL = """

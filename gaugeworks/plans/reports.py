@@ -13,7 +13,7 @@ from gaugeworks.operators import archive, feeds, reports, timeline
 from gaugeworks.plans.warehouse import DEFAULT_NOW, Warehouse
 from gaugeworks.sources.tables import read_table
 
-# Reference SQL (DuckDB dialect, session time zone UTC) over the landed feed tables
+# SQL stating the same result (DuckDB dialect, session time zone UTC) over the landed feed tables
 # registered as views under their own names; tests compare the jobs with it.
 
 ARCHIVE_FILE_PROFILE_SQL = """

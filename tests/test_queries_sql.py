@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL, run by DuckDB over the same tables."""
+"""Jobs compared with SQL stating the same result, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -56,7 +56,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name, job, sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
+def test_job_matches_its_sql(spark, data_root, folder, name, job, sql):
     base = os.path.join(data_root, folder)
     df = job(spark, base)
     want = _duck_rows(base, sql, df.columns, [f.dataType for f in df.schema.fields])
