@@ -15,24 +15,26 @@ import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import chain
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from gaugeworks.llm.corpus import corpus_table
+from gaugeworks.llm.word_memory import WordMemory
 
 _END = "</w>"
 _TOKENS = ArrayType(IntegerType())
 #: One character that stands for the end of a word inside the automaton; no byte maps to it.
 _MARK = "\n"
-#: Distinct pieces a worker remembers before it starts afresh.
-_REMEMBERED = 400_000
+#: Distinct words, and distinct pieces of them, that a worker remembers before it starts afresh.
+_REMEMBERED = 600_000
 _NEVER = 2**40
 
 
@@ -52,7 +54,7 @@ class Vocabulary:
         self.names = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.special.items()}
         self._split_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         splits = [p["pattern"]["Regex"] for p in definition["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
-        self._pieces = regex.compile(splits[0])
+        self._pieces = regex.compile(f"{splits[0]}|{_MARK}")
         self._bytes = _byte_characters() | {ord(_MARK): _MARK}
         ids = model["vocab"]
         self._ids = ids
@@ -69,7 +71,7 @@ class Vocabulary:
         keys = rules[:, 0] * self._size + rules[:, 1]
         self._rule_order = np.argsort(keys)
         self._rule_keys = keys[self._rule_order]
-        self._rules = dict(zip(keys.tolist(), enumerate(rules[:, 2].tolist())))
+        self._ranks, self._made_by = dict(zip(keys.tolist(), range(len(rules)))), rules[:, 2].tolist()
 
         # Tokens that the rules build from their own text; only these may be proposed.
         self._automaton = ahocorasick.Automaton()
@@ -78,14 +80,13 @@ class Vocabulary:
             self._automaton.add_word(marked, (len(marked), i))
         self._automaton.make_automaton()
         self._own = self._builds_itself()
-        self.forget()
-
-    def forget(self) -> None:
-        """Drop the remembered pieces; their tokens are found anew when needed."""
-        self._number: dict[str, int] = {}
-        self._flat = np.zeros(0, dtype=np.int32)
-        self._ends = np.zeros(1, dtype=np.int64)
         self._fits: dict[int, bool] = {}
+        self._known_pieces = WordMemory(self._piece_tokens, _REMEMBERED)
+        self._known_words = WordMemory(self._word_tokens, _REMEMBERED)
+
+    def strings(self) -> list[str | None]:
+        """Each token's own string by its id."""
+        return [self.names.get(i) for i in range(self._size)]
 
     def _builds_itself(self) -> np.ndarray:
         """Whether each token is complete on its own: its two parts fit and were made before it."""
@@ -145,26 +146,41 @@ class Vocabulary:
 
     def _merge(self, piece: str) -> list[int]:
         """The exact tokens of one piece: apply the lowest-ranked, leftmost rule until none is left."""
-        ids, size, rule = self._ids, self._size, self._rules.get
-        parts = [*map(ids.__getitem__, piece[:-1]), ids[piece[-1] + _END]]
+        parts = [*map(self._ids.__getitem__, piece[:-1]), self._ids[piece[-1] + _END]]
+        if len(parts) > 100:
+            return self._merge_long(parts)
+        size, rank_of, made_by = self._size, self._ranks.get, self._made_by
+        ranks = [rank_of(a * size + b, _NEVER) for a, b in pairwise(parts)]
+        while ranks and (rank := min(ranks)) != _NEVER:
+            at = ranks.index(rank)
+            parts[at] = token = made_by[rank]
+            del parts[at + 1], ranks[at]
+            if at < len(ranks):
+                ranks[at] = rank_of(token * size + parts[at + 1], _NEVER)
+            if at:
+                ranks[at - 1] = rank_of(parts[at - 1] * size + token, _NEVER)
+        return parts
+
+    def _merge_long(self, parts: list[int]) -> list[int]:
+        """The same with a queue of rules and linked neighbours, so that time stays near the length."""
         after, before = [*range(1, len(parts)), -1], [*range(-1, len(parts) - 1)]
         ranks = [_NEVER] * len(parts)
-        waiting: list[tuple[int, int, int]] = []
+        waiting: list[tuple[int, int]] = []
 
         def look(at: int) -> None:
-            found = rule(parts[at] * size + parts[after[at]]) if after[at] >= 0 else None
-            ranks[at] = found[0] if found else _NEVER
-            if found:
-                heappush(waiting, (found[0], at, found[1]))
+            right = after[at]
+            ranks[at] = self._ranks.get(parts[at] * self._size + parts[right], _NEVER) if right >= 0 else _NEVER
+            if ranks[at] != _NEVER:
+                heappush(waiting, (ranks[at], at))
 
         for at in range(len(parts)):
             look(at)
         while waiting:
-            rank, at, token = heappop(waiting)
+            rank, at = heappop(waiting)
             if ranks[at] != rank:
                 continue  # one of the two parts has been merged since
             gone = after[at]
-            parts[at], after[at], parts[gone], ranks[gone] = token, after[gone], -1, _NEVER
+            parts[at], after[at], parts[gone], ranks[gone] = self._made_by[rank], after[gone], -1, _NEVER
             if after[at] >= 0:
                 before[after[at]] = at
             look(at)
@@ -172,51 +188,48 @@ class Vocabulary:
                 look(before[at])
         return [p for p in parts if p >= 0]
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Find and remember the tokens of new distinct pieces."""
+    def _piece_tokens(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of distinct pieces; a mark has none."""
         marked = _MARK.join(pieces).encode().decode("latin-1").translate(self._bytes).split(_MARK)
-        tokens, piece, whole = self._propose(marked)
-        fit = self._verify(tokens, piece, whole)
+        tokens, piece, fit = self._propose(marked)
+        fit = self._verify(tokens, piece, fit)
         failing = np.flatnonzero(~fit)
         merged = [self._merge(marked[n]) for n in failing.tolist()]
         keep = fit[piece]
-        tokens = np.concatenate([tokens[keep], np.array([t for m in merged for t in m], dtype=np.int64)])
-        piece = np.concatenate([piece[keep], np.repeat(failing, [len(m) for m in merged])])
-        order = np.argsort(piece, kind="stable")
-        counts = np.bincount(piece, minlength=len(pieces))
-        self._number.update(zip(pieces, range(len(self._number), len(self._number) + len(pieces))))
-        self._flat = np.concatenate([self._flat, tokens[order].astype(np.int32)])
-        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(counts)])
+        tokens = np.concatenate([tokens[keep], np.array([*chain.from_iterable(merged)], dtype=np.int64)])
+        piece = np.concatenate([piece[keep], np.repeat(failing, [*map(len, merged)])])
+        return tokens[np.argsort(piece, kind="stable")], np.bincount(piece, minlength=len(pieces))
 
     def _in_pieces(self, text: str) -> list[str]:
-        """The text normalised and split as the tokenizer file says; special tokens stay whole."""
-        if self._split_special.search(text):
-            out, at = [], 0
-            for found in self._split_special.finditer(text):
-                out += [*self._in_pieces(text[at : found.start()]), _MARK + found.group()]
-                at = found.end()
-            return out + self._in_pieces(text[at:])
+        """Words between marks, normalised and split as the tokenizer file says."""
         # Lower-case character by character: a final capital sigma has no form of its own here.
         return self._pieces.findall(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
 
+    def _word_tokens(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of distinct words; special tokens written in them count as such."""
+        if any(map(self._split_special.search, words)):
+            return self._special_tokens(words)
+        pieces = self._in_pieces(_MARK.join([*words, ""]))
+        ends = np.flatnonzero(np.fromiter((p == _MARK for p in pieces), dtype=bool, count=len(pieces)))
+        tokens, limits = self._known_pieces.tokens([p for p in pieces if p != _MARK])
+        return tokens, np.diff(limits[ends - np.arange(len(ends))], prepend=0)
+
+    def _special_tokens(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        out = []
+        for word in words:
+            ids, at = [], 0
+            for found in [*self._split_special.finditer(word), None]:
+                part = word[at : found.start()] if found else word[at:]
+                ids += self._known_pieces.tokens(self._in_pieces(part))[0].tolist()
+                if found:
+                    ids.append(self.special[found.group()])
+                    at = found.end()
+            out.append(ids)
+        return np.array([*chain.from_iterable(out)], dtype=np.int64), np.array([*map(len, out)])
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens of all texts in one array, and where each text ends in it."""
-        if len(self._number) > _REMEMBERED:
-            self.forget()
-        if not self._number:
-            self._number = {_MARK + name: n for n, name in enumerate(self.special)}
-            self._flat = np.array([*self.special.values()], dtype=np.int32)
-            self._ends = np.arange(len(self.special) + 1)
-        split = [self._in_pieces(t) if t else [] for t in texts]
-        number = self._number
-        if new := list({p: None for pieces in split for p in pieces if p not in number}):
-            self._learn(new)
-        counts = np.array([0, *map(len, split)])
-        which = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), dtype=np.int64, count=counts.sum())
-        starts = self._ends[which]
-        lengths = self._ends[which + 1] - starts
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        return self._flat[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])], ends[np.cumsum(counts)][1:]
+        """The tokens of all texts in one array, and the limits between texts (from 0)."""
+        return self._known_words.of_texts(texts)
 
 
 @lru_cache(maxsize=2)
@@ -242,8 +255,8 @@ def encode(df: DataFrame, text: str = "text", out: str = "token_ids", tokenizer:
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(definition.value)
         for part in parts:
-            ids, ends = vocabulary.encode(part.column(text).to_pylist())
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(ids))
+            ids, limits = vocabulary.encode(part.column(text).to_pylist())
+            lists = pa.ListArray.from_arrays(pa.array(limits.astype(np.int32)), pa.array(ids))
             yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*part.schema.names, out])
 
     whole = df.drop(out)
@@ -259,10 +272,12 @@ def decode(df: DataFrame, ids: str = "token_ids", out: str = "decoded", tokenize
     definition = df.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer))
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = _vocabulary(definition.value).names.__getitem__
+        names = pa.array(_vocabulary(definition.value).strings(), pa.string())
         for part in parts:
-            texts = [" ".join(map(name, i)) if i else "" for i in part.column(ids).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, out])
+            lists = part.column(ids)
+            counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+            spelled = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts], dtype=np.int32)), names.take(lists.flatten()))
+            yield part.append_column(out, pc.binary_join(spelled, " "))
 
     whole = df.drop(out)
     return whole.mapInArrow(batches, StructType([*whole.schema.fields, StructField(out, StringType())]))

@@ -8,7 +8,6 @@ reader fetches only the pages of the documents or the metadata it asks for.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gaugeworks.llm.corpus import corpus_table, running_total
+from gaugeworks.llm.word_memory import WordMemory
 from gaugeworks.session import new_warehouse
 
 END_ID = 1
@@ -35,11 +35,10 @@ LAYOUT = {
     "parquet.dictionary.page.size": str(4 << 20),
     "compression": "zstd",
 }
+#: Stands for the end of a document among its words; no word holds white space.
+_END = "\n"
 #: Distinct words a worker remembers before it starts afresh.
 _REMEMBERED = 300_000
-#: Python also splits at 1C-1F, which the tokenizer does not take for white space.
-_ODD_SPACE = re.compile("[\\x1c-\\x1f]")
-_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
 
 
 class _Words:
@@ -49,47 +48,28 @@ class _Words:
     those of its words.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, end_id: int):
+        self._end_id = end_id
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._known = WordMemory(self._learn, _REMEMBERED)
 
-    def _forget(self) -> None:
-        self._number: dict[str, int] = {}
-        self._flat, self._ends = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
-
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        self._number.update(zip(words, range(len(self._number), len(self._number) + len(words))))
-        self._flat = np.concatenate([self._flat, np.fromiter(chain.from_iterable(ids), dtype=np.int32)])
-        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([*map(len, ids)])])
-
-    def encode(self, texts: list[str | None], end_id: int) -> pa.ListArray:
-        """The ids of each text, followed by ``end_id``."""
-        if len(self._number) > _REMEMBERED:
-            self._forget()
-        if not self._number:
-            self._number, self._flat, self._ends = {"\n": 0}, np.array([end_id], dtype=np.int32), np.array([0, 1])
-        split = [(_SPACE.split(t) if _ODD_SPACE.search(t) else t.split()) if t else [] for t in texts]
-        number = self._number
-        if new := list({w: None for words in split for w in words if w not in number}):
-            self._learn(new)
-        for words in split:
-            words.append("\n")  # no word: it stands for the end of a document
-        counts = np.array([0, *map(len, split)])
-        which = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), dtype=np.int64, count=counts.sum())
-        starts = self._ends[which]
-        lengths = self._ends[which + 1] - starts
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        flat = self._flat[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
-        return pa.ListArray.from_arrays(pa.array(ends[np.cumsum(counts)].astype(np.int32)), pa.array(flat))
+        ids = [[self._end_id] if w == _END else i for w, i in zip(words, ids)]
+        return np.fromiter(chain.from_iterable(ids), dtype=np.int64), np.array([*map(len, ids)])
+
+    def encode(self, texts: list[str | None]) -> pa.ListArray:
+        """The ids of each text, followed by the end id."""
+        tokens, limits = self._known.of_texts(texts, end=_END)
+        return pa.ListArray.from_arrays(pa.array(limits.astype(np.int32)), pa.array(tokens))
 
 
 @lru_cache(maxsize=1)
-def _words(definition: str) -> _Words:
+def _words(definition: str, end_id: int) -> _Words:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-    return _Words(definition)
+    return _Words(definition, end_id)
 
 
 def write_tokens(df: DataFrame, path: str, tokenizer: str | None = None, end_id: int = END_ID) -> None:
@@ -104,9 +84,9 @@ def write_tokens(df: DataFrame, path: str, tokenizer: str | None = None, end_id:
         definition = df.sparkSession.sparkContext.broadcast(f.read())
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _words(definition.value)
+        words = _words(definition.value, end_id)
         for part in parts:
-            ids = words.encode(part.column("text").to_pylist(), end_id)
+            ids = words.encode(part.column("text").to_pylist())
             sizes = pa.array(np.diff(ids.offsets.to_numpy()).astype(np.int64))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), sizes, ids], names=["doc_id", "n_tokens", "token_ids"])
 
