@@ -25,41 +25,65 @@ def text_position(value: Column) -> Column:
     return F.coalesce(F.conv(start, 16, 10).cast("long"), F.lit(-1))
 
 
-def curve_index(codes: list[Column], bits: int = BITS) -> Column:
-    """The place on the Hilbert curve of a grid cell given by one ``bits``-bit code per dimension.
+def _turns(n: int) -> list[int]:
+    """What the Hilbert curve does in a cube of ``n`` dimensions, as a table.
 
-    Bit by bit, the cell's corner in the current cube is turned into the cube's own orientation,
-    where its rank along a Gray code is its rank on the curve; that rank fixes the next,
-    smaller cube's entry corner and direction.
+    A cube is entered at one corner in one direction; that pair is its state. Seen from there, its
+    2 ** n parts follow each other along a Gray code. Entry ``state * 2 ** n + part`` holds the
+    part's place on the curve and the part's own state: ``place * 2 ** n * n + state``.
     """
+    parts = 2**n
+
+    def turned(value: int, by: int) -> int:
+        """The lowest ``n`` bits, rotated right."""
+        by %= n
+        return (value >> by | value << n - by) & parts - 1
+
+    gray = [i ^ i >> 1 for i in range(parts)]
+    corner = [gray[2 * ((i - 1) // 2)] if i else 0 for i in range(parts)]
+    ones = [(~i & i + 1).bit_length() - 1 for i in range(parts)]  # at the end of the number
+    way = [ones[i - 1 + i % 2] % n if i else 0 for i in range(parts)]
+    table = []
+    for state in range(parts * n):
+        entry, direction = divmod(state, n)
+        for part in range(parts):
+            place = gray.index(turned(part ^ entry, direction + 1))
+            inner = entry ^ turned(corner[place], -direction - 1)
+            table.append(place * parts * n + inner * n + (direction + way[place] + 1) % n)
+    return table
+
+
+def curve_index(codes: list[Column], bits: int = BITS) -> Column:
+    """The place on the Hilbert curve of a grid cell given by one ``bits``-bit code (int) per dimension."""
     n = len(codes)
-    gray = [i ^ i >> 1 for i in range(2**n)]
-    trailing = [(~i & i + 1).bit_length() - 1 for i in range(2**n)]
-    entry = [gray[2 * ((i - 1) // 2)] if i else 0 for i in range(2**n)]
-    turn = [(trailing[i - 1] if i % 2 == 0 else trailing[i]) % n if i else 0 for i in range(2**n)]
-    every = 2**n - 1
-    rank = [gray.index(i) for i in range(2**n)]
-
-    def table(values: list[int], at: Column) -> Column:
-        return F.element_at(F.array(*map(F.lit, values)), at + 1)
-
-    def right(value: Column, by: Column) -> Column:
-        options = F.array(*[F.shiftright(value, k).bitwiseOR(F.shiftleft(value, n - k)).bitwiseAND(every) for k in range(n)])
-        return F.element_at(options, by % n + 1)
-
-    def step(state: Column, bit: Column) -> Column:
-        corner = F.lit(0)
-        for k, code in enumerate(codes):
-            corner = corner + (F.floor(code / F.pow(F.lit(2), bit)) % 2).cast("int") * 2**k
-        place = table(rank, right(corner.bitwiseXOR(state.corner), state.way + 1))
-        return F.struct(
-            state.corner.bitwiseXOR(right(table(entry, place), 2 * n - state.way - 1)).alias("corner"),
-            ((state.way + table(turn, place) + 1) % n).alias("way"),
-            (state.index * 2**n + place).alias("index"),
-        )
-
-    first = F.struct(F.lit(0).alias("corner"), F.lit(0).alias("way"), F.lit(0).cast("long").alias("index"))
-    return F.aggregate(F.array(*map(F.lit, reversed(range(bits)))), first, step, lambda state: state.index)
+    parts, states = 2**n, 2**n * n
+    table = F.array(*map(F.lit, _turns(n)))
+    path = F.array(
+        *[
+            sum((F.shiftright(code, bit).bitwiseAND(1) * 2**k for k, code in enumerate(codes)), F.lit(0))
+            for bit in reversed(range(bits))
+        ]
+    )
+    # The running number holds the place so far and, in its last digit, the state.
+    step = F.aggregate(
+        path,
+        F.lit(0).cast("long"),
+        lambda at, part: F.floor(at / states) * (parts * states)
+        + F.element_at(table, (at % states * parts + part + 1).cast("int")),
+    )
+    return F.floor(step / states)
+
+
+def _range_number(value: Column, limits: list[int]) -> Column:
+    """How many of the sorted limits lie below the value, by binary search."""
+
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(value <= limits[middle], search(low, middle)).otherwise(search(middle + 1, high))
+
+    return search(0, len(limits))
 
 
 def curve_shards(df: DataFrame, dimensions: Mapping[str, Column], shards: int, order: list[str]) -> DataFrame:
@@ -76,13 +100,12 @@ def curve_shards(df: DataFrame, dimensions: Mapping[str, Column], shards: int, o
     limits = df.select(
         F.count("*").alias("_rows"), *[F.percentile_approx(c, shares, 10_000).alias(k) for k, c in dimensions.items()]
     ).first()
-    codes = [
-        F.size(F.filter(F.array(*[F.lit(x).cast("long") for x in sorted(set(limits[k] or [0]))]), lambda x, c=c: x < c))
-        for k, c in dimensions.items()
-    ]
-    coded = df.withColumns({f"_code{n}": c for n, c in enumerate(codes)})
-    placed = coded.withColumn("curve", curve_index([F.col(f"_code{n}") for n in range(len(codes))]))
-    placed = placed.drop(*[f"_code{n}" for n in range(len(codes))])
+    coded = df.withColumns({f"_value{n}": c for n, c in enumerate(dimensions.values())})
+    codes = {
+        f"_code{n}": _range_number(F.col(f"_value{n}"), sorted(set(limits[k] or []))) for n, k in enumerate(dimensions)
+    }
+    placed = coded.withColumns(codes).withColumn("curve", curve_index([F.col(c) for c in codes]))
+    placed = placed.drop(*codes, *[f"_value{n}" for n in range(len(codes))])
     # A full cell is dealt over 64 tasks by the columns that order it.
     placed = placed.withColumns({"_part": F.pmod(F.xxhash64(order[0]), F.lit(64)), "_row": F.lit(1).cast("long")})
     ranked = running_total(placed, [], ["curve", "_part"], order, "_row", "_place")
