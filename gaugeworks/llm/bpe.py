@@ -188,9 +188,13 @@ class Vocabulary:
                 look(before[at])
         return [p for p in parts if p >= 0]
 
+    def in_byte_characters(self, pieces: list[str]) -> list[str]:
+        """Each piece with one printable character per byte, as the vocabulary spells it."""
+        return _MARK.join(pieces).encode().decode("latin-1").translate(self._bytes).split(_MARK)
+
     def _piece_tokens(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of distinct pieces; a mark has none."""
-        marked = _MARK.join(pieces).encode().decode("latin-1").translate(self._bytes).split(_MARK)
+        marked = self.in_byte_characters(pieces)
         tokens, piece, fit = self._propose(marked)
         fit = self._verify(tokens, piece, fit)
         failing = np.flatnonzero(~fit)

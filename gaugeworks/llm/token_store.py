@@ -7,7 +7,7 @@ reader fetches only the pages of the documents or the metadata it asks for.
 
 from __future__ import annotations
 
-import os
+import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from gaugeworks.llm.bpe import Vocabulary, tokenizer_definition
 from gaugeworks.llm.corpus import corpus_table, running_total
-from gaugeworks.llm.word_memory import WordMemory
 from gaugeworks.session import new_warehouse
 
 END_ID = 1
@@ -35,41 +35,27 @@ LAYOUT = {
     "parquet.dictionary.page.size": str(4 << 20),
     "compression": "zstd",
 }
-#: Stands for the end of a document among its words; no word holds white space.
-_END = "\n"
-#: Distinct words a worker remembers before it starts afresh.
-_REMEMBERED = 300_000
 
 
-class _Words:
-    """Encodes texts with the tokenizer library, each distinct word once.
+class _LibraryVocabulary(Vocabulary):
+    """Splits and remembers words as ``bpe`` does, but has the tokenizer library merge them.
 
-    The tokenizer drops white space before it applies its merge rules, so a text's tokens are
-    those of its words.
+    The library's whole-text calls also track the place of every character, which takes several
+    times as long as its merging.
     """
 
-    def __init__(self, definition: str, end_id: int):
-        self._end_id = end_id
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known = WordMemory(self._learn, _REMEMBERED)
+    def __init__(self, definition: str):
+        super().__init__(json.loads(definition))
+        self._model = Tokenizer.from_str(definition).model
 
-    def _learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        ids = [[self._end_id] if w == _END else i for w, i in zip(words, ids)]
+    def _piece_tokens(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [[t.id for t in self._model.tokenize(p)] for p in self.in_byte_characters(pieces)]
         return np.fromiter(chain.from_iterable(ids), dtype=np.int64), np.array([*map(len, ids)])
 
-    def encode(self, texts: list[str | None]) -> pa.ListArray:
-        """The ids of each text, followed by the end id."""
-        tokens, limits = self._known.of_texts(texts, end=_END)
-        return pa.ListArray.from_arrays(pa.array(limits.astype(np.int32)), pa.array(tokens))
-
 
 @lru_cache(maxsize=1)
-def _words(definition: str, end_id: int) -> _Words:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-    return _Words(definition, end_id)
+def _vocabulary(definition: str) -> _LibraryVocabulary:
+    return _LibraryVocabulary(definition)
 
 
 def write_tokens(df: DataFrame, path: str, tokenizer: str | None = None, end_id: int = END_ID) -> None:
@@ -80,14 +66,16 @@ def write_tokens(df: DataFrame, path: str, tokenizer: str | None = None, end_id:
     blank one, which has no other token. ``tokenizer`` is the path of a tokenizer file that drops
     white space, by default word_bpe_49k.json in $TOKENIZER_DIR.
     """
-    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
-        definition = df.sparkSession.sparkContext.broadcast(f.read())
+    definition = df.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer))
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _words(definition.value, end_id)
+        vocabulary = _vocabulary(definition.value)
         for part in parts:
-            ids = words.encode(part.column("text").to_pylist())
-            sizes = pa.array(np.diff(ids.offsets.to_numpy()).astype(np.int64))
+            ids, limits = vocabulary.encode(part.column("text").to_pylist())
+            ids = np.insert(ids, limits[1:], end_id)
+            limits += np.arange(len(limits))
+            sizes = pa.array(np.diff(limits))
+            ids = pa.ListArray.from_arrays(pa.array(limits.astype(np.int32)), pa.array(ids))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), sizes, ids], names=["doc_id", "n_tokens", "token_ids"])
 
     ordered = df.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
