@@ -54,14 +54,19 @@ def compact_or_scalar(c: str | Column) -> Column:
     return F.when(is_json_array(c), F.to_json(F.try_parse_json(F.trim(c)))).otherwise(c)
 
 
+#: Decimal numbers with an optional exponent, and NaN.
+NUMBER = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan))$"
+
+
 def parse_number(c: str | Column) -> Column:
     """Read text as a double, blanks around it ignored; empty is NULL, bad text fails.
 
-    The cast is strict under ANSI mode, so a value that is not a number stops the job.
-    ``NaN`` reads as NaN.
+    Text that is not a decimal number stops the job, also where a cast alone would take it,
+    such as ``2.5d`` or ``0x10p0``. ``NaN`` reads as NaN.
     """
     t = F.trim(_col(c))
-    return F.when(t == "", F.lit(None).cast("double")).otherwise(t.cast("double"))
+    wrong = F.raise_error(F.concat(F.lit("not a number: "), t)).cast("double")
+    return F.when(t == "", F.lit(None).cast("double")).when(t.rlike(NUMBER), t.cast("double")).when(t.isNotNull(), wrong)
 
 
 def live_value(c: str | Column) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.expressions import utc_date
+from gaugeworks.sources.tables import one_instant
 
 KEY = ["dateTime", "measure"]
 
@@ -89,7 +90,7 @@ def high_water(target: DataFrame | None, column: str = "dateTime"):
     """
     if target is None:
         return None
-    return target.agg(F.max(column)).first()[0]
+    return one_instant(target, F.max(column))
 
 
 def after_high_water(df: DataFrame, mark, column: str = "dateTime", inclusive: bool = False) -> DataFrame:
@@ -101,8 +102,10 @@ def after_high_water(df: DataFrame, mark, column: str = "dateTime", inclusive: b
 
 
 def upsert(existing: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Stored rows whose key the batch lacks, plus every batch row (batch rows win)."""
-    keep = existing.join(batch.select(*keys), keys, "left_anti")
+    """Stored rows whose key the batch lacks, plus every batch row (batch rows win); NULL equals NULL."""
+    other = batch.select(*[F.col(k).alias(f"batch_{k}") for k in keys]).distinct()
+    same = [existing[k].eqNullSafe(F.col(f"batch_{k}")) for k in keys]
+    keep = existing.join(other, same, "left_anti")
     return keep.unionByName(batch.select(*existing.columns))
 
 

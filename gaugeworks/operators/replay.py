@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.expressions import utc_date
 from gaugeworks.operators import facts, marts
+from gaugeworks.sources.tables import one_instant
 
 EARLIEST = "0001-01-01"
 
@@ -42,7 +43,7 @@ def day_cutoffs(polls: DataFrame, live: DataFrame, archive: DataFrame) -> DataFr
     archive_day = archive.agg(F.max(utc_date("dateTime"))).first()[0]
     poll_days = live.groupBy("fetched_at").agg(F.max(utc_date("dateTime")).alias("poll_day"))
     per_poll = polls.select("fetched_at").distinct().join(poll_days, "fetched_at", "left")
-    first_fetch = per_poll.agg(F.min("fetched_at")).first()[0]
+    first_fetch = one_instant(per_poll, F.min("fetched_at"))
     running = Window.orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     newest = F.max("poll_day").over(running)
     if archive_day is not None:

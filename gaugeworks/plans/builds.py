@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.operators import dimensions, facts, history, marts, quality, replay, staging
+from gaugeworks.operators import calendar, dimensions, facts, history, marts, quality, replay, staging
 from gaugeworks.plans.warehouse import DEFAULT_NOW, Warehouse, touched_dates, write_fact
 from gaugeworks.schemas import MEASURE_FIELDS, STATION_ARRAY_FIELDS, STATION_DIMENSION, STATION_FIELDS
 from gaugeworks.sources import landing
@@ -204,16 +204,18 @@ def load_increment(stored_path: str, stored: DataFrame | None, live: DataFrame,
         return write_fact(batch, stored_path)
     batch = replace_table(facts.with_reading_date(batch), f"{stored_path}.batch")
     days = touched_dates(batch)
-    kept = stored_rows(spark, stored_path).join(F.broadcast(days), "reading_date", "left_semi")
+    rows, days = stored_rows(spark, stored_path), days.withColumnRenamed("reading_date", "touched")
+    kept = rows.join(F.broadcast(days), rows["reading_date"].eqNullSafe(F.col("touched")), "left_semi")
     merged = facts.upsert(kept, batch, ["dateTime", "measure"])
     overwrite_partitions(
         merged.select("dateTime", "measure", "value", "reading_date"), stored_path, ["reading_date"], ["measure", "dateTime"]
     )
-    return read_table(spark, stored_path).select(*facts.KEY, "value")
+    return stored_rows(spark, stored_path).drop("reading_date")
 
 
 def stored_rows(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path).select(*facts.KEY, "value", "reading_date")
+    schema = "dateTime timestamp, measure string, value double, reading_date date"
+    return read_table(spark, path, schema).select(*facts.KEY, "value", "reading_date")
 
 
 def fct_readings_incremental(spark: SparkSession, base: str, cut: str = INCREMENT_CUT) -> DataFrame:
@@ -225,6 +227,17 @@ def fct_readings_incremental(spark: SparkSession, base: str, cut: str = INCREMEN
     return load_increment(path, stored, live1, archive1)
 
 
+def dim_date_span(spark: SparkSession, base: str) -> DataFrame:
+    """The calendar from the day of the fact's first reading to that of its last."""
+    wh = _wh(spark, base)
+    day = F.to_date("dateTime")
+    span = facts.build_facts(wh.live_readings(), wh.archive_readings()).agg(
+        F.min(day).alias("first"), F.date_add(F.max(day), 1).alias("end")
+    )
+    first, end = span.first()
+    return calendar.calendar(spark, first or calendar.CALENDAR_START, end or calendar.CALENDAR_START)
+
+
 def obt_readings(spark: SparkSession, base: str) -> DataFrame:
     """Each reading with the current attributes of its measure and station."""
     return _wh(spark, base).obt()
@@ -242,14 +255,14 @@ def update_daily(
 
     Only the recomputed days are rewritten (dynamic partition overwrite).
     """
-    stored = read_table(spark, path)
+    stored = read_table(spark, path, "reading_date date")
     mark = None if stored is None else stored.agg(F.max("reading_date")).first()[0]
     recent = fact if mark is None else fact.where(F.col("dateTime") >= F.lit(mark).cast("timestamp"))
     rollup = marts.daily_rollup(recent, measures, stations, carry)
     if stored is None:
         return replace_table(rollup, path, ["reading_date"], ["measure"]).select(*rollup.columns)
     overwrite_partitions(rollup, path, ["reading_date"], ["measure"])
-    return read_table(spark, path).select(*rollup.columns)
+    return read_table(spark, path, rollup.schema).select(*rollup.columns)
 
 
 ROLLUP_CARRY = ["m_label", "station", "s_label"]

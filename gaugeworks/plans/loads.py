@@ -19,7 +19,14 @@ from gaugeworks.plans.builds import load_increment
 from gaugeworks.plans.warehouse import DEFAULT_NOW, Warehouse, write_fact
 from gaugeworks.session import new_warehouse, prepare
 from gaugeworks.sources import landing
-from gaugeworks.sources.tables import overwrite_partitions, read_feed, read_table, replace_table
+from gaugeworks.sources.tables import (
+    clear_partition,
+    one_instant,
+    overwrite_partitions,
+    read_feed,
+    read_table,
+    replace_table,
+)
 
 ARCHIVE_FIRST_DAY = "2025-03-01"
 ARCHIVE_LAST_DAY = "2026-02-27"
@@ -157,15 +164,20 @@ def reload_range(lines: DataFrame, path: str, start, end) -> DataFrame:
     spark = lines.sparkSession
     days = archive.range_days(start, end)
     inserted = _with_day(archive.scan_lines(lines, start, end))
-    stored = read_table(spark, path)
+    stored = read_table(spark, path, inserted.schema)
     if stored is None:
         return replace_table(inserted, path, ["reading_date"]).select("dateTime", "measure", "value")
     in_range = F.col("reading_date").between(F.lit(days[0]), F.lit(days[-1]))
     touched = inserted.select("reading_date").distinct()
     kept = stored.where(~in_range).join(F.broadcast(touched), "reading_date", "left_semi")
     staged = replace_table(kept.unionByName(inserted), f"{path}.reload", ["reading_date"])
+    # Days of the range that get no line are emptied; an overwrite leaves them as they are.
+    emptied = stored.where(in_range).select("reading_date").distinct().join(F.broadcast(touched), "reading_date", "left_anti")
+    cleared = [str(r[0]) for r in emptied.select(F.col("reading_date").cast("string")).collect()]
     overwrite_partitions(staged, path, ["reading_date"])
-    return read_table(spark, path).select("dateTime", "measure", "value")
+    for day in cleared:
+        clear_partition(inserted.drop("reading_date"), f"{path}/reading_date={day}")
+    return read_table(spark, path, inserted.schema).select("dateTime", "measure", "value")
 
 
 def backfill_range(spark: SparkSession, base: str, start=RELOAD_FIRST_DAY, end=RELOAD_LAST_DAY) -> DataFrame:
@@ -288,18 +300,18 @@ def refresh_warehouse(spark: SparkSession, base: str) -> DataFrame:
     prepare(spark)
     polls = read_feed(spark, base, "reading_polls")
     good = polls.where(F.col("items").isNotNull())
-    bounds = good.agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last")).first()
-    wh = Warehouse(spark, base, now=bounds["last"] or DEFAULT_NOW)
+    first_fetch, last_fetch = one_instant(good, F.min("fetched_at")), one_instant(good, F.max("fetched_at"))
+    wh = Warehouse(spark, base, now=DEFAULT_NOW if last_fetch is None else last_fetch)
     t0 = time.time()
     raw = fill_raw_archive(wh.feed("archive_lines"), wh.path("raw_archive"))
     arch = stage_raw_archive(raw)
     landed = {"raw_archive": (raw.count(), time.time() - t0)}
     live = wh.live_readings()
     path = wh.path("fct_readings")
-    if bounds["first"] is not None:
-        first = live.where(F.col("fetched_at") == F.lit(bounds["first"]))
+    if first_fetch is not None:
+        first = live.where(F.col("fetched_at") == first_fetch)
         stored = write_fact(facts.build_facts(first, arch), path)
-        rest = live.where(F.col("fetched_at") > F.lit(bounds["first"]))
+        rest = live.where(F.col("fetched_at") > first_fetch)
         wh.__dict__["fact"] = load_increment(path, stored, rest, arch)
     else:
         wh.__dict__["fact"] = write_fact(facts.build_facts(live.where(F.lit(False)), arch), path)

@@ -24,9 +24,15 @@ from gaugeworks.sources.tables import read_feed, read_table, replace_table
 DEFAULT_NOW = "2026-03-01 00:00:00"
 
 
+def _instants(loads: DataFrame) -> list:
+    """The distinct ``loaded_at`` in time order, as constant columns (see ``one_instant``)."""
+    rows = loads.select(F.unix_micros("loaded_at").alias("at")).distinct().orderBy("at").collect()
+    return [F.timestamp_micros(F.lit(r["at"])) for r in rows]
+
+
 def load_times(pages: DataFrame) -> list:
     """``loaded_at`` of the good loads in time order (one small row per load)."""
-    return [r[0] for r in landing.good_loads(pages).orderBy("loaded_at").collect()]
+    return _instants(landing.good_loads(pages))
 
 
 def build_history(
@@ -48,7 +54,7 @@ def build_history(
     staged = replace_table(items.withColumn("load_stamp", stamp), f"{path}.items", ["load_stamp"])
     history.check_unique_items(staged.drop("load_stamp"), key, fields)
     if times is None:
-        times = [r[0] for r in staged.select("loaded_at").distinct().orderBy("loaded_at").collect()]
+        times = _instants(staged)
     current = start
     for t in times:
         one = staged.where(F.col("load_stamp") == F.date_format(F.lit(t).cast("timestamp"), "yyyyMMdd'T'HHmmss.SSSSSS"))
@@ -134,14 +140,12 @@ class Warehouse:
 
     @cached_property
     def stations(self) -> DataFrame:
-        self.prefetch("station_history", "measure_history")
         dim = dimensions.station_dimension(self.station_history)
         quality.enforce_contract(dim, STATION_DIMENSION, "notation")
         return replace_table(dim, self.path("dim_stations"))
 
     @cached_property
     def measures(self) -> DataFrame:
-        self.prefetch("station_history", "measure_history")
         return replace_table(dimensions.measure_dimension(self.measure_history), self.path("dim_measures"))
 
     # Fact and marts -----------------------------------------------------------------

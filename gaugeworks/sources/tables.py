@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FEED_TABLES = ("station_pages", "measure_pages", "reading_polls", "archive_lines")
 
@@ -64,7 +65,7 @@ def replace_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
     _rename(spark, staging, path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)  # an empty partitioned table holds no file to infer it from
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str] | None = None) -> None:
@@ -73,8 +74,23 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], clus
     (_laid_out(df, partition_by, cluster_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path))
 
 
+def one_instant(df: DataFrame, aggregate: Column) -> Column | None:
+    """A timestamp aggregate of the whole table as a constant column, or None when it is NULL.
+
+    It leaves Spark as microseconds: a Python datetime is local to the calling process, where
+    an hour of a clock change exists twice or not at all.
+    """
+    micros = df.agg(F.unix_micros(aggregate)).first()[0]
+    return None if micros is None else F.timestamp_micros(F.lit(micros))
+
+
+def clear_partition(df: DataFrame, path: str) -> None:
+    """Leave one partition folder of a table without rows; ``df`` gives its other columns."""
+    df.limit(0).coalesce(1).write.mode("overwrite").parquet(path)
+
+
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """A written table, or None when it does not exist yet."""
+    """A written table, or None when it does not exist yet; a table that may be empty needs its schema."""
     if not exists(spark, path):
         return None
     reader = spark.read

@@ -28,7 +28,7 @@ from gaugeworks.operators import facts, marts
 from gaugeworks.plans.warehouse import Warehouse
 from gaugeworks.schemas import POLL_SCHEMA
 from gaugeworks.sources import landing
-from gaugeworks.sources.tables import overwrite_partitions, read_table, replace_table
+from gaugeworks.sources.tables import one_instant, overwrite_partitions, read_table, replace_table
 from gaugeworks.operators.staging import stage_readings
 
 STORE_COLUMNS = ["dateTime", "measure", "value", "is_live", "fetched_at", "reading_date"]
@@ -119,7 +119,7 @@ class ReadingStream:
         days = staged.select("reading_date").distinct()
         if not days.isEmpty():
             self._merge(staged, days)
-        now = read_table(self.spark, self.polls).where(F.col("status") == "ok").agg(F.max("fetched_at")).first()[0]
+        now = one_instant(read_table(self.spark, self.polls).where(F.col("status") == "ok"), F.max("fetched_at"))
         replace_table(marts.freshness(self.wh.stations, self.wh.measures, self.fact(), now), self.health)
 
     def _merge(self, staged: DataFrame, days: DataFrame) -> None:
