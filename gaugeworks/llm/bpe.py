@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 from heapq import heappop, heappush
 from itertools import chain, pairwise
 
@@ -21,13 +22,12 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from gaugeworks.llm.corpus import corpus_table
-from gaugeworks.llm.word_memory import WordMemory
+from gaugeworks.llm.word_memory import WHITE_SPACE, WordMemory
 
 _END = "</w>"
 _TOKENS = ArrayType(IntegerType())
@@ -45,6 +45,14 @@ def _byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + n) for n, b in enumerate(others)}
 
 
+@cache
+def _characters(kind: str) -> str:
+    """All characters of a general category, as ranges for use within brackets."""
+    inside = np.array([unicodedata.category(chr(n))[0] == kind for n in range(0x110000)])
+    limits = np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2)
+    return "".join(f"\\U{first:08x}-\\U{end - 1:08x}" for first, end in limits.tolist())
+
+
 class Vocabulary:
     """The vocabulary, merge rules and word memory of one tokenizer file (JSON, word-end BPE)."""
 
@@ -52,9 +60,11 @@ class Vocabulary:
         model = definition["model"]
         self.special = {t["content"]: t["id"] for t in definition["added_tokens"]}
         self.names = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.special.items()}
-        self._split_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
+        self._split_special = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
+        # Written out, since pattern libraries differ on unassigned characters.
         splits = [p["pattern"]["Regex"] for p in definition["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
-        self._pieces = regex.compile(f"{splits[0]}|{_MARK}")
+        pattern = re.sub(r"\\p\{([LN])\}", lambda kind: _characters(kind[1]), splits[0]).replace(r"\s", WHITE_SPACE)
+        self._pieces = re.compile(f"{pattern}|{_MARK}")
         self._bytes = _byte_characters() | {ord(_MARK): _MARK}
         ids = model["vocab"]
         self._ids = ids

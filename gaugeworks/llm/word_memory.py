@@ -8,8 +8,10 @@ from itertools import chain, repeat
 
 import numpy as np
 
+#: Unicode white space, for use within brackets of a pattern.
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Python also splits at 1C-1F, which tokenizers do not take for white space.
-_ODD_SPACE = re.compile("[\x1c-\x1f]")
+_ODD_SPACE = re.compile(r"[\x1c-\x1f]")
 _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 
 
