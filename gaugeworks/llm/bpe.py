@@ -25,6 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from gaugeworks.llm.corpus import corpus_table
 from gaugeworks.llm.word_memory import WHITE_SPACE, WordMemory
@@ -47,10 +49,13 @@ def _byte_characters() -> dict[int, str]:
 
 @cache
 def _characters(kind: str) -> str:
-    """All characters of a general category, as ranges for use within brackets."""
-    inside = np.array([unicodedata.category(chr(n))[0] == kind for n in range(0x110000)])
-    limits = np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2)
-    return "".join(f"\\U{first:08x}-\\U{end - 1:08x}" for first, end in limits.tolist())
+    """All characters of a general category (L, N), as ranges for use within brackets.
+
+    The tokenizer library says which they are: its Unicode version may not be Python's.
+    """
+    characters = "".join(chr(n) for n in range(0x110000) if not 0xD800 <= n < 0xE000)
+    runs = Split(Regex(rf"\p{{{kind}}}+"), "removed", invert=True).pre_tokenize_str(characters)
+    return "".join(f"\\U{ord(run[0]):08x}-\\U{ord(run[-1]):08x}" for run, _ in runs)
 
 
 class Vocabulary:
@@ -61,7 +66,7 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in definition["added_tokens"]}
         self.names = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.special.items()}
         self._split_special = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
-        # Written out, since pattern libraries differ on unassigned characters.
+        # Written out, since pattern libraries differ on what a letter is.
         splits = [p["pattern"]["Regex"] for p in definition["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
         pattern = re.sub(r"\\p\{([LN])\}", lambda kind: _characters(kind[1]), splits[0]).replace(r"\s", WHITE_SPACE)
         self._pieces = re.compile(f"{pattern}|{_MARK}")

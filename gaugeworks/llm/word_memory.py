@@ -12,7 +12,7 @@ import numpy as np
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Python also splits at 1C-1F, which tokenizers do not take for white space.
 _ODD_SPACE = re.compile(r"[\x1c-\x1f]")
-_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
+_SPACE = re.compile(f"[{WHITE_SPACE}]+")
 
 
 def split_words(text: str | None) -> list[str]:
