@@ -36,7 +36,7 @@ _TOKENS = ArrayType(IntegerType())
 #: One character that stands for the end of a word inside the automaton; no byte maps to it.
 _MARK = "\n"
 #: Distinct words, and distinct pieces of them, that a worker remembers before it starts afresh.
-_REMEMBERED = 600_000
+_REMEMBERED = 200_000
 _NEVER = 2**40
 
 
@@ -152,6 +152,8 @@ class Vocabulary:
         fit[piece[~self._own[tokens]]] = False
         inner = np.flatnonzero(piece[1:] == piece[:-1])
         pairs, which = np.unique(tokens[inner] * self._size + tokens[inner + 1], return_inverse=True)
+        if len(self._fits) > _REMEMBERED:
+            self._fits.clear()
         new = np.array([p for p in pairs.tolist() if p not in self._fits], dtype=np.int64)
         crossing = self._first_crossing(new // self._size, new % self._size)
         self._fits.update(zip(new.tolist(), (crossing == _NEVER).tolist()))

@@ -83,7 +83,8 @@ def _bits_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _roots(prints: np.ndarray, max_bits: int) -> np.ndarray:
     """For fingerprints under one key, the position of the first one that each is linked to, directly or not."""
-    near = _bits_apart(prints[:, None], prints[None, :]) <= max_bits
+    slices = [prints[n : n + 128, None] for n in range(0, len(prints), 128)]  # differences take eight times the answer's memory
+    near = np.concatenate([_bits_apart(some, prints[None, :]) <= max_bits for some in slices])
     root = np.arange(len(prints), dtype=np.int32)
     while True:
         lower = np.where(near, root, len(prints)).min(axis=1)
