@@ -140,7 +140,7 @@ def file_profile(lines: DataFrame) -> DataFrame:
     """One row per archive file: lines, measures, empty, multi-valued, misfiled and repeats.
 
     Repeats are counted by grouping on the whole line first (one shuffle on the line), then
-    the per-line counts roll up to the file; a file's lines never meet in one task unless
+    the per-line counts roll up to file and measure, then to the file; a file's lines never meet in one task unless
     they are equal lines.
     """
     per_line = lines.groupBy("file_name", "dateTime", "measure", "value").agg(F.count(F.lit(1)).alias("n"))
@@ -148,19 +148,18 @@ def file_profile(lines: DataFrame) -> DataFrame:
     empty = v.isNull() | (F.trim(v) == "")
     fd = file_date("file_name")
     misfiled = ~utc_date(utc_instant("dateTime")).eqNullSafe(fd)
-    by_file = per_line.groupBy("file_name").agg(
-        F.sum("n").alias("lines"),
-        F.sum(F.when(empty, F.col("n")).otherwise(0)).alias("empty_values"),
-        F.sum(F.when(v.contains(PIPE), F.col("n")).otherwise(0)).alias("pipe_values"),
-        F.sum(F.when(misfiled, F.col("n")).otherwise(0)).alias("misfiled_lines"),
-        F.sum(F.col("n") - 1).alias("repeated_lines"),
+    counts = {
+        "lines": F.col("n"),
+        "empty_values": F.when(empty, F.col("n")).otherwise(0),
+        "pipe_values": F.when(v.contains(PIPE), F.col("n")).otherwise(0),
+        "misfiled_lines": F.when(misfiled, F.col("n")).otherwise(0),
+        "repeated_lines": F.col("n") - 1,
+    }
+    by_measure = per_line.groupBy("file_name", "measure").agg(*[F.sum(c).alias(k) for k, c in counts.items()])
+    by_file = by_measure.groupBy("file_name").agg(
+        F.count("measure").alias("distinct_measures"), *[F.sum(k).alias(k) for k in counts]
     )
-    measures = (
-        per_line.select("file_name", "measure").distinct().groupBy("file_name").agg(
-            F.count(F.lit(1)).alias("distinct_measures")
-        )
-    )
-    return by_file.join(measures, "file_name").select(
+    return by_file.select(
         "file_name",
         file_date("file_name").alias("file_date"),
         F.col("lines").cast("long"),

@@ -72,30 +72,22 @@ def reconcile(live: DataFrame, archive: DataFrame) -> DataFrame:
     """Per measure and UTC day covered by both feeds: keys in one feed only, keys in both
     with a shared delivered value, and keys in both without one.
 
-    A shared value is found by joining the distinct ``(key, value)`` pairs of the two
-    feeds null-safely, so no key's values are ever collected into a list.
+    Archive days that the live feed never covers are left out before anything is shuffled.
+    Deliveries are then grouped by key and value, by key, and by day, without a join of the feeds.
     """
-    lv = live.select(*KEY, "value").distinct()
-    av = archive.select(*KEY, "value").distinct()
-    shared = (
-        lv.alias("l")
-        .join(
-            av.alias("a"),
-            (F.col("l.dateTime") == F.col("a.dateTime"))
-            & (F.col("l.measure") == F.col("a.measure"))
-            & F.col("l.value").eqNullSafe(F.col("a.value")),
-        )
-        .select(F.col("l.dateTime").alias("dateTime"), F.col("l.measure").alias("measure"))
-        .distinct()
-        .withColumn("shared", F.lit(True))
+    days = live.select(utc_date("dateTime").alias("_day")).distinct()  # one row per day
+    past = archive.join(F.broadcast(days), utc_date("dateTime") == F.col("_day"), "left_semi")
+    delivered = live.select(*KEY, "value", F.lit(True).alias("live")).unionByName(
+        past.select(*KEY, "value", F.lit(False).alias("live"))
+    )
+    values = delivered.groupBy(*KEY, "value").agg(F.max("live").alias("in_live"), F.max(~F.col("live")).alias("in_archive"))
+    keys = values.groupBy(*KEY).agg(
+        F.max("in_live").alias("in_live"),
+        F.max("in_archive").alias("in_archive"),
+        F.max(F.col("in_live") & F.col("in_archive")).alias("shared"),
     )
-    lk = lv.select(*KEY).distinct().withColumn("in_live", F.lit(True))
-    ak = av.select(*KEY).distinct().withColumn("in_archive", F.lit(True))
-    keys = lk.join(ak, KEY, "full_outer").join(shared, KEY, "left")
-    in_l = F.coalesce(F.col("in_live"), F.lit(False))
-    in_a = F.coalesce(F.col("in_archive"), F.lit(False))
+    in_l, in_a, eq = F.col("in_live"), F.col("in_archive"), F.col("shared")
     both = in_l & in_a
-    eq = both & F.coalesce(F.col("shared"), F.lit(False))
     per_day = keys.groupBy(utc_date("dateTime").alias("reading_date"), "measure").agg(
         F.count_if(in_l & ~in_a).alias("live_only"),
         F.count_if(in_a & ~in_l).alias("archive_only"),

@@ -14,10 +14,11 @@ Replaying that loop poll by poll costs one job per poll. It has a closed form in
   ``d_k <= D`` (or at the start), from the fact as it stood after poll ``k``: the archive
   plus the polls fetched up to poll ``k``.
 
-So each day gets a fetch-time cutoff, the live rows of that day are kept up to the cutoff,
-and the fact's usual choice and the daily statistics run once over the result. The cutoff
-tables have one row per poll and one per day, so only they pass through global windows;
-the readings themselves are grouped on their key as in the fact build.
+So day ``D`` has a fetch-time cutoff: the first fetch that brings a reading of a later day (the
+last fetch if none does, the first one if the archive already holds a later day). The live rows
+of a day are kept up to its cutoff, and the fact's usual choice and the daily statistics run once
+over the result. Only one row per day passes through a global window; the readings themselves
+are grouped on their key as in the fact build.
 """
 
 from __future__ import annotations
@@ -29,47 +30,21 @@ from gaugeworks.functions.expressions import utc_date
 from gaugeworks.operators import facts, marts
 from gaugeworks.sources.tables import one_instant
 
-EARLIEST = "0001-01-01"
-
 
 def day_cutoffs(polls: DataFrame, live: DataFrame, archive: DataFrame) -> DataFrame:
-    """Per reading day, the fetch time of the last poll whose refresh recomputed it.
+    """Per day of a live reading, the fetch time of the last poll whose refresh recomputed it.
 
     ``polls`` holds ``fetched_at`` of every good poll (an empty poll is still a refresh);
-    ``live`` holds their readings with ``fetched_at``. Returns
-    ``reading_date`` and ``cutoff`` for every day that has any reading. The newest archive
-    day and the first fetch time are single values, fetched as literals.
+    ``live`` holds their readings with ``fetched_at``. Returns ``reading_date`` and ``cutoff``.
     """
-    archive_day = archive.agg(F.max(utc_date("dateTime"))).first()[0]
-    poll_days = live.groupBy("fetched_at").agg(F.max(utc_date("dateTime")).alias("poll_day"))
-    per_poll = polls.select("fetched_at").distinct().join(poll_days, "fetched_at", "left")
-    first_fetch = one_instant(per_poll, F.min("fetched_at"))
-    running = Window.orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    newest = F.max("poll_day").over(running)
-    if archive_day is not None:
-        newest = F.greatest(newest, F.lit(archive_day))
-    steps = per_poll.select("fetched_at", newest.alias("newest_day"))
-    # The mark of each refresh is the newest day after the poll before it.
-    marks = steps.select("fetched_at", F.lag("newest_day").over(Window.orderBy("fetched_at")).alias("mark"))
-    by_mark = (
-        marks.where(F.col("fetched_at") > F.lit(first_fetch))
-        .groupBy(F.coalesce(F.col("mark"), F.lit(EARLIEST).cast("date")).alias("day"))
-        .agg(F.max("fetched_at").alias("fetch"))
-    )
-    days = (
-        live.select(utc_date("dateTime").alias("day"))
-        .unionByName(archive.select(utc_date("dateTime").alias("day")))
-        .distinct()
-    )
-    events = by_mark.select("day", "fetch", F.lit(0).alias("is_day")).unionByName(
-        days.select("day", F.lit(None).cast("timestamp").alias("fetch"), F.lit(1).alias("is_day"))
-    )
-    upto = Window.orderBy("day", "is_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    resolved = events.select("day", "is_day", F.max("fetch").over(upto).alias("fetch")).where("is_day = 1")
-    return resolved.select(
-        F.col("day").alias("reading_date"),
-        F.coalesce(F.col("fetch"), F.lit(first_fetch).cast("timestamp")).alias("cutoff"),
-    )
+    first_fetch, last_fetch = one_instant(polls, F.min("fetched_at")), one_instant(polls, F.max("fetched_at"))
+    never = F.lit(None).cast("timestamp")
+    archive_day = F.lit(archive.agg(F.max(utc_date("dateTime"))).first()[0]).cast("date")
+    days = live.groupBy(utc_date("dateTime").alias("reading_date")).agg(F.min("fetched_at").alias("first_seen"))
+    later = Window.orderBy(F.desc("reading_date")).rowsBetween(Window.unboundedPreceding, -1)
+    ended = F.min("first_seen").over(later)
+    cutoff = F.when(F.col("reading_date") < archive_day, never if first_fetch is None else first_fetch)
+    return days.select("reading_date", cutoff.otherwise(F.coalesce(ended, never if last_fetch is None else last_fetch)).alias("cutoff"))
 
 
 def replayed_rollup(polls: DataFrame, live: DataFrame, archive: DataFrame) -> DataFrame:

@@ -90,6 +90,21 @@ def station_daily_activity(fact: DataFrame, measures: DataFrame, stations: DataF
     )
 
 
+def catchment_activity(fact: DataFrame, measures: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per UTC day, catchment and parameter: readings, and the stations and measures that sent them.
+
+    Readings of unknown measures or stations stay in, under a NULL catchment or parameter.
+    They are counted per measure and day before the attributes are joined.
+    """
+    per_measure = fact.groupBy(utc_date("dateTime").alias("reading_date"), "measure").agg(F.count(F.lit(1)).alias("n"))
+    attrs = attributes(measures, stations).select("measure", "station", "parameter", "catchmentName")
+    return per_measure.join(attrs, "measure", "left").groupBy("reading_date", "catchmentName", "parameter").agg(
+        F.sum("n").alias("readings"),
+        F.count_distinct("station").alias("stations_reporting"),
+        F.count("measure").alias("measures_reporting"),
+    )
+
+
 def daily_coverage(fact: DataFrame, measures: DataFrame) -> DataFrame:
     """Per measure and UTC day: readings against the count its sampling period implies."""
     counts = fact.groupBy(utc_date("dateTime").alias("reading_date"), "measure").agg(

@@ -7,17 +7,10 @@ Both rest on the type-2 histories. A version is valid at ``t`` when
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.expressions import compact_or_scalar, first_or_scalar
-from gaugeworks.operators.marts import DEAD, FRESH, STALE, grade
-
-
-def _valid_at(prefix: str, t: Column) -> Column:
-    return (F.col(f"{prefix}.valid_from") <= t) & (
-        F.col(f"{prefix}.valid_to").isNull() | (t < F.col(f"{prefix}.valid_to"))
-    )
+from gaugeworks.functions.expressions import compact_or_scalar, first_or_scalar, utc_date
 
 
 def readings_as_of(fact: DataFrame, measure_history: DataFrame, station_history: DataFrame) -> DataFrame:
@@ -51,50 +44,41 @@ def readings_as_of(fact: DataFrame, measure_history: DataFrame, station_history:
     )
 
 
-def change_times(*histories: DataFrame) -> DataFrame:
-    """The instants at which any of the histories changed, numbered in time order.
-
-    One row per instant (``epoch``, ``epoch_no``); there are at most as many as applied
-    loads, so the numbering window over the whole table stays small.
-    """
-    times = None
-    for h in histories:
-        part = h.select(F.col("valid_from").alias("epoch")).unionByName(
-            h.where(F.col("valid_to").isNotNull()).select(F.col("valid_to").alias("epoch"))
-        )
-        times = part if times is None else times.unionByName(part)
-    return times.distinct().select("epoch", F.row_number().over(Window.orderBy("epoch")).alias("epoch_no"))
+def merged_spans(spans: DataFrame, group: list[str]) -> DataFrame:
+    """Each group's spans ``[start, stop)`` with those that overlap or touch joined into one."""
+    longest = spans.groupBy(*group, "start").agg(F.max("stop").alias("stop"))
+    line = Window.partitionBy(*group).orderBy("start")
+    reached = F.max("stop").over(line.rowsBetween(Window.unboundedPreceding, -1))
+    opened = longest.withColumn("_opens", F.when(reached >= F.col("start"), 0).otherwise(1))
+    numbered = opened.withColumn("_nth", F.sum("_opens").over(line.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*group, "_nth").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("_nth")
 
 
-def epoch_of(polls: DataFrame, epochs: DataFrame) -> DataFrame:
-    """Each poll with the number of the latest change instant at or before its ``at``.
+def reporting_spans(live: DataFrame, archive: DataFrame, measure_history: DataFrame) -> DataFrame:
+    """When each station was ``fresh`` (newest reading under 1 hour old) and ``alive`` (under 24 hours).
 
-    An as-of lookup between two small tables: both are merged in time order and the
-    running maximum of the epoch number is carried to each poll (NULL before the first).
+    A reading counts from its fetch (archive readings from the start) until it is too old, while
+    its measure belongs to the station. Spans are joined within each hour first, so a measure
+    that every region delivers does not bring all its polls into one task.
     """
-    events = epochs.select(
-        F.col("epoch").alias("t"), "epoch_no", F.lit(None).cast("long").alias("poll_id"), F.lit(0).alias("is_poll")
-    ).unionByName(
-        polls.select(F.col("at").alias("t"), F.lit(None).cast("int").alias("epoch_no"), "poll_id", F.lit(1).alias("is_poll"))
+    archived = archive.groupBy("measure").agg(F.max("dateTime").alias("last"))
+    archived = archived.withColumn("fetched_at", F.lit("0001-01-01").cast("timestamp"))
+    newest = live.groupBy("measure", "fetched_at").agg(F.max("dateTime").alias("last")).unionByName(archived)
+    owners = measure_history.where(F.col("station").isNotNull()).select(
+        F.col("notation").alias("measure"), "station", "valid_from", "valid_to"
     )
-    upto = Window.orderBy("t", "is_poll").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = events.select("poll_id", F.max("epoch_no").over(upto).alias("epoch_no"), "is_poll").where("is_poll = 1")
-    return polls.join(carried.drop("is_poll"), "poll_id")
-
-
-def versions_per_epoch(history: DataFrame, epochs: DataFrame, cols: list[str]) -> DataFrame:
-    """Each version once for every change instant at which it was valid.
-
-    A version's bounds are themselves change instants, so equi-joins on the instant give
-    their numbers and the covered numbers are a ``sequence`` between them; an open version
-    runs to the last instant.
-    """
-    last = epochs.agg(F.max("epoch_no")).first()[0]
-    starts = epochs.select(F.col("epoch").alias("valid_from"), F.col("epoch_no").alias("from_no"))
-    ends = epochs.select(F.col("epoch").alias("valid_to"), (F.col("epoch_no") - 1).alias("to_no"))
-    bounded = history.join(starts, "valid_from").join(ends, "valid_to", "left")
-    upto = F.coalesce(F.col("to_no"), F.lit(last))
-    return bounded.select(F.explode(F.sequence(F.col("from_no"), upto)).alias("epoch_no"), *cols)
+    limits = F.array(*[
+        F.struct(F.lit(state).alias("state"), (F.col("last") + F.expr(f"INTERVAL {hours} HOURS")).alias("ends"))
+        for state, hours in (("fresh", 1), ("alive", 24))
+    ])
+    spans = newest.where(F.col("last").isNotNull()).join(owners, "measure").select(
+        "station", "fetched_at", "valid_from", "valid_to", F.inline(limits)
+    )
+    spans = spans.select(
+        "station", "state", F.greatest("fetched_at", "valid_from").alias("start"), F.least("ends", "valid_to").alias("stop")
+    ).where("start < stop")
+    hourly = merged_spans(spans.withColumn("hour", F.date_trunc("hour", "start")), ["station", "state", "hour"])
+    return merged_spans(hourly, ["station", "state"])
 
 
 def health_timeline(
@@ -107,56 +91,36 @@ def health_timeline(
     """Per good poll: stations fresh, stale and dead at its fetch time.
 
     ``polls`` holds ``poll_id`` and ``fetched_at`` of the good polls; ``live`` their
-    readings with ``fetched_at``; ``archive`` the archive readings. The dimensions at a
-    poll are the history versions valid at its fetch time; a measure's last reading at a
-    poll is the newest archive time or the newest time of any poll fetched by then. That
-    running maximum is a window per measure over its per-poll maxima, so its size follows
-    the number of polls, never the number of readings.
+    readings with ``fetched_at``; ``archive`` the archive readings. A station is known from its
+    first version on. Every span of a station adds one where it starts and takes one away where
+    it ends; the running totals at a poll are its counts. Totals run within a day, on top of one
+    row per earlier day, so polls and stations are never paired.
     """
-    epochs = change_times(station_history, measure_history)
-    p = epoch_of(polls.select("poll_id", F.col("fetched_at").alias("at")), epochs)
-
-    m_at = versions_per_epoch(measure_history.where(F.col("station").isNotNull()), epochs, ["notation", "station"])
-    s_at = versions_per_epoch(station_history, epochs, ["notation"])
-
-    # One query row per poll and measure of its dimension, one step row per poll and
-    # measure that the poll delivered.
-    queries = p.join(m_at, "epoch_no").select(
-        F.col("notation").alias("measure"), "station", "poll_id", "at",
-        F.lit(None).cast("timestamp").alias("step"), F.lit(1).alias("is_query"),
-    )
-    steps = live.groupBy("measure", "fetched_at").agg(F.max("dateTime").alias("step")).select(
-        "measure", F.lit(None).cast("string").alias("station"), F.lit(None).cast("long").alias("poll_id"),
-        F.col("fetched_at").alias("at"), "step", F.lit(0).alias("is_query"),
+    known = station_history.groupBy(F.col("notation").alias("station")).agg(
+        F.min("valid_from").alias("since"),
+        F.max(F.coalesce("valid_to", F.lit("9999-01-01").cast("timestamp"))).alias("till"),
     )
-    upto = Window.partitionBy("measure").orderBy("at", "is_query").rowsBetween(Window.unboundedPreceding, 0)
-    running = queries.unionByName(steps).select(
-        "measure", "station", "poll_id", "at", "is_query", F.max("step").over(upto).alias("live_last")
-    ).where("is_query = 1")
-    arch = archive.groupBy("measure").agg(F.max("dateTime").alias("archive_last"))
-    last = running.join(arch, "measure", "left").select(
-        "poll_id", "station", F.greatest("live_last", "archive_last").alias("last")
+    spans = reporting_spans(live, archive, measure_history).join(known, "station").select(
+        "state", F.greatest("start", "since").alias("start"), F.least("stop", "till").alias("stop")
+    ).where("start < stop")
+    spans = spans.unionByName(known.select(F.lit("known").alias("state"), F.col("since").alias("start"), F.col("till").alias("stop")))
+
+    states = ("known", "alive", "fresh")
+    ends = [F.struct(F.col(c).alias("at"), F.lit(by).alias("by")) for c, by in (("start", 1), ("stop", -1))]
+    steps = spans.select("state", F.inline(F.array(*ends))).groupBy("at").agg(
+        *[F.sum(F.when(F.col("state") == s, F.col("by")).otherwise(0)).alias(s) for s in states]
     )
-    per_station = last.groupBy("poll_id", "station").agg(F.max("last").alias("last_reading_at"))
-
-    stations = p.join(s_at, "epoch_no").select("poll_id", "at", F.col("notation").alias("station"))
-    graded = stations.join(per_station, ["poll_id", "station"], "left").select(
-        "poll_id",
-        F.when(F.col("last_reading_at") > F.col("at") - F.expr("INTERVAL 1 HOUR"), FRESH)
-        .when(F.col("last_reading_at") > F.col("at") - F.expr("INTERVAL 24 HOURS"), STALE)
-        .otherwise(DEAD)
-        .alias("g"),
-    )
-    counts = graded.groupBy("poll_id").agg(
-        F.count(F.lit(1)).alias("stations"),
-        F.count_if(F.col("g") == FRESH).alias("fresh"),
-        F.count_if(F.col("g") == STALE).alias("stale"),
-        F.count_if(F.col("g") == DEAD).alias("dead"),
+    asked = polls.select("poll_id", F.col("fetched_at").alias("at"), *[F.lit(0).cast("long").alias(s) for s in states])
+    events = asked.unionByName(steps, allowMissingColumns=True).withColumn("day", utc_date("at"))
+
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = events.groupBy("day").agg(*[F.sum(s).alias(s) for s in states]).select(
+        "day", *[F.coalesce(F.sum(s).over(earlier), F.lit(0)).alias(f"{s}_before") for s in states]
     )
-    return p.join(counts, "poll_id", "left").select(
-        "poll_id", "at",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("stations", "fresh", "stale", "dead")],
+    upto = Window.partitionBy("day").orderBy("at", F.col("poll_id").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    running = events.select("day", "poll_id", "at", *[F.sum(s).over(upto).alias(s) for s in states])
+    totals = running.where(F.col("poll_id").isNotNull()).join(before, "day")
+    known_, alive, fresh = (F.col(s) + F.col(f"{s}_before") for s in states)
+    return totals.select(
+        "poll_id", "at", known_.alias("stations"), fresh.alias("fresh"), (alive - fresh).alias("stale"), (known_ - alive).alias("dead")
     )
-
-
-__all__ = ["readings_as_of", "health_timeline", "change_times", "epoch_of", "versions_per_epoch", "grade"]

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.operators import calendar, dimensions, facts, history, marts, quality, replay, staging
-from gaugeworks.plans.warehouse import DEFAULT_NOW, Warehouse, touched_dates, write_fact
+from gaugeworks.plans.warehouse import DEFAULT_NOW, Warehouse, build_history, load_times, touched_dates, write_fact
 from gaugeworks.schemas import MEASURE_FIELDS, STATION_ARRAY_FIELDS, STATION_DIMENSION, STATION_FIELDS
 from gaugeworks.sources import landing
-from gaugeworks.sources.tables import overwrite_partitions, read_table, replace_table
+from gaugeworks.sources.tables import one_instant, overwrite_partitions, read_table, replace_table
 
 INCREMENT_CUT = "2026-02-28 00:00:00"
 
@@ -93,12 +93,21 @@ def stg_readings_archive(spark: SparkSession, base: str) -> DataFrame:
 
 def snap_stations(spark: SparkSession, base: str) -> DataFrame:
     """Type-2 station history over the good loads, written as a table."""
-    return _wh(spark, base).station_history
+    wh = _wh(spark, base)
+    pages = wh.feed("station_pages")
+    return build_history(
+        staging.station_load_items(pages), wh.path("snap_stations"), "notation",
+        STATION_FIELDS, tuple(STATION_ARRAY_FIELDS), load_times(pages),
+    )
 
 
 def snap_measures(spark: SparkSession, base: str) -> DataFrame:
     """Type-2 measure history over the good loads, written as a table."""
-    return _wh(spark, base).measure_history
+    wh = _wh(spark, base)
+    pages = wh.feed("measure_pages")
+    return build_history(
+        staging.measure_load_items(pages), wh.path("snap_measures"), "notation", MEASURE_FIELDS, (), load_times(pages)
+    )
 
 
 def dim_stations(spark: SparkSession, base: str) -> DataFrame:
@@ -111,14 +120,6 @@ def dim_measures(spark: SparkSession, base: str) -> DataFrame:
     return _wh(spark, base).measures
 
 
-def _text_of(df: DataFrame):
-    """Field rendering for change lists: doubles as plain decimals, the rest as text."""
-    from gaugeworks.functions.expressions import value_text
-
-    kinds = {f.name: f.dataType.typeName() for f in df.schema.fields}
-    return {n: (value_text if k == "double" else None) for n, k in kinds.items()}
-
-
 def _changes(hist: DataFrame, fields: list[str], json_fields: tuple[str, ...]) -> DataFrame:
     from gaugeworks.functions.expressions import value_text
 
@@ -127,10 +128,7 @@ def _changes(hist: DataFrame, fields: list[str], json_fields: tuple[str, ...]) -
         *[value_text(f).alias(f) if f in doubles else F.col(f).cast("string").alias(f) for f in fields],
         *history.VALIDITY,
     )
-    # Compare on the typed values, render the texts afterwards.
-    changes = history.field_changes(hist, "notation", fields, json_fields)
     texts = history.field_changes(rendered, "notation", fields, json_fields)
-    del changes
     return texts.select("notation", "changed_at", "field", "old_value", "new_value")
 
 
@@ -198,7 +196,7 @@ def load_increment(stored_path: str, stored: DataFrame | None, live: DataFrame,
     Stored rows of the touched dates whose key the batch lacks are kept.
     """
     spark = live.sparkSession
-    mark = facts.high_water(stored)
+    mark = None if stored is None else newest_reading(spark, stored_path)
     batch = facts.build_facts(live, facts.after_high_water(archive, mark))
     if stored is None:
         return write_fact(batch, stored_path)
@@ -218,6 +216,13 @@ def stored_rows(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schema).select(*facts.KEY, "value", "reading_date")
 
 
+def newest_reading(spark: SparkSession, path: str):
+    """The latest reading time of the stored fact; only its newest day is read. None when it holds none."""
+    rows = stored_rows(spark, path)
+    day = rows.agg(F.max("reading_date")).first()[0]
+    return None if day is None else one_instant(rows.where(F.col("reading_date") == F.lit(day)), F.max("dateTime"))
+
+
 def fct_readings_incremental(spark: SparkSession, base: str, cut: str = INCREMENT_CUT) -> DataFrame:
     """One incremental load of the fact: the state before ``cut``, then the batch after it."""
     wh = _wh(spark, base)
@@ -253,11 +258,12 @@ def update_daily(
 ) -> DataFrame:
     """Recompute the newest stored day and every later day of the rollup; keep the rest.
 
-    Only the recomputed days are rewritten (dynamic partition overwrite).
+    ``fact`` carries ``reading_date``, so only the recomputed days are read; only they are
+    rewritten (dynamic partition overwrite).
     """
     stored = read_table(spark, path, "reading_date date")
     mark = None if stored is None else stored.agg(F.max("reading_date")).first()[0]
-    recent = fact if mark is None else fact.where(F.col("dateTime") >= F.lit(mark).cast("timestamp"))
+    recent = fact if mark is None else fact.where(F.col("reading_date") >= F.lit(mark))
     rollup = marts.daily_rollup(recent, measures, stations, carry)
     if stored is None:
         return replace_table(rollup, path, ["reading_date"], ["measure"]).select(*rollup.columns)
@@ -274,9 +280,9 @@ def agg_daily_incremental(spark: SparkSession, base: str, cut: str = INCREMENT_C
     live0, archive0, live1, archive1 = _split_feeds(wh, cut)
     fpath, rpath = wh.path("fct_readings"), wh.path("agg_daily_readings")
     stored = write_fact(facts.build_facts(live0, archive0), fpath)
-    update_daily(spark, rpath, stored, wh.measures, wh.stations, ROLLUP_CARRY)
-    fact = load_increment(fpath, stored, live1, archive1)
-    return update_daily(spark, rpath, fact, wh.measures, wh.stations, ROLLUP_CARRY)
+    update_daily(spark, rpath, stored_rows(spark, fpath), wh.measures, wh.stations, ROLLUP_CARRY)
+    load_increment(fpath, stored, live1, archive1)
+    return update_daily(spark, rpath, stored_rows(spark, fpath), wh.measures, wh.stations, ROLLUP_CARRY)
 
 
 def rollup_replay_incremental(spark: SparkSession, base: str) -> DataFrame:
@@ -299,7 +305,7 @@ def station_freshness(spark: SparkSession, base: str, now=DEFAULT_NOW) -> DataFr
 def measure_freshness(spark: SparkSession, base: str, now=DEFAULT_NOW) -> DataFrame:
     """Measure health at ``now``."""
     wh = _wh(spark, base, now)
-    wh.built()
+    wh.prefetch("measures", "fact")
     return marts.measure_freshness(wh.measures, wh.fact, now)
 
 
@@ -346,7 +352,7 @@ def check_fact_keys(spark: SparkSession, base: str) -> DataFrame:
 def check_fact_measure_relationship(spark: SparkSession, base: str) -> DataFrame:
     """Readings whose measure the measure dimension lacks."""
     wh = _wh(spark, base)
-    wh.built()
+    wh.prefetch("measures", "fact")
     return quality.orphans(wh.fact, "measure", wh.measures, "notation")
 
 

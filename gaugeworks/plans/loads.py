@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.expressions import MEASURE_PREFIX, archive_value, strip_first, utc_date
-from gaugeworks.operators import archive, facts, marts, quality
+from gaugeworks.operators import archive, facts, marts, quality, replay
 from gaugeworks.plans.builds import load_increment
 from gaugeworks.plans.warehouse import DEFAULT_NOW, Warehouse, write_fact
 from gaugeworks.session import new_warehouse, prepare
@@ -34,6 +34,7 @@ RELOAD_FIRST_DAY = "2025-06-01"
 RELOAD_LAST_DAY = "2025-06-30"
 ORPHAN_ERROR_PCT = 5.0
 DEAD_THRESHOLD_PCT = 10
+RAW_ARCHIVE = "dateTime timestamp, measure string, value string, reading_date date"
 
 
 class FeedFailedError(RuntimeError):
@@ -71,7 +72,9 @@ def land_measure_loads(spark: SparkSession, base: str) -> DataFrame:
 
 def land_polls(polls: DataFrame, path: str) -> DataFrame:
     """Write every good poll to ``path`` partitioned by fetch day; report every poll."""
-    good = polls.where(F.col("items").isNotNull()).withColumn("fetch_date", utc_date("fetched_at"))
+    good = polls.where(F.col("items").isNotNull()).withColumns(
+        {"_latest_reading_at": F.array_max("items.dateTime"), "fetch_date": utc_date("fetched_at")}
+    )
     overwrite_partitions(good, path, ["fetch_date"])
     return landing.poll_summary(polls)
 
@@ -287,40 +290,49 @@ def historical_backfill(spark: SparkSession, base: str, start=ARCHIVE_FIRST_DAY,
     return full_refresh(wh, stage_raw_archive(raw))
 
 
-def refresh_warehouse(spark: SparkSession, base: str) -> DataFrame:
-    """Replay the scheduled refresh over the landed feeds; return the last data tests.
+def refresh_warehouse(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Replay the scheduled refresh over the landed feeds; return the data tests of the last good one.
 
-    The archive is backfilled, then the first good poll builds the fact, and the polls
-    landed after it are upserted as one catch-up refresh: a later fetch always wins a key,
-    so upserting the polls together gives the fact that upserting them one refresh at a
-    time gives, and every archive row lies at or before the high-water mark the first
-    refresh leaves. Failed polls change nothing and failed dimension loads are skipped by
-    the snapshots. The tests run at the newest good poll's fetch time.
+    The feeds are landed first; a failed load leaves the response before it in use, and loads
+    after the newest good poll wait for a later refresh. Then the first good poll builds the fact,
+    and the polls after it are upserted together: a later fetch always wins a key, so this gives
+    the fact that one refresh per poll gives. A test that ends in an error stops the tables built
+    from the dimensions and the fact. The rollup is written as the refreshes' upserts leave it
+    (see :mod:`gaugeworks.operators.replay`). Rows and seconds per feed go to ``feed_runs``.
+    Without a good poll no refresh succeeds: nothing is written and there are no rows.
     """
     prepare(spark)
     polls = read_feed(spark, base, "reading_polls")
     good = polls.where(F.col("items").isNotNull())
     first_fetch, last_fetch = one_instant(good, F.min("fetched_at")), one_instant(good, F.max("fetched_at"))
-    wh = Warehouse(spark, base, now=DEFAULT_NOW if last_fetch is None else last_fetch)
-    t0 = time.time()
-    raw = fill_raw_archive(wh.feed("archive_lines"), wh.path("raw_archive"))
-    arch = stage_raw_archive(raw)
-    landed = {"raw_archive": (raw.count(), time.time() - t0)}
-    live = wh.live_readings()
-    path = wh.path("fct_readings")
-    if first_fetch is not None:
-        first = live.where(F.col("fetched_at") == first_fetch)
-        stored = write_fact(facts.build_facts(first, arch), path)
-        rest = live.where(F.col("fetched_at") > first_fetch)
-        wh.__dict__["fact"] = load_increment(path, stored, rest, arch)
-    else:
-        wh.__dict__["fact"] = write_fact(facts.build_facts(live.where(F.lit(False)), arch), path)
+    if last_fetch is None:
+        return spark.createDataFrame([], "table_name string, column_name string, test string, failures bigint, status string")
+    wh = Warehouse(spark, base, root, now=last_fetch, until=last_fetch)
+
+    def raw_archive() -> DataFrame:
+        return fill_raw_archive(wh.feed("archive_lines"), wh.path("raw_archive")).select(F.lit(1).alias("items"))
+
+    landings = {
+        "raw_stations": lambda: land_loads(wh.feed("station_pages"), wh.path("raw_stations")).where("status = 'ok'"),
+        "raw_measures": lambda: land_loads(wh.feed("measure_pages"), wh.path("raw_measures")).where("status = 'ok'"),
+        "raw_readings": lambda: land_polls(polls, wh.path("raw_readings")),
+        "raw_archive": raw_archive,
+    }
+    runs = []
+    for feed, land in landings.items():
+        began = time.time()
+        rows = land().agg(F.coalesce(F.sum("items"), F.lit(0))).first()[0]
+        runs.append((feed, int(rows), time.time() - began))
+    spark.createDataFrame(runs, "feed string, rows bigint, seconds double").write.mode("append").parquet(wh.path("feed_runs"))
+
+    archived = stage_raw_archive(read_table(spark, wh.path("raw_archive"), RAW_ARCHIVE))
+    live, path = wh.live_readings(), wh.path("fct_readings")
+    stored = write_fact(facts.build_facts(live.where(F.col("fetched_at") == first_fetch), archived), path)
+    wh.__dict__["fact"] = load_increment(path, stored, live.where(F.col("fetched_at") > first_fetch), archived)
     report = replace_table(dq_report(wh), wh.path("dq_report"))
-    if report.where(F.col("status") == "error").limit(1).count() == 0:
+    if report.where(F.col("status") == "error").isEmpty():
         replace_table(facts.with_reading_date(wh.obt()), wh.path("obt_readings"), ["reading_date"], ["measure", "dateTime"])
         replace_table(wh.health(), wh.path("station_freshness"))
-        wh.daily
-    spark.createDataFrame(
-        [(k, v[0], v[1]) for k, v in landed.items()], "feed string, rows bigint, seconds double"
-    ).write.mode("append").parquet(wh.path("feed_runs"))
+        rollup = replay.replayed_rollup(good, live, archived).join(marts.attributes(wh.measures, wh.stations), "measure", "left")
+        replace_table(rollup, wh.path("agg_daily_readings"), ["reading_date"], ["measure"])
     return report

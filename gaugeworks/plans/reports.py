@@ -90,14 +90,14 @@ def archive_file_profile(spark: SparkSession, base: str) -> DataFrame:
 def daily_reading_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Readings per measure and day against the count its sampling period implies."""
     wh = _wh(spark, base)
-    wh.built()
+    wh.prefetch("measures", "fact")
     return reports.daily_coverage(wh.fact, wh.measures)
 
 
 def silent_measures(spark: SparkSession, base: str) -> DataFrame:
     """Current measures that never delivered a reading."""
     wh = _wh(spark, base)
-    wh.built()
+    wh.prefetch("measures", "fact")
     return reports.silent_measures(wh.measures, wh.fact)
 
 
@@ -110,7 +110,7 @@ def stations_without_measures(spark: SparkSession, base: str) -> DataFrame:
 def measure_outages(spark: SparkSession, base: str, factor: float = 4) -> DataFrame:
     """Gaps in each measure's series longer than ``factor`` sampling periods."""
     wh = _wh(spark, base)
-    wh.built()
+    wh.prefetch("measures", "fact")
     return reports.outages(wh.fact, wh.measures, factor)
 
 
@@ -153,13 +153,19 @@ def station_daily_activity(spark: SparkSession, base: str) -> DataFrame:
     return reports.station_daily_activity(wh.fact, wh.measures, wh.stations)
 
 
+def station_catchment_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Readings, stations and measures reporting per day, catchment and parameter."""
+    wh = _wh(spark, base).built()
+    return reports.catchment_activity(wh.fact, wh.measures, wh.stations)
+
+
 # Point-in-time views ------------------------------------------------------------------
 
 
 def obt_readings_as_of(spark: SparkSession, base: str) -> DataFrame:
     """Readings with the measure and station versions valid at each reading's time."""
     wh = _wh(spark, base)
-    wh.built()
+    wh.prefetch("station_history", "measure_history", "fact")
     return timeline.readings_as_of(wh.fact, wh.measure_history, wh.station_history)
 
 

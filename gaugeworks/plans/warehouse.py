@@ -19,7 +19,7 @@ from gaugeworks.operators import dimensions, facts, history, marts, quality, sta
 from gaugeworks.schemas import MEASURE_FIELDS, STATION_ARRAY_FIELDS, STATION_DIMENSION, STATION_FIELDS
 from gaugeworks.session import new_warehouse, prepare
 from gaugeworks.sources import landing
-from gaugeworks.sources.tables import read_feed, read_table, replace_table
+from gaugeworks.sources.tables import read_feed, replace_table
 
 DEFAULT_NOW = "2026-03-01 00:00:00"
 
@@ -80,11 +80,12 @@ def rebuild_history(
 class Warehouse:
     """The landed feeds of one folder and the tables built from them."""
 
-    def __init__(self, spark: SparkSession, feeds: str, root: str | None = None, now=DEFAULT_NOW):
+    def __init__(self, spark: SparkSession, feeds: str, root: str | None = None, now=DEFAULT_NOW, until=None):
         self.spark = prepare(spark)
         self.feeds = feeds.rstrip("/")
         self.root = (root or new_warehouse(spark, "build")).rstrip("/")
         self.now = now
+        self.until = until  # dimension loads after this instant are left out
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -110,7 +111,9 @@ class Warehouse:
         return self.prefetch("stations", "measures")
 
     def feed(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self.feeds, name)
+        table = read_feed(self.spark, self.feeds, name)
+        dated = self.until is not None and "loaded_at" in table.columns
+        return table.where(F.col("loaded_at") <= self.until) if dated else table
 
     # Staged feeds -------------------------------------------------------------------
 
@@ -124,19 +127,13 @@ class Warehouse:
 
     @cached_property
     def station_history(self) -> DataFrame:
-        pages = self.feed("station_pages")
-        return build_history(
-            staging.station_load_items(pages), self.path("snap_stations"), "notation",
-            STATION_FIELDS, tuple(STATION_ARRAY_FIELDS), load_times(pages),
-        )
+        items = staging.station_load_items(self.feed("station_pages"))
+        return rebuild_history(items, self.path("snap_stations"), "notation", STATION_FIELDS, tuple(STATION_ARRAY_FIELDS))
 
     @cached_property
     def measure_history(self) -> DataFrame:
-        pages = self.feed("measure_pages")
-        return build_history(
-            staging.measure_load_items(pages), self.path("snap_measures"), "notation",
-            MEASURE_FIELDS, (), load_times(pages),
-        )
+        items = staging.measure_load_items(self.feed("measure_pages"))
+        return rebuild_history(items, self.path("snap_measures"), "notation", MEASURE_FIELDS)
 
     @cached_property
     def stations(self) -> DataFrame:
@@ -176,11 +173,6 @@ def write_fact(fact: DataFrame, path: str) -> DataFrame:
     return stored.select(*facts.KEY, "value")
 
 
-def read_fact(spark: SparkSession, path: str) -> DataFrame | None:
-    stored = read_table(spark, path)
-    return None if stored is None else stored.select(*facts.KEY, "value")
-
-
 def touched_dates(batch: DataFrame) -> DataFrame:
     """The distinct UTC reading dates of a batch (one row per day)."""
     return batch.select(utc_date("dateTime").alias("reading_date")).distinct()

@@ -18,6 +18,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.ansi.enabled", "true")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # The default timestamp type of Parquet files carries no statistics to skip row groups by.
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     # Listing a date-partitioned table runs one task per folder by default; a task per
     # core is enough and keeps the listing of a year of days cheap.

@@ -71,3 +71,10 @@ def test_only_decimal_numbers_are_read(spark):
     for text in ("2.5d", "1f", "0x10p0", "word"):
         with pytest.raises(Exception, match="not a number"):
             spark.createDataFrame([(text,)], "t string").select(parse_number("t")).collect()
+
+
+def test_refresh_lands_every_feed(spark, small_dir, scratch_dir):
+    assert loads.refresh_warehouse(spark, small_dir, scratch_dir).count() == 10
+    runs = {r["feed"]: r["rows"] for r in spark.read.parquet(f"{scratch_dir}/feed_runs").collect()}
+    assert runs["raw_archive"] == spark.read.parquet(f"{small_dir}/archive_lines.parquet").count()
+    assert set(runs) == {"raw_stations", "raw_measures", "raw_readings", "raw_archive"} and all(runs.values())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from gaugeworks.operators import feeds, reports
+from gaugeworks.schemas import MEASURE_FIELDS, STATION_DIMENSION
 
 D = dt.datetime
 
@@ -45,3 +46,16 @@ def test_reconcile_counts_keys_per_day(spark):
     schema = "dateTime timestamp, measure string, value double"
     got = [tuple(r) for r in feeds.reconcile(spark.createDataFrame(live, schema), spark.createDataFrame(archive, schema)).collect()]
     assert got == [(dt.date(2026, 2, 27), "A", 1, 1, 2, 1)]
+
+
+def test_catchment_activity_keeps_readings_of_unknown_measures(spark):
+    t = D(2026, 2, 27, 1)
+    fact = spark.createDataFrame([(t, "a", 1.0), (D(2026, 2, 27, 2), "a", None), (t, "b", 2.0), (t, "x", 3.0)], "dateTime timestamp, measure string, value double")
+    station = {f.name: None for f in STATION_DIMENSION.fields} | {"notation": "S", "catchmentName": "Upper"}
+    measures = spark.createDataFrame(
+        [tuple({"notation": m, "station": "S", "parameter": "level"}.get(c) for c in MEASURE_FIELDS) for m in "ab"],
+        ", ".join(f"`{c}` {'long' if c == 'period' else 'string'}" for c in MEASURE_FIELDS),
+    )
+    stations = spark.createDataFrame([tuple(station.values())], STATION_DIMENSION)
+    rows = {tuple(r) for r in reports.catchment_activity(fact, measures, stations).collect()}
+    assert rows == {(t.date(), "Upper", "level", 3, 1, 2), (t.date(), None, None, 1, 0, 1)}
