@@ -13,7 +13,7 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, lru_cache
 from heapq import heappop, heappush
 from itertools import chain, pairwise
@@ -22,6 +22,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -33,6 +34,7 @@ from gaugeworks.llm.word_memory import WHITE_SPACE, WordMemory
 
 _END = "</w>"
 _TOKENS = ArrayType(IntegerType())
+Batches = Iterator[pa.RecordBatch]
 #: One character that stands for the end of a word inside the automaton; no byte maps to it.
 _MARK = "\n"
 #: Distinct words, and distinct pieces of them, that a worker remembers before it starts afresh.
@@ -264,6 +266,33 @@ def tokenizer_definition(path: str | None = None) -> str:
         return f.read()
 
 
+def _encoder(definition: Broadcast, text: str, out: str) -> Callable[[Batches], Batches]:
+    """Adds the token ids of column ``text`` to batches."""
+
+    def batches(parts: Batches) -> Batches:
+        vocabulary = _vocabulary(definition.value)
+        for part in parts:
+            ids, limits = vocabulary.encode(part.column(text).to_pylist())
+            lists = pa.ListArray.from_arrays(pa.array(limits.astype(np.int32)), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*part.schema.names, out])
+
+    return batches
+
+
+def _decoder(definition: Broadcast, ids: str, out: str) -> Callable[[Batches], Batches]:
+    """Adds the text that the tokens in column ``ids`` spell to batches."""
+
+    def batches(parts: Batches) -> Batches:
+        names = pa.array(_vocabulary(definition.value).strings(), pa.string())
+        for part in parts:
+            lists = part.column(ids)
+            counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+            spelled = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts], dtype=np.int32)), names.take(lists.flatten()))
+            yield part.append_column(out, pc.binary_join(spelled, " "))
+
+    return batches
+
+
 def encode(df: DataFrame, text: str = "text", out: str = "token_ids", tokenizer: str | None = None) -> DataFrame:
     """Add ``out``: the token ids (array of int) of the whole text; a null or blank text has none.
 
@@ -272,16 +301,8 @@ def encode(df: DataFrame, text: str = "text", out: str = "token_ids", tokenizer:
     is replaced.
     """
     definition = df.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer))
-
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(definition.value)
-        for part in parts:
-            ids, limits = vocabulary.encode(part.column(text).to_pylist())
-            lists = pa.ListArray.from_arrays(pa.array(limits.astype(np.int32)), pa.array(ids))
-            yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*part.schema.names, out])
-
     whole = df.drop(out)
-    return whole.mapInArrow(batches, StructType([*whole.schema.fields, StructField(out, _TOKENS)]))
+    return whole.mapInArrow(_encoder(definition, text, out), StructType([*whole.schema.fields, StructField(out, _TOKENS)]))
 
 
 def decode(df: DataFrame, ids: str = "token_ids", out: str = "decoded", tokenizer: str | None = None) -> DataFrame:
@@ -291,22 +312,20 @@ def decode(df: DataFrame, ids: str = "token_ids", out: str = "decoded", tokenize
     as ``</w>``. Null or empty ``ids`` give an empty text. An existing column ``out`` is replaced.
     """
     definition = df.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer))
-
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = pa.array(_vocabulary(definition.value).strings(), pa.string())
-        for part in parts:
-            lists = part.column(ids)
-            counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
-            spelled = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts], dtype=np.int32)), names.take(lists.flatten()))
-            yield part.append_column(out, pc.binary_join(spelled, " "))
-
     whole = df.drop(out)
-    return whole.mapInArrow(batches, StructType([*whole.schema.fields, StructField(out, StringType())]))
+    return whole.mapInArrow(_decoder(definition, ids, out), StructType([*whole.schema.fields, StructField(out, StringType())]))
 
 
-def tokenized_documents(docs: DataFrame) -> DataFrame:
-    """The documents with ``token_ids`` and ``decoded``, the text as its tokens spell it."""
-    return decode(encode(docs))
+def tokenized_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """The documents with ``token_ids`` and ``decoded``, the text as its tokens spell it.
+
+    Both are made in one pass, so a task needs one Python worker and one copy of the vocabulary.
+    """
+    definition = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer))
+    encoded, decoded = _encoder(definition, "text", "token_ids"), _decoder(definition, "token_ids", "decoded")
+    whole = docs.drop("token_ids", "decoded")
+    added = [StructField("token_ids", _TOKENS), StructField("decoded", StringType())]
+    return whole.mapInArrow(lambda parts: decoded(encoded(parts)), StructType([*whole.schema.fields, *added]))
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,8 +334,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     ``ids_sha256`` is the digest of the decimal ids joined by one space, so two tokenizer
     versions can be compared without keeping the ids of a whole corpus.
     """
-    tokens = encode(corpus_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
-    return decode(tokens).select(
+    return tokenized_documents(corpus_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
