@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from gaugeworks.llm.corpus import corpus_table
 
-#: Learning looks at about this many documents and keeps at most this many common words.
-TRAINING_DOCUMENTS, COMMON_WORDS = 20_000, 300
+#: The forest learns from about this many findings of each label, and from this many common words.
+TRAINING_FINDINGS, COMMON_WORDS = 10_000, 300
+#: Common words are counted in about this many documents.
+WORD_DOCUMENTS = 20_000
 TREES, DEPTH, SEED = 20, 6, 7
 MASK = "[SECRET]"
 
@@ -92,8 +94,10 @@ def labelled_findings(docs: DataFrame, words: tuple[str, ...], text: str = "text
     not make it a secret.
     """
     each = docs.select(F.explode(_candidates(F.col(text), F.col(path), words)).alias("finding"))
-    each = each.withColumn("label", _label(F.col("finding"))).where("label is not null").select("finding.*", "label")
-    return each.unionByName(each.where("label = 0").withColumn("named", F.lit(1.0)))
+    each = each.withColumn("label", _label(F.col("finding"))).where("label is not null")
+    shown = F.when(F.col("label") == 0, F.array("finding.named", F.lit(1.0))).otherwise(F.array("finding.named"))
+    each = each.select("finding.*", "label", F.explode(shown).alias("_shown"))
+    return each.withColumn("named", F.col("_shown")).drop("_shown")
 
 
 def common_words(docs: DataFrame, text: str = "text", most: int = COMMON_WORDS) -> tuple[str, ...]:
@@ -130,12 +134,26 @@ def train(findings: DataFrame, words: tuple[str, ...] = ()) -> Forest:
     return Forest(words, tuple(_read_tree(tree.splitlines()) for tree in trees))
 
 
+def drawn_findings(findings: DataFrame, most: int = TRAINING_FINDINGS) -> DataFrame:
+    """About ``most`` training rows of each label, however rare it is among all findings.
+
+    Findings with equal ``FEATURES`` are counted together. Where a label has more than ``most``
+    kinds of them, a hash chooses; each chosen kind is repeated in proportion to its count, so
+    that both labels weigh about the same.
+    """
+    kinds = findings.groupBy(*FEATURES, "label").count().checkpoint()
+    sizes = kinds.groupBy("label").agg(F.count("*").alias("_kinds"), F.sum("count").alias("_all"))
+    chosen = F.pmod(F.xxhash64(*FEATURES), F.lit(1_000_000)) < 1e6 * most / F.col("_kinds")
+    copies = F.ceil(F.col("count") / F.col("_all") * most).cast("int")
+    rows = kinds.join(F.broadcast(sizes), "label").where(chosen)
+    return rows.select(*FEATURES, "label", F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy")).drop("_copy")
+
+
 def learn(docs: DataFrame) -> Forest:
-    """Train on candidates of about ``TRAINING_DOCUMENTS`` documents, chosen by a hash of their text."""
-    share = min(1.0, TRAINING_DOCUMENTS / max(docs.count(), 1))
-    some = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    words = common_words(some)
-    return train(labelled_findings(some, words).checkpoint(), words)
+    """Train on the candidates of all documents whose format settles them, a bounded number of each label."""
+    share = min(1.0, WORD_DOCUMENTS / max(docs.count(), 1))
+    words = common_words(docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000))
+    return train(drawn_findings(labelled_findings(docs, words)).checkpoint(), words)
 
 
 def with_secrets(df: DataFrame, forest: Forest, text: str = "text", path: str = "source", out: str = "secrets") -> DataFrame:

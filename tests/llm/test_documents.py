@@ -139,3 +139,14 @@ def test_secrets_are_found_and_masked(spark):
     assert {r["doc_id"]: r["secrets"][0]["value"] for r in found} == dict(enumerate(secret))
     masked = {r["doc_id"]: r["text"] for r in secret_scan.masked_documents(docs).collect()}
     assert len(masked) == len(rows) and masked[0] == rows[0][1].replace(secret[0], secret_scan.MASK) and masked[100] == rows[60][1]
+
+
+def test_rare_secrets_reach_the_forest(spark):
+    # The tokens are made up for this test.
+    secret = {7: "9f8e7d6c5b4a39281706f5e4d3c2b1a0", 90_001: "a1b2c3d4e5f60718293a4b5c6d7e8f90"}
+    text = F.concat(F.lit("order "), F.col("doc_id") + 10**16)
+    for n, value in secret.items():
+        text = F.when(F.col("doc_id") == n, F.lit(f"token = {value}")).otherwise(text)
+    docs = spark.range(200_000).withColumnRenamed("id", "doc_id").withColumns({"text": text, "source": F.lit("app")})
+    found = secret_scan.with_secrets(docs, secret_scan.learn(docs)).where(F.size("secrets") > 0).collect()
+    assert {r["doc_id"]: r["secrets"][0]["value"] for r in found} == secret
