@@ -20,8 +20,6 @@ from gaugeworks.llm.corpus import corpus_table
 
 #: The forest learns from about this many findings of each label, and from this many common words.
 TRAINING_FINDINGS, COMMON_WORDS = 10_000, 300
-#: Common words are counted in about this many documents.
-WORD_DOCUMENTS = 20_000
 TREES, DEPTH, SEED = 20, 6, 7
 MASK = "[SECRET]"
 
@@ -151,8 +149,7 @@ def drawn_findings(findings: DataFrame, most: int = TRAINING_FINDINGS) -> DataFr
 
 def learn(docs: DataFrame) -> Forest:
     """Train on the candidates of all documents whose format settles them, a bounded number of each label."""
-    share = min(1.0, WORD_DOCUMENTS / max(docs.count(), 1))
-    words = common_words(docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000))
+    words = common_words(docs)
     return train(drawn_findings(labelled_findings(docs, words)).checkpoint(), words)
 
 

@@ -148,5 +148,7 @@ def test_rare_secrets_reach_the_forest(spark):
     for n, value in secret.items():
         text = F.when(F.col("doc_id") == n, F.lit(f"token = {value}")).otherwise(text)
     docs = spark.range(200_000).withColumnRenamed("id", "doc_id").withColumns({"text": text, "source": F.lit("app")})
-    found = secret_scan.with_secrets(docs, secret_scan.learn(docs)).where(F.size("secrets") > 0).collect()
+    forest = secret_scan.learn(docs)
+    assert forest.words == ("order", "token")
+    found = secret_scan.with_secrets(docs, forest).where(F.size("secrets") > 0).collect()
     assert {r["doc_id"]: r["secrets"][0]["value"] for r in found} == secret
