@@ -144,8 +144,9 @@ def _matcher(max_bits: int, block: int | None):
                 continue
             starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
             done = len(keys) if part is None else starts[-1]
-            if block and len(keys) - done > block:  # the last key is overfull already: defer its whole blocks now
-                done += (len(keys) - done) // block * block
+            if block and len(keys) - done > block:
+                # The last key is overfull already: defer its whole blocks now, but keep a row, as more may follow.
+                done += (len(keys) - done - 1) // block * block
             sizes = np.diff(np.append(starts, len(keys)))
             place = np.arange(len(keys)) - np.repeat(starts, sizes)
             place[: sizes[0]] += passed

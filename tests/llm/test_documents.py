@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +52,14 @@ def test_copies_equal_a_brute_force_search(spark, block):
     assert len(set(group.values())) < len(texts)
 
 
+@pytest.mark.parametrize("sizes", [(16, 3), (16, 8), (24, 16, 1), (5, 11, 8, 2)])
+def test_an_overfull_key_is_deferred_whole_over_batches(sizes):
+    rows = np.arange(sum(sizes))
+    parts = [pa.record_batch({"key": np.full(len(x), 4), "fingerprint": x}) for x in np.split(rows, np.cumsum(sizes)[:-1])]
+    found = [row for part in near_copies._matcher(4, 8)(iter(parts)) for row in part.to_pylist()]
+    assert [(r["a"], r["b"], r["block"]) for r in found] == [(n, None, n // 8) for n in rows]
+
+
 def test_one_document_of_each_group_stays(documents):
     kept = near_copies.without_near_copies(documents)
     assert kept.columns == documents.columns
