@@ -42,6 +42,13 @@ _OUTSIDE_NAMES = set(
     " navigation newsletter notice notices pager pagination popup promo promoted promotion related replies respond"
     " search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of them that name somebody else's text, however much of the page it is.
+_FOREIGN_NAMES = set(
+    "ad ads advert adverts advertisement advertising comment comments consent cookie cookies disqus gdpr notice promoted"
+    " sponsored".split()
+)
+#: What a page has or lacks, as in "with-sidebar", says nothing about the element itself.
+_ABOUT_PAGE = re.compile(r"(?<![A-Za-z])(?:[Ww]ith|[Hh]as|[Nn]o)(?=[-_A-Z])\S*")
 #: Elements that stay whatever they are called.
 _ALWAYS = {"html", "body", "main", "article", "p", "h1", "h2", "h3", "h4", "h5", "h6"}
 #: What an opening tag closes if it is still open, and the elements that shield it.
@@ -55,29 +62,37 @@ _CLOSES = {
 }
 #: Elements that are text rather than containers of it.
 _PARAGRAPHS = set("p pre blockquote li td th dt dd h1 h2 h3 h4 h5 h6 figcaption caption address summary".split())
+_COMMAS = ",\u060c\u3001\uff0c"
 _HOLDS_NO_P = ({"p"}, {"table", "td", "th", "button", "object"})
 
 
-def _is_outside(tag: str, attributes: str) -> bool:
+#: What speaks against an element: nothing, a name for a part of the layout, one for foreign text, or its tag.
+_NOTHING, _LAYOUT, _FOREIGN, _TAG_ITSELF = range(4)
+
+
+def _doubt(tag: str, attributes: str) -> int:
     if tag in _OUTSIDE:
-        return True
+        return _TAG_ITSELF
     if "=" not in attributes:
-        return False
+        return _NOTHING
     words = {
         part.lower()
         for found in _ATTRIBUTE.finditer(attributes)
-        for part in _NAME_PART.findall(found[2] or found[3] or found[4] or "")
+        for part in _NAME_PART.findall(_ABOUT_PAGE.sub("", found[2] or found[3] or found[4] or ""))
     }
     if tag in _ALWAYS:  # an article can still be a reader's comment
-        return tag in ("article", "p") and bool(words & {"comment", "comments", "ad", "advert", "advertisement", "notice"})
-    return bool(words & _OUTSIDE_NAMES)
+        foreign = words & {"comment", "comments", "ad", "advert", "advertisement", "notice"}
+        return _FOREIGN if tag in ("article", "p") and foreign else _NOTHING
+    if words & _FOREIGN_NAMES:
+        return _FOREIGN
+    return _LAYOUT if words & _OUTSIDE_NAMES else _NOTHING
 
 
 class _Page:
     """A page's elements in document order, each with its parent, and its text."""
 
     def __init__(self, source: str):
-        self.tags, self.parents, self.outside = ["html"], [0], [False]
+        self.tags, self.parents, self.doubts = ["html"], [0], [_NOTHING]
         self.texts: list[tuple[int, str]] = []  # (element, text); a block's limit is a space of element -1
         open_elements, open_count = [0], {"html": 1}
         at, end = 0, len(source)
@@ -111,10 +126,47 @@ class _Page:
                 self._close(open_elements, open_count, *closes)
             self.tags.append(tag)
             self.parents.append(open_elements[-1])
-            self.outside.append(self.outside[open_elements[-1]] or _is_outside(tag, found[3]))
+            self.doubts.append(_doubt(tag, found[3]))
             if not found[3].endswith("/") or tag not in ("svg", "path"):
                 open_elements.append(len(self.tags) - 1)
                 open_count[tag] = open_count.get(tag, 0) + 1
+        if _LAYOUT in self.doubts or _FOREIGN in self.doubts:
+            self._clear_wrappers()
+        self.outside = [False] * len(self.tags)
+        for n in range(1, len(self.tags)):
+            self.outside[n] = self.outside[self.parents[n]] or self.doubts[n] != _NOTHING
+
+    def _clear_wrappers(self) -> None:
+        """Drop the doubts about elements whose name speaks against them but that hold the article.
+
+        They hold an article or main element, or most of the page's points for text outside links.
+        Where such an element stands free of any doubt, only what lies within it can be cleared by points,
+        and foreign text not at all by the articles it holds.
+        """
+        count = len(self.tags)
+        around, in_link, in_article, in_main = [0] * count, [False] * count, [False] * count, [False] * count
+        for n in range(1, count):
+            up = self.parents[n]
+            around[n] = max(around[up], self.doubts[n])
+            in_link[n] = in_link[up] or self.tags[n] == "a"
+            in_article[n] = in_article[up] or self.tags[up] == "article"
+            in_main[n] = in_article[n] or in_main[up] or self.tags[up] == "main"
+        free = any(tag in ("article", "main") and not doubt for tag, doubt in zip(self.tags, around))
+        points, holds = [0.0] * count, [False] * count
+        for n, text in self.texts:
+            if n >= 0 and around[n] < _FOREIGN and not in_link[n]:
+                points[n] += len(text.strip()) / 100 + sum(map(text.count, _COMMAS))
+        for n in range(count - 1, 0, -1):
+            up = self.parents[n]
+            points[up] += points[n]
+            if self.doubts[n] != _TAG_ITSELF and (holds[n] or self.tags[n] in ("article", "main") and not self.doubts[n]):
+                holds[up] = True
+        for n, doubt in enumerate(self.doubts):
+            layout = doubt == _LAYOUT
+            if layout and points[n] > points[0] / 2 and (in_main[n] or not free):
+                self.doubts[n] = _NOTHING
+            elif (layout or doubt == _FOREIGN and not free) and holds[n] and not in_article[n]:
+                self.doubts[n] = _NOTHING
 
     def _close(self, open_elements: list[int], open_count: dict[str, int], tags: set[str], shields: set[str]) -> None:
         """Close the innermost open element of ``tags`` and all within it, unless a shield lies between."""
@@ -148,7 +200,7 @@ class _Page:
             if n >= 0 and not self.outside[n] and (size := len(text.strip())):
                 length[block[n]] += size
                 linked[block[n]] += size * in_link[n]
-                commas[block[n]] += sum(map(text.count, ",\u060c\u3001\uff0c"))
+                commas[block[n]] += sum(map(text.count, _COMMAS))
 
         points = [0.0] * count
         for n in range(count - 1, -1, -1):  # children come after their parents
@@ -192,7 +244,8 @@ def extract_text(df: DataFrame, source: str = "html", out: str = "text") -> Data
     """Replace the column ``source`` by ``out``, the main text of each page (never null).
 
     Scripts, styles, menus, headers, footers, sidebars, notices, adverts, forms and readers'
-    comments are left out, by element and by the words in their class, id or role. Character
+    comments are left out, by element and by the words in their class, id or role; a wrapper around
+    the article stays whatever layout words it carries. Character
     references are decoded and white space becomes single spaces. Broken markup is read as
     browsers do: unclosed paragraphs, items and cells end where the next one starts.
     """

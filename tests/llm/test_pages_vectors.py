@@ -21,6 +21,12 @@ from gaugeworks.llm.pivot_search import nearest_vectors
         ('<article><p>Text.</p><div class="comments"><p>Reader, says, much, more.</p></div></article>', "Text."),
         ('<script>var a="</p>";</script><style>p{}</style><form>q</form><p>x&nbsp;y</p>', "x y"),
         ("<div>" * 5000 + "deep", "deep"),
+        ('<div class="content with-sidebar"><p>Text, one.</p></div><div class="sidebar"><p>x</p></div>', "Text, one."),
+        ('<div id="page" class="hasHeader no-comments"><p>Text, two.</p></div>', "Text, two."),
+        ('<div class="page sidebar"><div class="menu">m</div><article><p>Text.</p></article></div>', "Text."),
+        ('<div class="layout widget"><p>A long one, here.</p><div class="share"><p>s</p></div></div>', "A long one, here."),
+        ('<article><p>Short.</p></article><div class="sidebar"><p>Longer, but, not, it.</p></div>', "Short."),
+        ('<div><p>Short.</p></div><div class="comments"><p>Reader, says, much, more.</p></div>', "Short."),
     ],
 )
 def test_page_text(source, text):
