@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.corpus import corpus_table, running_total
+from gaugeworks.session import new_warehouse
 
 #: Each dimension has 2 ** BITS ranges.
 BITS = 7
@@ -121,21 +122,37 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     tasks.write.partitionBy("shard").parquet(path)
 
 
-def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Deal all documents into eight shards of equally many rows by language, source and arrival (doc_id)."""
-    documents = corpus_table(spark, folder, "documents")
-    measured = documents.select(
+def stored_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The documents of a shard folder as they are read back, each with its size, checksum and place."""
+    return spark.read.parquet(path).select(
         "doc_id",
-        "lang",
-        "source",
         (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
         F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"),
-    ).checkpoint()
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve",
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents into eight shards of equally many rows by language, source and arrival (doc_id).
+
+    The shards go to a new folder of the shared warehouse; the result describes them as read back.
+    """
+    documents = corpus_table(spark, folder, "documents")
+    # Places are worked out without the texts, which then follow by their row in the input files.
+    row = {"_file": F.xxhash64("_metadata.file_path"), "_at": F.col("_metadata.row_index")}
+    documents = documents.select("*", *[c.alias(k) for k, c in row.items()])
+    crc = F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32")
+    measured = documents.select(*row, "doc_id", "lang", "source", crc).checkpoint()
     dimensions = {
         "lang": text_position(F.col("lang")),
         "source": text_position(F.col("source")),
         "arrival": F.coalesce("doc_id", F.lit(-1)),
     }
-    sharded = curve_shards(measured, dimensions, 8, ["text_crc32", "doc_id"])
-    law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "curve")
+    places = curve_shards(measured, dimensions, 8, ["text_crc32", "doc_id"]).select(*row, "shard", "slot", "curve")
+    path = new_warehouse(spark, "shards")
+    write_shards(documents.join(places, [*row]).drop(*row), path)
+    return stored_documents(spark, path)

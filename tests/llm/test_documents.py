@@ -90,6 +90,16 @@ def test_shards_hold_equal_runs(documents):
     assert curve_shards.curve_shards(documents.limit(0), dimensions, 8, ["doc_id"]).count() == 0
 
 
+def test_shards_hold_the_whole_documents(spark, documents, scratch_dir, monkeypatch):
+    documents.write.parquet(f"{scratch_dir}/documents.parquet")
+    monkeypatch.setattr(curve_shards, "new_warehouse", lambda *_: f"{scratch_dir}/shards")
+    rows = curve_shards.document_shards(spark, scratch_dir).collect()
+    stored = spark.read.parquet(f"{scratch_dir}/shards")
+    assert stored.select(*documents.columns).exceptAll(documents).count() == 0
+    assert len(rows) == stored.count() == documents.count()
+    assert {r["shard"] for r in rows} == set(range(8))
+
+
 def test_blocks_go_to_the_highest_quotients(spark):
     wanted = {"a": 530.0, "b": 240.0, "c": 230.0, "d": 3.0, "e": 0.0}
     got = source_mix.apportion(spark.createDataFrame(wanted.items(), "source string, target double"), 41, 3).collect()
