@@ -2,8 +2,8 @@
 
 Each document's counts become a vector of four transformed statistics. For every language and
 source the minimum-covariance-determinant method finds the centre and scatter of the most
-concentrated three quarters of the documents, undisturbed by junk, and documents too far away in
-Mahalanobis distance are rejected.
+concentrated three quarters of the documents, undisturbed by junk. The scatter of all documents
+near that core then decides: those too far away in Mahalanobis distance are rejected.
 """
 
 from __future__ import annotations
@@ -32,9 +32,12 @@ FALSE_ALARMS = 1e-5
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "_lines")
 _STATISTICS = StructType([StructField(name, LongType()) for name in COUNTS])
-#: Least standard deviation of each transformed statistic: smaller differences are no fault.
-_LEAST_SPREAD = (0.12, 0.7, 1.0, 1.0)
-_SIZE = len(_LEAST_SPREAD)
+#: Standard deviations of the transformed statistics by which the core is searched for. Most documents
+#: have no symbols or repeats, so the core alone says nothing about how much of them is usual.
+_SEARCH_SPREAD = (0.12, 0.7, 2.0, 2.0)
+#: Added to the final scatter, which has no inverse where no document of a group has symbols or repeats.
+_FLOOR = (0.01, 0.1, 0.1, 0.1)
+_SIZE = len(_FLOOR)
 
 
 def _counts(text: str | None) -> tuple[int, ...]:
@@ -80,13 +83,17 @@ def base_failed(counts: Column) -> Column:
 
 
 def _vector(counts: Column) -> list[Column]:
-    """Word length and the shares of symbols, repeated lines and repeated words, on log scales."""
+    """Word length and the shares of symbols, repeated lines and repeated words, on log scales.
+
+    The factors of the repeats bring small and middling shares close together, so that the few
+    documents that have any set a spread which the largest shares still exceed.
+    """
     words = F.greatest(counts.n_words, F.lit(1))
     return [
         F.log(F.greatest(counts.word_chars, F.lit(1)) / words),
         F.log1p(100 * counts.n_symbols / words),
-        F.log1p(100 * counts.n_dup_lines / counts._lines),
-        F.log1p(100 * counts.n_repeat_words / words),
+        F.log1p(10_000 * counts.n_dup_lines / counts._lines),
+        F.log1p(1000 * counts.n_repeat_words / words),
     ]
 
 
@@ -103,6 +110,7 @@ def _chi_square_limit(share: float, half: int) -> float:
     return high
 
 
+_FARTHEST = _chi_square_limit(1 - FALSE_ALARMS, _SIZE // 2)
 #: The core's scatter, scaled up by this, estimates that of all usual documents.
 _CORE_SCALE = CORE / _chi_square(_chi_square_limit(CORE, _SIZE // 2), _SIZE // 2 + 1)
 
@@ -113,16 +121,20 @@ def _distance(point: list[Column]) -> Column:
     return sum(away[i] * away[j] * F.col("precision")[i * _SIZE + j] for i in range(_SIZE) for j in range(_SIZE))
 
 
-def _shapes(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Centre and inverse scatter of each pool from the sums over its core."""
-    floor = np.diag(np.square(_LEAST_SPREAD))
-    for part in parts:
-        out = []
-        for pool, n, sums, products in zip(part["pool"], part["n"], part["sums"], part["products"]):
-            centre = np.array(sums) / n
-            scatter = np.array(products).reshape(_SIZE, _SIZE) / n - np.outer(centre, centre)
-            out.append((pool, centre.tolist(), np.linalg.inv(scatter * _CORE_SCALE + floor).ravel().tolist()))
-        yield pd.DataFrame(out, columns=["pool", "centre", "precision"])
+def _shapes(scale: float, least: tuple[float, ...]):
+    """A function that gives the centre and inverse scatter of each pool from the sums over its documents."""
+
+    def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        floor = np.diag(np.square(least))
+        for part in parts:
+            out = []
+            for pool, n, sums, products in zip(part["pool"], part["n"], part["sums"], part["products"]):
+                centre = np.array(sums) / n
+                scatter = np.array(products).reshape(_SIZE, _SIZE) / n - np.outer(centre, centre)
+                out.append((pool, centre.tolist(), np.linalg.inv(scatter * scale + floor).ravel().tolist()))
+            yield pd.DataFrame(out, columns=["pool", "centre", "precision"])
+
+    return batches
 
 
 def _joined(df: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
@@ -140,7 +152,8 @@ def usual_documents(counted: DataFrame) -> DataFrame:
 
     ``counted`` has ``lang``, ``source`` and ``_counts`` and is read several times. Documents that
     fail the base rules have no influence. The search starts from medians and refines the core in
-    ``STEPS`` passes of partial sums over all documents; no group is brought together.
+    ``STEPS`` passes of partial sums over all documents; a last pass takes the scatter of all those
+    near the core. No group is brought together.
     """
     rows = _group(counted).where(~base_failed(F.col("_counts")))
     rows = rows.select("_lang", "_source", *[x.alias(f"x{k}") for k, x in enumerate(_vector(F.col("_counts")))])
@@ -155,18 +168,21 @@ def usual_documents(counted: DataFrame) -> DataFrame:
     rows = _joined(rows, pools, ["_lang", "_source"]).select("pool", *point).checkpoint()
 
     medians = rows.groupBy("pool").agg(F.array(*[F.percentile_approx(x, 0.5, 1000) for x in point]).alias("centre"))
-    start = np.diag(1 / np.square(_LEAST_SPREAD)).ravel().tolist()
+    start = np.diag(1 / np.square(_SEARCH_SPREAD)).ravel().tolist()
     shapes = medians.withColumn("precision", F.array(*map(F.lit, start)))
-    for _ in range(STEPS):
+    for step in range(STEPS + 1):
         placed = _joined(rows, shapes.checkpoint(), ["pool"]).withColumn("distance", _distance(point))
-        limits = placed.groupBy("pool").agg(F.percentile_approx("distance", CORE, 1000).alias("limit")).checkpoint()
-        core = _joined(placed, limits, ["pool"]).where("distance <= limit")
-        sums = core.groupBy("pool").agg(
+        if step < STEPS:
+            limits = placed.groupBy("pool").agg(F.percentile_approx("distance", CORE, 1000).alias("limit")).checkpoint()
+            near, shape = _joined(placed, limits, ["pool"]).where("distance <= limit"), _shapes(_CORE_SCALE, _SEARCH_SPREAD)
+        else:
+            near, shape = placed.where(F.col("distance") <= _FARTHEST), _shapes(1.0, _FLOOR)
+        sums = near.groupBy("pool").agg(
             F.count("*").alias("n"),
             F.array(*map(F.sum, point)).alias("sums"),
             F.array(*[F.sum(a * b) for a in point for b in point]).alias("products"),
         )
-        shapes = sums.mapInPandas(_shapes, "pool string, centre array<double>, precision array<double>")
+        shapes = sums.mapInPandas(shape, "pool string, centre array<double>, precision array<double>")
     return pools.join(shapes, "pool").checkpoint()
 
 
@@ -176,7 +192,7 @@ def judged(counted: DataFrame, usual: DataFrame) -> DataFrame:
     A document is kept if it passes the base rules and is no outlier of its language and source.
     """
     placed = _joined(_group(counted), usual, ["_lang", "_source"]).withColumn("distance", _distance(_vector(F.col("_counts"))))
-    near = F.coalesce(F.col("distance") <= _chi_square_limit(1 - FALSE_ALARMS, _SIZE // 2), F.lit(True))
+    near = F.coalesce(F.col("distance") <= _FARTHEST, F.lit(True))
     kept = placed.withColumn("kept", ~base_failed(F.col("_counts")) & near)
     return kept.drop("_lang", "_source", "pool", "centre", "precision")
 

@@ -139,6 +139,14 @@ def test_outliers_go_and_usual_documents_stay(spark, documents):
     assert quality_outliers.good_documents(documents.limit(0)).count() == 0
 
 
+def test_one_extreme_statistic_is_enough(spark, documents):
+    # Both texts are made up: a third of the words hold a symbol; nearly all lines repeat.
+    symbols = " ".join("#" + w[1:] if n % 3 == 0 else w for n, w in enumerate(_text(8, 90).split()))
+    lines = _text(9, 2000) + "\nabcde" * 100
+    more = documents.union(spark.createDataFrame([(300, symbols, "en", "s0", 0, "x"), (301, lines, "en", "s0", 0, "x")], COLUMNS))
+    assert {r["doc_id"] for r in quality_outliers.good_documents(more).collect()} == {*range(40), 100, 101, 102, None}
+
+
 def test_languages_of_held_out_documents(spark, small_dir):
     rows = language_id.document_languages(spark, small_dir).alias("p")
     truth = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "lang")
