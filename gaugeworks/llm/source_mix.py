@@ -130,8 +130,8 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents as the mix takes them, with their columns: left out, once, or up to three times.
 
-    Repeats are further rows with the same doc_id. The one document a source may hold that is
-    only partly taken keeps its leading words, joined by single spaces. A document without a
+    Repeats are further rows with the same doc_id. Documents stay whole: the one that a source's share
+    would cut short is taken if that ends nearer to the share, else left out. A document without a
     word adds nothing to a mix and is left out.
     """
     row = docs.select(
@@ -140,10 +140,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
         "source",
         word_count(F.col("text")).alias("size"),
     )
-    copies = F.expr("sequence(1L, (taken + size - 1) div size)")
-    taken = mix(row, standard_weight(), ["doc_id"]).where("taken > 0").withColumn("_copy", F.explode(copies))
-    left = F.col("taken") - (F.col("_copy") - 1) * F.col("size")
-    words = F.slice(F.regexp_extract_all("_document.text", F.lit(WORD), F.lit(0)), F.lit(1), left.cast("int"))
-    text = F.when(left >= F.col("size"), F.col("_document.text")).otherwise(F.array_join(words, " "))
-    changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return taken.select(*[changed.get(c, F.col(f"_document.`{c}`")).alias(c) for c in docs.columns])
+    copies = F.expr("(2 * taken + size) div (2 * size)").cast("int")
+    taken = mix(row, standard_weight(), ["doc_id"]).where("taken > 0")
+    repeated = taken.select("_document", F.explode(F.array_repeat(F.lit(0), copies)))
+    return repeated.select("_document.*")

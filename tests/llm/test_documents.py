@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -119,7 +120,8 @@ def test_mix_meets_targets_and_repeats_at_most_three_times(documents):
         assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= source_mix.BLOCK_WORDS
     mixed = source_mix.mixed_documents(documents)
     assert mixed.columns == documents.columns
-    assert mixed.select(F.sum(source_mix.word_count(F.col("text")))).first()[0] == sum(r["taken"] for r in rows)
+    whole = [(r["doc_id"], r["text"]) for r in rows if r["taken"] for _ in range((2 * r["taken"] + r["size"]) // (2 * r["size"]))]
+    assert Counter(map(tuple, mixed.select("doc_id", "text").collect())) == Counter(whole)
     assert source_mix.mixed_documents(documents.limit(0)).count() == 0
 
 
