@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.corpus import corpus_table, running_total
+from gaugeworks.llm.corpus import SMALL_TABLE, corpus_table, running_total
 from gaugeworks.session import new_warehouse
 
 #: Each dimension has 2 ** BITS ranges.
@@ -26,6 +26,16 @@ def text_position(value: Column) -> Column:
     return F.coalesce(F.conv(start, 16, 10).cast("long"), F.lit(-1))
 
 
+def with_text_rank(df: DataFrame, column: str, out: str) -> DataFrame:
+    """Add ``out``: how many distinct texts of ``column`` come before the row's whole text; -1 for null."""
+    values = df.select(F.col(column).alias("_text")).where("_text is not null").distinct()
+    rest = F.substring(F.encode("_text", "UTF-8"), 8, 16)
+    values = values.withColumns({"_start": text_position(F.col("_text")), "_rest": rest, "_one": F.lit(1).cast("long")})
+    ranks = running_total(values.checkpoint(), [], ["_start", "_rest"], ["_text"], "_one", out).select("_text", out).checkpoint()
+    ranks = F.broadcast(ranks) if ranks.count() <= SMALL_TABLE else ranks
+    return df.join(ranks, F.col(column) == F.col("_text"), "left").drop("_text").fillna(-1, [out])
+
+
 def _turns(n: int) -> list[int]:
     """What the Hilbert curve does in a cube of ``n`` dimensions, as a table.
 
@@ -147,9 +157,10 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     documents = documents.select("*", *[c.alias(k) for k, c in row.items()])
     crc = F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32")
     measured = documents.select(*row, "doc_id", "lang", "source", crc).checkpoint()
+    measured = with_text_rank(with_text_rank(measured, "lang", "_lang"), "source", "_source").checkpoint()
     dimensions = {
-        "lang": text_position(F.col("lang")),
-        "source": text_position(F.col("source")),
+        "lang": F.col("_lang"),
+        "source": F.col("_source"),
         "arrival": F.coalesce("doc_id", F.lit(-1)),
     }
     places = curve_shards(measured, dimensions, 8, ["text_crc32", "doc_id"]).select(*row, "shard", "slot", "curve")

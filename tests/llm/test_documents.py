@@ -91,6 +91,14 @@ def test_shards_hold_equal_runs(documents):
     assert curve_shards.curve_shards(documents.limit(0), dimensions, 8, ["doc_id"]).count() == 0
 
 
+def test_texts_with_a_common_start_are_told_apart(spark):
+    names = [None, "http", "https://www.example.org/a", "https://www.example.org/b", "é"]
+    rows = spark.createDataFrame([(n,) for n in names[::-1] * 2], "source string")
+    ranks = curve_shards.with_text_rank(rows, "source", "rank").collect()
+    assert sorted((r["rank"], r["source"]) for r in ranks if r["source"]) == [(n, x) for n, x in enumerate(names[1:]) for _ in "ab"]
+    assert [r["rank"] for r in ranks if r["source"] is None] == [-1, -1]
+
+
 def test_shards_hold_the_whole_documents(spark, documents, scratch_dir, monkeypatch):
     documents.write.parquet(f"{scratch_dir}/documents.parquet")
     monkeypatch.setattr(curve_shards, "new_warehouse", lambda *_: f"{scratch_dir}/shards")
