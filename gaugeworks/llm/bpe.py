@@ -14,7 +14,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Callable, Iterator
-from functools import cache, lru_cache
+from functools import cache, cached_property, lru_cache
 from heapq import heappop, heappush
 from itertools import chain, pairwise
 
@@ -42,7 +42,7 @@ _REMEMBERED = 600_000
 _NEVER = 2**40
 
 
-def _byte_characters() -> dict[int, str]:
+def byte_characters() -> dict[int, str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in set(plain)]
@@ -50,14 +50,19 @@ def _byte_characters() -> dict[int, str]:
 
 
 @cache
-def _characters(kind: str) -> str:
+def character_ranges(kind: str) -> str:
     """All characters of a general category (L, N), as ranges for use within brackets.
 
-    The tokenizer library says which they are: its Unicode version may not be Python's.
+    The tokenizer library says which they are: its Unicode version may not be another library's.
+    Finding them takes seconds, so they are found once and sent to the workers.
     """
     characters = "".join(chr(n) for n in range(0x110000) if not 0xD800 <= n < 0xE000)
     runs = Split(Regex(rf"\p{{{kind}}}+"), "removed", invert=True).pre_tokenize_str(characters)
-    return "".join(f"\\U{ord(run[0]):08x}-\\U{ord(run[-1]):08x}" for run, _ in runs)
+    return "".join(f"{run[0]}-{run[-1]}" for run, _ in runs)
+
+
+def _split_patterns(definition: dict) -> list[dict]:
+    return [p["pattern"] for p in definition["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
 
 
 class Vocabulary:
@@ -68,11 +73,9 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in definition["added_tokens"]}
         self.names = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.special.items()}
         self._split_special = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
-        # Written out, since pattern libraries differ on what a letter is.
-        splits = [p["pattern"]["Regex"] for p in definition["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
-        pattern = re.sub(r"\\p\{([LN])\}", lambda kind: _characters(kind[1]), splits[0]).replace(r"\s", WHITE_SPACE)
+        pattern = _split_patterns(definition)[0]["Regex"].replace(r"\s", WHITE_SPACE)
         self._pieces = re.compile(f"{pattern}|{_MARK}")
-        self._bytes = _byte_characters() | {ord(_MARK): _MARK}
+        self._bytes = byte_characters() | {ord(_MARK): _MARK}
         ids = model["vocab"]
         self._ids = ids
         self._size = max(self.names) + 1
@@ -90,17 +93,25 @@ class Vocabulary:
         self._rule_keys = keys[self._rule_order]
         self._ranks, self._made_by = dict(zip(keys.tolist(), range(len(rules)))), rules[:, 2].tolist()
 
-        # Tokens that the rules build from their own text; only these may be proposed.
-        self._automaton = ahocorasick.Automaton()
-        for text, i in ids.items():
-            marked = text[: -len(_END)] + _MARK if text.endswith(_END) else text
-            self._automaton.add_word(marked, (len(marked), i))
-        self._automaton.make_automaton()
-        self._own = self._builds_itself()
         self._fits: dict[int, bool] = {}
         self._known_pieces = WordMemory(self._piece_tokens, _REMEMBERED)
         self._known_words = WordMemory(self._word_tokens, _REMEMBERED)
 
+    @cached_property
+    def _automaton(self) -> ahocorasick.Automaton:
+        """Finds the longest vocabulary entry at each position."""
+        automaton = ahocorasick.Automaton()
+        for text, i in self._ids.items():
+            marked = text[: -len(_END)] + _MARK if text.endswith(_END) else text
+            automaton.add_word(marked, (len(marked), i))
+        automaton.make_automaton()
+        return automaton
+
+    @cached_property
+    def _own(self) -> np.ndarray:
+        """Tokens that the rules build from their own text; only these may be proposed."""
+        return self._builds_itself()
+
     def strings(self) -> list[str | None]:
         """Each token's own string by its id."""
         return [self.names.get(i) for i in range(self._size)]
@@ -261,9 +272,15 @@ def _vocabulary(definition: str) -> Vocabulary:
 
 
 def tokenizer_definition(path: str | None = None) -> str:
-    """The JSON text of the tokenizer file, by default word_bpe_49k.json in $TOKENIZER_DIR."""
+    """The JSON text of the tokenizer file, by default word_bpe_49k.json in $TOKENIZER_DIR.
+
+    Letters and digits are written out in its patterns, since libraries differ on what a letter is.
+    """
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
-        return f.read()
+        definition = json.load(f)
+    for pattern in _split_patterns(definition):
+        pattern["Regex"] = re.sub(r"\\p\{([LN])\}", lambda kind: character_ranges(kind[1]), pattern["Regex"])
+    return json.dumps(definition)
 
 
 def _encoder(definition: Broadcast, text: str, out: str) -> Callable[[Batches], Batches]:
