@@ -10,30 +10,30 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.corpus import SMALL_TABLE, corpus_table, running_total
+from gaugeworks.llm.corpus import corpus_table, running_total
 from gaugeworks.session import new_warehouse
 
 #: Each dimension has 2 ** BITS ranges.
 BITS = 7
+#: The curve is counted in this many stretches.
+RUNS = 2**14
 
 
-def text_position(value: Column) -> Column:
-    """A number that orders texts by their first seven bytes; null comes first."""
-    start = F.rpad(F.hex(F.substring(F.encode(value, "UTF-8"), 1, 7)), 14, "0")
-    return F.coalesce(F.conv(start, 16, 10).cast("long"), F.lit(-1))
+def text_limits(values: DataFrame, ranges: int = 2**BITS) -> list[str]:
+    """Texts that end the ranges when the one column of ``values`` is cut, in order, into ranges of about equally many rows.
 
-
-def with_text_rank(df: DataFrame, column: str, out: str) -> DataFrame:
-    """Add ``out``: how many distinct texts of ``column`` come before the row's whole text; -1 for null."""
-    values = df.select(F.col(column).alias("_text")).where("_text is not null").distinct()
-    rest = F.substring(F.encode("_text", "UTF-8"), 8, 16)
-    values = values.withColumns({"_start": text_position(F.col("_text")), "_rest": rest, "_one": F.lit(1).cast("long")})
-    ranks = running_total(values.checkpoint(), [], ["_start", "_rest"], ["_text"], "_one", out).select("_text", out).checkpoint()
-    ranks = F.broadcast(ranks) if ranks.count() <= SMALL_TABLE else ranks
-    return df.join(ranks, F.col(column) == F.col("_text"), "left").drop("_text").fillna(-1, [out])
+    A text never lies in two ranges, so there are at most ``ranges`` limits. Nulls are left out.
+    """
+    counts = values.toDF("_text").where("_text is not null").groupBy("_text").agg(F.count("*").alias("_rows"))
+    start = F.encode("_text", "UTF-8")
+    counts = counts.withColumns({"_start": F.substring(start, 1, 7), "_rest": F.substring(start, 8, 16)}).checkpoint()
+    rows = max(counts.agg(F.sum("_rows")).first()[0] or 0, 1)
+    placed = running_total(counts, [], ["_start", "_rest"], ["_text"], "_rows", "_before")
+    ends = F.expr(f"(_before + _rows) * {ranges}L div {rows} > _before * {ranges}L div {rows}")
+    return sorted(r["_text"] for r in placed.where(ends).select("_text").collect())
 
 
 def _turns(n: int) -> list[int]:
@@ -85,56 +85,67 @@ def curve_index(codes: list[Column], bits: int = BITS) -> Column:
     return F.floor(step / states)
 
 
-def _range_number(value: Column, limits: list[int]) -> Column:
-    """How many of the sorted limits lie below the value, by binary search."""
+def _range_number(value: Column, limits: list) -> Column:
+    """How many of the sorted limits lie below the value, by binary search; none for null."""
 
     def search(low: int, high: int) -> Column:
         if low == high:
             return F.lit(low)
         middle = (low + high) // 2
-        return F.when(value <= limits[middle], search(low, middle)).otherwise(search(middle + 1, high))
+        return F.when(value <= F.lit(limits[middle]), search(low, middle)).otherwise(search(middle + 1, high))
 
-    return search(0, len(limits))
+    return F.when(value.isNull(), 0).otherwise(search(0, len(limits)))
 
 
-def curve_shards(df: DataFrame, dimensions: Mapping[str, Column], shards: int, order: list[str]) -> DataFrame:
+def curve_shards(df: DataFrame, dimensions: Mapping[str, Column], shards: int, order: list[str | Column]) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1), ``slot`` (gapless from 0 in each shard) and ``curve`` to every row.
 
-    ``dimensions`` maps names to non-null numbers. Shards hold equally many rows, give or take
-    one. Rows of one cell are ordered by the columns of ``order``, which should end in a unique
-    one; exact repeats may then trade places. Range limits are approximate quantiles over all
-    rows, at most 127 a dimension. ``df`` is read several times: pass a checkpointed one. Existing
-    columns of the added names are replaced.
+    ``dimensions`` maps names to numbers or texts; null lies in the lowest range. Shards hold
+    equally many rows, give or take one. Rows of one cell are ordered by ``order``, which should end in
+    a unique column; exact repeats may then trade places. Existing columns of the added names are replaced.
+
+    Range limits come from all rows, at most 127 a dimension, so a row's cell is known in the scan.
+    Cells are counted first, and whole rows are shuffled once, along the curve. ``df`` is read
+    several times, only the last time with all its columns.
     """
     df = df.drop("shard", "slot", "curve")
+    kinds = df.select(*[c.alias(k) for k, c in dimensions.items()]).schema
+    texts = [f.name for f in kinds if f.dataType.typeName() == "string"]
+    numbers = [k for k in dimensions if k not in texts]
     shares = [n / 2**BITS for n in range(1, 2**BITS)]
-    limits = df.select(
-        F.count("*").alias("_rows"), *[F.percentile_approx(c, shares, 10_000).alias(k) for k, c in dimensions.items()]
-    ).first()
-    coded = df.withColumns({f"_value{n}": c for n, c in enumerate(dimensions.values())})
-    codes = {
-        f"_code{n}": _range_number(F.col(f"_value{n}"), sorted(set(limits[k] or []))) for n, k in enumerate(dimensions)
-    }
-    placed = coded.withColumns(codes).withColumn("curve", curve_index([F.col(c) for c in codes]))
-    placed = placed.drop(*codes, *[f"_value{n}" for n in range(len(codes))])
-    # A full cell is dealt over 64 tasks by the columns that order it.
-    placed = placed.withColumns({"_part": F.pmod(F.xxhash64(order[0]), F.lit(64)), "_row": F.lit(1).cast("long")})
-    ranked = running_total(placed, [], ["curve", "_part"], order, "_row", "_place")
-    rows = max(limits["_rows"], 1)
-    shard = F.expr(f"_place * {shards} div {rows}")
-    slot = F.col("_place") - F.expr(f"(shard * {rows}L + {shards - 1}) div {shards}")
-    return ranked.withColumn("shard", shard.cast("int")).withColumn("slot", slot).drop("_place", "_part", "_row")
+    found = df.select(F.count("*").alias("_rows"), *[F.percentile_approx(dimensions[k], shares, 10_000).alias(k) for k in numbers]).first()
+    limits = {k: sorted(set(found[k] or [])) for k in numbers} | {k: text_limits(df.select(dimensions[k])) for k in texts}
+    rows = max(found["_rows"], 1)
+
+    # A run is a stretch of the curve; one with more rows than others is dealt over several parts. There
+    # are at most RUNS runs and twice as many parts, so these counts are small at any size of the input.
+    codes = [_range_number(c, limits[k]).cast("int") for k, c in dimensions.items()]
+    keys = {f"order{n}": F.col(c) if isinstance(c, str) else c for n, c in enumerate(order)}
+    placed = df.select(F.struct("*").alias("row"), curve_index(codes).alias("curve"), *[c.alias(k) for k, c in keys.items()])
+    placed = placed.withColumn("run", F.expr(f"curve * {RUNS} div {2 ** (BITS * len(codes))}"))
+    sizes = placed.groupBy("run").agg(F.expr(f"1 + count(*) * {RUNS} div {rows}").alias("parts")).checkpoint()
+    placed = placed.join(F.broadcast(sizes), "run").withColumn("part", F.pmod(F.xxhash64(*keys), "parts")).drop("parts")
+    before = Window.orderBy("run", "part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("run", "part").count()
+    starts = starts.select("run", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")).checkpoint()
+
+    along = placed.repartitionByRange("run", "part")
+    within = F.row_number().over(Window.partitionBy("run", "part").orderBy("curve", *keys))
+    along = along.withColumn("within", within).join(F.broadcast(starts), ["run", "part"])
+    along = along.withColumn("place", F.col("start") + F.col("within") - 1)
+    along = along.withColumn("shard", F.expr(f"cast(place * {shards} div {rows} as int)"))
+    slot = F.expr(f"place - (shard * {rows}L + {shards - 1}) div {shards}")
+    return along.select("row.*", "shard", slot.alias("slot"), "curve")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write the result of ``curve_shards`` as Parquet, one folder per shard, rows in slot order within each file."""
-    tasks = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    tasks.write.partitionBy("shard").parquet(path)
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def stored_documents(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of a shard folder as they are read back, each with its size, checksum and place."""
-    return spark.read.parquet(path).select(
+def described(stored: DataFrame) -> DataFrame:
+    """The documents of a shard folder, each with its size, checksum and place."""
+    return stored.select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
         F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"),
@@ -150,20 +161,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents into eight shards of equally many rows by language, source and arrival (doc_id).
 
     The shards go to a new folder of the shared warehouse; the result describes them as read back.
+    Null languages, sources and doc_ids lie in the lowest range; repeated rows are kept each. Columns named
+    shard, slot or curve are replaced, and an empty table gives no rows.
     """
     documents = corpus_table(spark, folder, "documents")
-    # Places are worked out without the texts, which then follow by their row in the input files.
-    row = {"_file": F.xxhash64("_metadata.file_path"), "_at": F.col("_metadata.row_index")}
-    documents = documents.select("*", *[c.alias(k) for k, c in row.items()])
-    crc = F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32")
-    measured = documents.select(*row, "doc_id", "lang", "source", crc).checkpoint()
-    measured = with_text_rank(with_text_rank(measured, "lang", "_lang"), "source", "_source").checkpoint()
-    dimensions = {
-        "lang": F.col("_lang"),
-        "source": F.col("_source"),
-        "arrival": F.coalesce("doc_id", F.lit(-1)),
-    }
-    places = curve_shards(measured, dimensions, 8, ["text_crc32", "doc_id"]).select(*row, "shard", "slot", "curve")
+    dimensions = {name: F.col(column) for name, column in (("lang", "lang"), ("source", "source"), ("arrival", "doc_id"))}
+    crc = F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8"))
+    sharded = curve_shards(documents, dimensions, 8, [crc, "doc_id"])
     path = new_warehouse(spark, "shards")
-    write_shards(documents.join(places, [*row]).drop(*row), path)
-    return stored_documents(spark, path)
+    write_shards(sharded, path)
+    return described(spark.read.schema(sharded.schema).parquet(path))  # without rows there is no file to infer it from

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -82,7 +83,7 @@ def test_curve_visits_neighbours(spark):
 
 
 def test_shards_hold_equal_runs(documents):
-    dimensions = {"lang": curve_shards.text_position(F.col("lang")), "id": F.coalesce("doc_id", F.lit(-1))}
+    dimensions = {"lang": F.col("lang"), "id": F.col("doc_id")}
     rows = curve_shards.curve_shards(documents, dimensions, 8, ["doc_id", "text"]).collect()
     places = sorted((r["shard"], r["slot"]) for r in rows)
     counts = [sum(s == shard for s, _ in places) for shard in range(8)]
@@ -94,9 +95,34 @@ def test_shards_hold_equal_runs(documents):
 def test_texts_with_a_common_start_are_told_apart(spark):
     names = [None, "http", "https://www.example.org/a", "https://www.example.org/b", "é"]
     rows = spark.createDataFrame([(n,) for n in names[::-1] * 2], "source string")
-    ranks = curve_shards.with_text_rank(rows, "source", "rank").collect()
-    assert sorted((r["rank"], r["source"]) for r in ranks if r["source"]) == [(n, x) for n, x in enumerate(names[1:]) for _ in "ab"]
-    assert [r["rank"] for r in ranks if r["source"] is None] == [-1, -1]
+    assert curve_shards.text_limits(rows) == names[1:]
+    assert curve_shards.text_limits(rows, 2) == [names[2], names[4]]
+    assert curve_shards.text_limits(rows.limit(0)) == []
+
+
+def test_shards_equal_a_plain_sort_along_the_curve(spark, monkeypatch):
+    """Each document once, its own size and checksum, slots without gaps, and shards in curve order."""
+    monkeypatch.setattr(curve_shards, "RUNS", 64)
+    rows = [(n, "same" if n % 3 else f"ü{n}", "en" if n % 2 else None, f"s{n % 5}", n, "x", 7) for n in range(300)]
+    df = spark.createDataFrame(rows, COLUMNS.replace("size", "_file") + ", slot int")
+    dimensions = {"lang": F.col("lang"), "source": F.col("source"), "arrival": F.col("doc_id")}
+    sharded = curve_shards.curve_shards(df, dimensions, 7, ["doc_id"]).withColumn("shard", F.col("shard").cast("int"))
+    found = sorted(sharded.collect(), key=lambda r: (r["shard"], r["slot"]))
+    assert sorted(r["doc_id"] for r in found) == list(range(300))
+    assert [r["slot"] for r in found] == [n for s in range(7) for n in range(-(-300 * (s + 1) // 7) - -(-300 * s // 7))]
+    runs = [r["curve"] * 64 // 2**21 for r in found]
+    assert runs == sorted(runs)
+    for r in curve_shards.described(sharded).collect():
+        text = rows[r["doc_id"]][1].encode()
+        assert (r["size"], r["text_crc32"]) == (len(text) + 1, zlib.crc32(text))
+
+
+def test_shards_of_odd_tables(spark, documents, scratch_dir, monkeypatch):
+    clashing = documents.selectExpr("*", "1 as shard", "2 as slot", "3 as curve", "4 as _file", "5 as run")
+    for name, df in (("clashing", clashing), ("empty", documents.limit(0))):
+        df.write.parquet(f"{scratch_dir}/{name}/documents.parquet")
+        monkeypatch.setattr(curve_shards, "new_warehouse", lambda *_: f"{scratch_dir}/{name}/shards")
+        assert curve_shards.document_shards(spark, f"{scratch_dir}/{name}").count() == df.count()
 
 
 def test_shards_hold_the_whole_documents(spark, documents, scratch_dir, monkeypatch):
