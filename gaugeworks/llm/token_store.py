@@ -62,7 +62,7 @@ def write_tokens(df: DataFrame, path: str, tokenizer: str | None = None, end_id:
     """Write the token ids of ``df`` (``doc_id``, ``text``) to a new folder ``path``.
 
     Files hold ``doc_id``, ``n_tokens`` and ``token_ids``, in ascending doc_id order within and
-    across files (by name; null first). Every document ends with ``end_id``, also a null or
+    across files (by number; null first). Every document ends with ``end_id``, also a null or
     blank one, which has no other token. ``tokenizer`` is the path of a tokenizer file that drops
     white space, by default word_bpe_49k.json in $TOKENIZER_DIR.
     """
@@ -94,12 +94,16 @@ def _checksums(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def stored_documents(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of a token folder: ``doc_id``, ``start`` (ids before it), ``n_tokens``, ``ids_crc32``."""
+    """The documents of a token folder: ``doc_id``, ``start`` (ids before it), ``n_tokens``, ``ids_crc32``.
+
+    Files follow each other by the number in their name, rows by their place in the file.
+    """
     files = spark.read.parquet(path)
+    number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
     rows = files.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
-                        F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+                        number.alias("_file"), F.col("_metadata.row_index").alias("_at"))
     kind = files.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_tokens long, _file string, _at long, ids_crc32 long"
+    schema = f"doc_id {kind}, n_tokens long, _file long, _at long, ids_crc32 long"
     found = rows.mapInArrow(_checksums, schema).checkpoint()
     return running_total(found, [], ["_file"], ["_at"], "n_tokens", "start").select("doc_id", "start", "n_tokens", "ids_crc32")
 

@@ -7,6 +7,8 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -57,3 +59,11 @@ def test_stored_tokens_read_back_in_order(spark, documents, scratch_dir):
         assert (row["start"], row["n_tokens"]) == (start, len(ids))
         assert row["ids_crc32"] == zlib.crc32(np.array(ids, "<u4").tobytes())
         start += len(ids)
+
+
+def test_files_follow_each_other_by_number(spark, tmp_path):
+    for number, doc_id in ((99_999, 1), (100_000, 2), (100_001, 3)):
+        rows = pa.table({"doc_id": [doc_id], "token_ids": pa.array([[7] * doc_id], pa.list_(pa.int32()))})
+        pq.write_table(rows, tmp_path / f"part-{number}-x.parquet")
+    rows = token_store.stored_documents(spark, str(tmp_path)).collect()
+    assert sorted((r["doc_id"], r["start"]) for r in rows) == [(1, 0), (2, 1), (3, 3)]
