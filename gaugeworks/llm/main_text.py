@@ -2,8 +2,8 @@
 
 Every paragraph earns points for its length and its commas. It passes them to its container and,
 halved at each step, to the containers around it; a container's points are discounted by the share
-of its text that lies in links. The best container is kept together with those of its siblings
-that look like parts of the same article.
+of its text that lies in links. The best container is kept together with all its siblings that hold
+text rather than links, and so are all articles of the page.
 """
 
 from __future__ import annotations
@@ -63,6 +63,8 @@ _CLOSES = {
 #: Elements that are text rather than containers of it.
 _PARAGRAPHS = set("p pre blockquote li td th dt dd h1 h2 h3 h4 h5 h6 figcaption caption address summary".split())
 _COMMAS = ",\u060c\u3001\uff0c"
+#: A container with a smaller share of its text in links is text rather than a list of links.
+_FEW_LINKS = 0.25
 _HOLDS_NO_P = ({"p"}, {"table", "td", "th", "button", "object"})
 
 
@@ -219,20 +221,17 @@ class _Page:
         best = max(range(count), key=scores.__getitem__)
         if not scores[best]:
             return set()
-        # An article element around the best container holds it and all its siblings.
-        around, article = best, None
+        density = [linked[n] / length[n] if length[n] else 1.0 for n in range(count)]
+        fits = lambda n: not self.outside[n] and density[n] < _FEW_LINKS
+        # A main or article element around the best container holds it and all its siblings.
+        around, whole = best, None
         while around:
-            if self.tags[around] == "article":
-                article = around
+            if self.tags[around] in ("article", "main"):
+                whole = around
             around = self.parents[around]
-        if article is not None:
-            return {article}
-        return {best} | {n for n in range(1, count) if best and self.parents[n] == self.parents[best] and self._fits(
-            n, scores[n], scores[best], linked[n] / length[n] if length[n] else 1.0)}
-
-    def _fits(self, n: int, score: float, best: float, density: float) -> bool:
-        """Whether a sibling of the best container belongs to the article: text of its own with few links."""
-        return density < 0.25 and (self.tags[n] in _PARAGRAPHS or score >= best / 5)
+        if whole is None:
+            return {best} | {n for n in range(1, count) if best and self.parents[n] == self.parents[best] and fits(n)}
+        return {whole} | {n for n in range(1, count) if self.tags[n] == "article" and fits(n)}
 
 
 def page_text(source: str | None) -> str:

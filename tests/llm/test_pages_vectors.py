@@ -25,6 +25,10 @@ from gaugeworks.llm.pivot_search import nearest_vectors
         ('<div id="page" class="hasHeader no-comments"><p>Text, two.</p></div>', "Text, two."),
         ('<div class="page sidebar"><div class="menu">m</div><article><p>Text.</p></article></div>', "Text."),
         ('<div class="layout widget"><p>A long one, here.</p><div class="share"><p>s</p></div></div>', "A long one, here."),
+        ("<section><p>Short.</p></section><section><p>" + "Long, longer. " * 30 + "</p></section>", "Short. " + ("Long, longer. " * 30).strip()),
+        ("<nav>m</nav><main><div>A.</div><div><p>" + "Long, longer. " * 30 + "</p></div><div class='comments'>c</div></main>", "A. " + ("Long, longer. " * 30).strip()),
+        ("<div><article><p>First, one.</p></article></div><div><article><p>2nd.</p></article></div><footer>f</footer>", "First, one. 2nd."),
+        ('<div><p>Text, of, it.</p></div><div><a href="/">one</a> <a href="/">two</a></div>', "Text, of, it."),
         ('<article><p>Short.</p></article><div class="sidebar"><p>Longer, but, not, it.</p></div>', "Short."),
         ('<div><p>Short.</p></div><div class="comments"><p>Reader, says, much, more.</p></div>', "Short."),
     ],
