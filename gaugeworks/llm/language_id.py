@@ -7,7 +7,6 @@ length. The network is trained in numpy on labelled texts and sent to the worker
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,9 @@ WIDTHS, FILTERS = (2, 3, 4), 16
 TEXTS, CHARACTERS = 800, 1500
 EPOCHS, BATCH, RATE = 8, 64, 0.01
 
-_LETTER = re.compile(r"[^\W\d_]")
+
+def _has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
 
 
 def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,7 +78,7 @@ class Network:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and probability of each whole text; ``und`` and 0 without a letter or a language to choose."""
-        named = [n for n, t in enumerate(texts) if t and self.languages and _LETTER.search(t)]
+        named = [n for n, t in enumerate(texts) if t and self.languages and _has_letter(t)]
         best, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
         if named:
             windows, owner, lengths = _windows([texts[n].lower().encode() for n in named])
@@ -93,7 +94,7 @@ def train(texts: list[str], labels: list[str], seed: int = 7) -> Network:
     """Fit the network to labelled texts, whole and cut short, so that it also learns brief ones."""
     random = np.random.default_rng(seed)
     languages = sorted(set(labels))
-    data = [(t.lower().encode(), languages.index(label)) for t, label in zip(texts, labels) if _LETTER.search(t)]
+    data = [(t.lower().encode(), languages.index(label)) for t, label in zip(texts, labels) if _has_letter(t)]
     for text, label in data[:]:
         start, size = random.integers(0, max(1, len(text) - 40)), random.integers(15, 120)
         data.append((text[start : start + size], label))

@@ -222,13 +222,13 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
     A missing doc_id counts as larger than any other. Of rows with equal doc_id and text one stays.
     """
     content = (F.xxhash64("doc_id", "text"), F.xxhash64("text", "doc_id"))
-    marked = docs.withColumns({"_one": content[0], "_two": content[1]})
-    identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_one", "_two")
-    groups = near_copies(marked.select(identity.alias("_row"), "text"), "_row")
+    marked = docs.select(F.struct("*").alias("document"), content[0].alias("_one"), content[1].alias("_two"))
+    identity = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document.doc_id", "_one", "_two")
+    groups = near_copies(marked.select(identity.alias("_row"), "document.text"), "_row")
     kept = groups.select("component_id._one", "component_id._two").distinct()
     nth = F.row_number().over(Window.partitionBy("_one", "_two").orderBy("_one"))
     chosen = marked.join(kept, ["_one", "_two"]).withColumn("_nth", nth).where("_nth = 1")
-    return chosen.select(*docs.columns)
+    return chosen.select("document.*")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

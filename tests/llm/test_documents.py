@@ -68,6 +68,13 @@ def test_one_document_of_each_group_stays(documents):
     ids = [r["doc_id"] for r in kept.collect()]
     assert sorted(i for i in ids if i is not None) == [*range(40), 200] and ids.count(None) == 1
     assert near_copies.without_near_copies(documents.limit(0)).count() == 0
+    clashing = near_copies.without_near_copies(documents.selectExpr("*", "'kept' as _one", "'kept' as _row", "1 as _nth"))
+    assert {(r["_one"], r["_row"], r["_nth"]) for r in clashing.collect()} == {("kept", "kept", 1)}
+
+
+def test_fractions_and_powers_are_no_letters():
+    assert not any(map(language_id._has_letter, ("", "½", "²", "12 ٣!", "_")))
+    assert language_id._has_letter("½ ß") and language_id._has_letter("漢")
 
 
 def test_components_follow_long_chains(spark):
