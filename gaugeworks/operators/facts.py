@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.expressions import utc_date
-from gaugeworks.sources.tables import one_instant
 
 KEY = ["dateTime", "measure"]
 
@@ -83,16 +82,6 @@ def with_reading_date(df: DataFrame) -> DataFrame:
     return df.withColumn("reading_date", utc_date("dateTime"))
 
 
-def high_water(target: DataFrame | None, column: str = "dateTime"):
-    """The largest stored value of ``column``; None for a missing or empty table.
-
-    One small aggregate; the result becomes a literal so later filters prune partitions.
-    """
-    if target is None:
-        return None
-    return one_instant(target, F.max(column))
-
-
 def after_high_water(df: DataFrame, mark, column: str = "dateTime", inclusive: bool = False) -> DataFrame:
     """Rows beyond the mark (``>``, or ``>=`` when inclusive); all rows without a mark."""
     if mark is None:
@@ -107,17 +96,3 @@ def upsert(existing: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     same = [existing[k].eqNullSafe(F.col(f"batch_{k}")) for k in keys]
     keep = existing.join(other, same, "left_anti")
     return keep.unionByName(batch.select(*existing.columns))
-
-
-def incremental_facts(stored: DataFrame | None, live: DataFrame, archive: DataFrame) -> DataFrame:
-    """One incremental load: all live batch rows, archive rows past the stored mark.
-
-    Every key of the counting batch rows gets the batch's preferred value; stored rows of
-    other keys stay. Only the reading dates the batch touches change, so the caller rewrites
-    just those partitions.
-    """
-    mark = high_water(stored)
-    batch = build_facts(live, after_high_water(archive, mark))
-    if stored is None:
-        return batch
-    return upsert(stored.select(*KEY, "value"), batch, KEY)

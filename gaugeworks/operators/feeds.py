@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.expressions import utc_date
+from gaugeworks.operators.series import median
 
 KEY = ["dateTime", "measure"]
 
@@ -111,9 +112,11 @@ def arrival_delay(live: DataFrame) -> DataFrame:
     """
     first_seen = live.groupBy(*KEY).agg(F.min("fetched_at").alias("first_seen"))
     delay = (F.unix_micros("first_seen") - F.unix_micros("dateTime")) / F.lit(1_000_000.0)
-    return first_seen.select("measure", delay.alias("d")).groupBy("measure").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.min("d").alias("min_delay_s"),
-        F.median("d").alias("median_delay_s"),
-        F.max("d").alias("max_delay_s"),
+    delays = first_seen.select("measure", delay.alias("d"))
+    ends = delays.groupBy("measure").agg(
+        F.count(F.lit(1)).alias("readings"), F.min("d").alias("min_delay_s"), F.max("d").alias("max_delay_s")
+    )
+    middle = median(delays.where("d is not null"), "measure", "d", "median_delay_s")
+    return ends.join(middle.withColumnRenamed("measure", "_key"), F.col("measure").eqNullSafe(F.col("_key")), "left").select(
+        "measure", "readings", "min_delay_s", "median_delay_s", "max_delay_s"
     )

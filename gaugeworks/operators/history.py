@@ -113,6 +113,12 @@ def open_versions(history: DataFrame) -> DataFrame:
     return history.where(F.col("valid_to").isNull())
 
 
+def reopened(history: DataFrame, instant) -> DataFrame:
+    """The history as it stood at ``instant``: later versions are left out, those closed later are open."""
+    t = F.lit(instant).cast("timestamp")
+    return history.where(F.col("valid_from") <= t).withColumn("valid_to", F.when(F.col("valid_to") <= t, F.col("valid_to")))
+
+
 def as_of(history: DataFrame, instant) -> DataFrame:
     """The version of every key valid at ``instant``: ``valid_from <= t < valid_to``."""
     t = F.lit(instant).cast("timestamp")

@@ -7,6 +7,8 @@ Both rest on the type-2 histories. A version is valid at ``t`` when
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,6 +83,33 @@ def reporting_spans(live: DataFrame, archive: DataFrame, measure_history: DataFr
     return merged_spans(hourly, ["station", "state"])
 
 
+def steps_of(spans: DataFrame, start: str, stop: str, **counts: F.Column) -> DataFrame:
+    """Spans as steps: each of ``counts`` is added at ``start`` and taken away at ``stop`` (NULL: never)."""
+    ends = [
+        F.struct(F.col(at).alias("at"), *[(by * c).cast("long").alias(name) for name, c in counts.items()])
+        for at, by in ((start, 1), (stop, -1))
+    ]
+    valid = F.col(start).isNotNull() & (F.col(stop).isNull() | (F.col(start) < F.col(stop)))
+    steps = spans.where(valid).select(F.inline(F.array(*ends))).where("at is not null")
+    return steps.groupBy("at").agg(*[F.sum(name).alias(name) for name in counts])
+
+
+def totals_at(asked: DataFrame, steps: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add to ``asked`` (with ``at``) the sums of the named steps at or before each instant.
+
+    Totals run within a day, on top of one row per earlier day, so instants and steps are never paired.
+    """
+    marked = asked.withColumns({"_asked": F.lit(True)} | {n: F.lit(0).cast("long") for n in names})
+    events = marked.unionByName(steps, allowMissingColumns=True).withColumn("_day", utc_date("at"))
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = events.groupBy("_day").agg(*[F.sum(n).alias(n) for n in names]).select(
+        "_day", *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"_{n}") for n in names]
+    )
+    upto = Window.partitionBy("_day").orderBy("at", F.col("_asked").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    running = events.withColumns({n: F.sum(n).over(upto) for n in names}).where("_asked").join(before, "_day")
+    return running.select(*asked.columns, *[(F.col(n) + F.col(f"_{n}")).alias(n) for n in names])
+
+
 def health_timeline(
     polls: DataFrame,
     live: DataFrame,
@@ -93,8 +122,7 @@ def health_timeline(
     ``polls`` holds ``poll_id`` and ``fetched_at`` of the good polls; ``live`` their
     readings with ``fetched_at``; ``archive`` the archive readings. A station is known from its
     first version on. Every span of a station adds one where it starts and takes one away where
-    it ends; the running totals at a poll are its counts. Totals run within a day, on top of one
-    row per earlier day, so polls and stations are never paired.
+    it ends; the running totals at a poll are its counts.
     """
     known = station_history.groupBy(F.col("notation").alias("station")).agg(
         F.min("valid_from").alias("since"),
@@ -106,21 +134,9 @@ def health_timeline(
     spans = spans.unionByName(known.select(F.lit("known").alias("state"), F.col("since").alias("start"), F.col("till").alias("stop")))
 
     states = ("known", "alive", "fresh")
-    ends = [F.struct(F.col(c).alias("at"), F.lit(by).alias("by")) for c, by in (("start", 1), ("stop", -1))]
-    steps = spans.select("state", F.inline(F.array(*ends))).groupBy("at").agg(
-        *[F.sum(F.when(F.col("state") == s, F.col("by")).otherwise(0)).alias(s) for s in states]
-    )
-    asked = polls.select("poll_id", F.col("fetched_at").alias("at"), *[F.lit(0).cast("long").alias(s) for s in states])
-    events = asked.unionByName(steps, allowMissingColumns=True).withColumn("day", utc_date("at"))
-
-    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    before = events.groupBy("day").agg(*[F.sum(s).alias(s) for s in states]).select(
-        "day", *[F.coalesce(F.sum(s).over(earlier), F.lit(0)).alias(f"{s}_before") for s in states]
-    )
-    upto = Window.partitionBy("day").orderBy("at", F.col("poll_id").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
-    running = events.select("day", "poll_id", "at", *[F.sum(s).over(upto).alias(s) for s in states])
-    totals = running.where(F.col("poll_id").isNotNull()).join(before, "day")
-    known_, alive, fresh = (F.col(s) + F.col(f"{s}_before") for s in states)
+    steps = steps_of(spans, "start", "stop", **{s: (F.col("state") == s).cast("int") for s in states})
+    totals = totals_at(polls.select("poll_id", F.col("fetched_at").alias("at")), steps, states)
     return totals.select(
-        "poll_id", "at", known_.alias("stations"), fresh.alias("fresh"), (alive - fresh).alias("stale"), (known_ - alive).alias("dead")
+        "poll_id", F.col("at"), F.col("known").alias("stations"), "fresh",
+        (F.col("alive") - F.col("fresh")).alias("stale"), (F.col("known") - F.col("alive")).alias("dead"),
     )

@@ -236,7 +236,7 @@ def dim_date_span(spark: SparkSession, base: str) -> DataFrame:
     """The calendar from the day of the fact's first reading to that of its last."""
     wh = _wh(spark, base)
     day = F.to_date("dateTime")
-    span = facts.build_facts(wh.live_readings(), wh.archive_readings()).agg(
+    span = facts.union_readings(wh.live_readings(keep_poll=False), wh.archive_readings()).agg(
         F.min(day).alias("first"), F.date_add(F.max(day), 1).alias("end")
     )
     first, end = span.first()
@@ -305,8 +305,7 @@ def station_freshness(spark: SparkSession, base: str, now=DEFAULT_NOW) -> DataFr
 def measure_freshness(spark: SparkSession, base: str, now=DEFAULT_NOW) -> DataFrame:
     """Measure health at ``now``."""
     wh = _wh(spark, base, now)
-    wh.prefetch("measures", "fact")
-    return marts.measure_freshness(wh.measures, wh.fact, now)
+    return marts.measure_freshness(wh.measures, wh.newest_readings(), now)
 
 
 def agg_daily_median_approx(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
@@ -318,7 +317,7 @@ def agg_daily_median_approx(spark: SparkSession, base: str, accuracy: int = 1000
     """
     from gaugeworks.functions.expressions import utc_date
 
-    fact = _wh(spark, base).fact
+    fact = _wh(spark, base).readings()
     return fact.groupBy(utc_date("dateTime").alias("reading_date"), "measure").agg(
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
@@ -346,14 +345,13 @@ def check_measure_keys(spark: SparkSession, base: str) -> DataFrame:
 
 def check_fact_keys(spark: SparkSession, base: str) -> DataFrame:
     """NOT NULL of the fact's reading time and measure."""
-    return quality.key_checks(_wh(spark, base).fact, ["dateTime", "measure"], [])
+    return quality.key_checks(_wh(spark, base).readings(), ["dateTime", "measure"], [])
 
 
 def check_fact_measure_relationship(spark: SparkSession, base: str) -> DataFrame:
     """Readings whose measure the measure dimension lacks."""
     wh = _wh(spark, base)
-    wh.prefetch("measures", "fact")
-    return quality.orphans(wh.fact, "measure", wh.measures, "notation")
+    return quality.orphans(wh.readings(), "measure", wh.measures, "notation")
 
 
 def check_measure_station_relationship(spark: SparkSession, base: str) -> DataFrame:

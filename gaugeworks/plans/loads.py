@@ -9,12 +9,13 @@ range rewrites only the days it touches.
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.expressions import MEASURE_PREFIX, archive_value, strip_first, utc_date
-from gaugeworks.operators import archive, facts, marts, quality, replay
+from gaugeworks.operators import archive, dimensions, facts, history, marts, quality, replay
 from gaugeworks.plans.builds import load_increment
 from gaugeworks.plans.warehouse import DEFAULT_NOW, Warehouse, write_fact
 from gaugeworks.session import new_warehouse, prepare
@@ -208,15 +209,14 @@ def _test_row(table: str, column: str, test: str, failures, status) -> DataFrame
     )
 
 
-def dq_report(wh: Warehouse, health: DataFrame | None = None) -> DataFrame:
-    """The ten declared data tests over a built warehouse, one row per test.
+def upstream_tests(wh: Warehouse) -> DataFrame:
+    """The nine data tests of the dimensions and the fact, one row per test.
 
     Each table is scanned once for its NULL counts; uniqueness is a grouped count;
     relationships are anti joins on the key.
     """
     wh.built()
     stations, measures, fact = wh.stations, wh.measures, wh.fact
-    health = wh.health() if health is None else health
     parts = []
 
     def err():
@@ -237,20 +237,35 @@ def dq_report(wh: Warehouse, health: DataFrame | None = None) -> DataFrame:
     parts.append(_test_row("fct_readings", "measure", "relationships", orphan_facts, err()))
     rate = quality.orphan_rate(measures, "station", stations, "notation", ORPHAN_ERROR_PCT)
     parts.append(_test_row("dim_measures", "station", "relationships", rate.select(F.col("orphans").alias("failures"), "status"), F.col("status")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def health_test(health: DataFrame) -> DataFrame:
+    """The data test of station health: too many dead stations are a warning."""
     breach = quality.max_pct_failing(health, "freshness_status", marts.DEAD, DEAD_THRESHOLD_PCT).agg(
         F.count(F.lit(1)).alias("failures")
     )
     warn = F.when(F.col("failures") == 0, "pass").otherwise("warn")
-    parts.append(_test_row("station_freshness", "freshness_status", "max_pct_failing", breach, warn))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _test_row("station_freshness", "freshness_status", "max_pct_failing", breach, warn)
+
+
+def dq_report(wh: Warehouse) -> DataFrame:
+    """The ten declared data tests over a built warehouse, counted whether or not a write was stopped."""
+    return upstream_tests(wh).unionByName(health_test(wh.health()))
 
 
 def dq_report_job(spark: SparkSession, base: str, now=DEFAULT_NOW) -> DataFrame:
     """Build the warehouse from the landed feeds and run the ten data tests at ``now``."""
-    return dq_report(Warehouse(spark, base, now=now))
+    return build_and_test(Warehouse(spark, base, now=now))
+
+
+def build_and_test(wh: Warehouse) -> DataFrame:
+    """Test each table after it is built; an error stops the writing of station health, which is built from them all."""
+    upstream = replace_table(upstream_tests(wh), wh.path("upstream_tests"))
+    health = wh.health()
+    if upstream.where(F.col("status") == "error").isEmpty():
+        health = replace_table(health, wh.path("station_freshness"))
+    return upstream.unionByName(health_test(health))
 
 
 # Full rebuilds and the scheduled refresh ----------------------------------------------
@@ -290,6 +305,28 @@ def historical_backfill(spark: SparkSession, base: str, start=ARCHIVE_FIRST_DAY,
     return full_refresh(wh, stage_raw_archive(raw))
 
 
+def publish_marts(wh: Warehouse, polls: DataFrame, live: DataFrame, archived: DataFrame) -> None:
+    """Write the marts as the refreshes leave them: each refresh whose tests pass writes them anew.
+
+    The wide table and station health are those of the last such refresh, the rollup's days each
+    those of the last one that recomputed them. Without such a refresh there are no marts.
+    """
+    tried = replay.refreshes(polls, live, archived, wh.measure_history, wh.station_history, ORPHAN_ERROR_PCT)
+    tried = replace_table(tried, wh.path("refreshes"))
+    last = one_instant(tried, F.max("refreshed_at"))
+    if last is None:
+        return
+    stations = dimensions.station_dimension(history.reopened(wh.station_history, last))
+    measures = dimensions.measure_dimension(history.reopened(wh.measure_history, last))
+    fact = facts.build_facts(live.where(F.col("fetched_at") <= last), archived)
+    wide = facts.with_reading_date(marts.denormalize(fact, measures, stations))
+    replace_table(wide, wh.path("obt_readings"), ["reading_date"], ["measure", "dateTime"])
+    replace_table(marts.freshness(stations, measures, fact, last), wh.path("station_freshness"))
+    rollup, cutoffs = replay.replayed_rollup(tried, live, archived), replay.day_cutoffs(tried, live, archived)
+    rollup = replay.attributes_then(rollup, cutoffs, wh.measure_history, wh.station_history)
+    replace_table(rollup, wh.path("agg_daily_readings"), ["reading_date"], ["measure"])
+
+
 def refresh_warehouse(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Replay the scheduled refresh over the landed feeds; return the data tests of the last good one.
 
@@ -297,8 +334,8 @@ def refresh_warehouse(spark: SparkSession, base: str, root: str | None = None) -
     after the newest good poll wait for a later refresh. Then the first good poll builds the fact,
     and the polls after it are upserted together: a later fetch always wins a key, so this gives
     the fact that one refresh per poll gives. A test that ends in an error stops the tables built
-    from the dimensions and the fact. The rollup is written as the refreshes' upserts leave it
-    (see :mod:`gaugeworks.operators.replay`). Rows and seconds per feed go to ``feed_runs``.
+    from the dimensions and the fact, so those are written as the refreshes without an error leave
+    them (see :func:`publish_marts`). Rows and seconds per feed go to ``feed_runs``.
     Without a good poll no refresh succeeds: nothing is written and there are no rows.
     """
     prepare(spark)
@@ -329,10 +366,5 @@ def refresh_warehouse(spark: SparkSession, base: str, root: str | None = None) -
     live, path = wh.live_readings(), wh.path("fct_readings")
     stored = write_fact(facts.build_facts(live.where(F.col("fetched_at") == first_fetch), archived), path)
     wh.__dict__["fact"] = load_increment(path, stored, live.where(F.col("fetched_at") > first_fetch), archived)
-    report = replace_table(dq_report(wh), wh.path("dq_report"))
-    if report.where(F.col("status") == "error").isEmpty():
-        replace_table(facts.with_reading_date(wh.obt()), wh.path("obt_readings"), ["reading_date"], ["measure", "dateTime"])
-        replace_table(wh.health(), wh.path("station_freshness"))
-        rollup = replay.replayed_rollup(good, live, archived).join(marts.attributes(wh.measures, wh.stations), "measure", "left")
-        replace_table(rollup, wh.path("agg_daily_readings"), ["reading_date"], ["measure"])
-    return report
+    publish_marts(wh, good.select("fetched_at"), live, archived)
+    return replace_table(dq_report(wh), wh.path("dq_report"))

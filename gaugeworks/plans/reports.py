@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.operators import archive, feeds, reports, timeline
+from gaugeworks.operators import archive, feeds, marts, nearby, reports, series, timeline
 from gaugeworks.plans.warehouse import DEFAULT_NOW, Warehouse
-from gaugeworks.sources.tables import read_table
+from gaugeworks.sources.tables import replace_table
 
 # SQL stating the same result (DuckDB dialect, session time zone UTC) over the landed feed tables
 # registered as views under their own names; tests compare the jobs with it.
@@ -90,15 +90,13 @@ def archive_file_profile(spark: SparkSession, base: str) -> DataFrame:
 def daily_reading_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Readings per measure and day against the count its sampling period implies."""
     wh = _wh(spark, base)
-    wh.prefetch("measures", "fact")
-    return reports.daily_coverage(wh.fact, wh.measures)
+    return reports.daily_coverage(wh.readings(), wh.measures)
 
 
 def silent_measures(spark: SparkSession, base: str) -> DataFrame:
     """Current measures that never delivered a reading."""
     wh = _wh(spark, base)
-    wh.prefetch("measures", "fact")
-    return reports.silent_measures(wh.measures, wh.fact)
+    return reports.silent_measures(wh.measures, wh.newest_readings())
 
 
 def stations_without_measures(spark: SparkSession, base: str) -> DataFrame:
@@ -117,27 +115,21 @@ def measure_outages(spark: SparkSession, base: str, factor: float = 4) -> DataFr
 def latest_readings(spark: SparkSession, base: str) -> DataFrame:
     """The newest reading of every measure with units and station."""
     wh = _wh(spark, base)
-    wh.built()
-    return reports.latest_readings(wh.fact, wh.measures, wh.stations)
+    wh.prefetch("stations", "measures")
+    return reports.latest_readings(wh.readings(), wh.measures, wh.stations)
 
 
 def station_series(
     spark: SparkSession, base: str, station: str = SERIES_STATION, start: str = SERIES_FROM, end: str = SERIES_TO
 ) -> DataFrame:
-    """Readings of every measure of one station in ``[start, end)``.
-
-    Reads the stored fact with its date partitions so only the days of the range are read.
-    """
+    """Readings of every measure of one station in ``[start, end)``; other readings are left out before any shuffle."""
     wh = _wh(spark, base)
-    wh.built()
-    wh.fact
-    stored = read_table(spark, wh.path("fct_readings"))
-    return reports.station_series(stored, wh.measures, station, start, end)
+    return reports.station_series(wh.readings(), wh.measures, station, start, end)
 
 
 def measure_record_values(spark: SparkSession, base: str) -> DataFrame:
     """Highest and lowest value per measure and when each first occurred."""
-    return reports.record_values(_wh(spark, base).fact)
+    return reports.record_values(_wh(spark, base).readings())
 
 
 def catchment_freshness_summary(spark: SparkSession, base: str, now=DEFAULT_NOW) -> DataFrame:
@@ -149,14 +141,54 @@ def catchment_freshness_summary(spark: SparkSession, base: str, now=DEFAULT_NOW)
 def station_daily_activity(spark: SparkSession, base: str) -> DataFrame:
     """Per station and day: measures reporting, readings and NULL values."""
     wh = _wh(spark, base)
-    wh.built()
-    return reports.station_daily_activity(wh.fact, wh.measures, wh.stations)
+    wh.prefetch("stations", "measures")
+    return reports.station_daily_activity(wh.readings(), wh.measures, wh.stations)
 
 
 def station_catchment_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Readings, stations and measures reporting per day, catchment and parameter."""
-    wh = _wh(spark, base).built()
-    return reports.catchment_activity(wh.fact, wh.measures, wh.stations)
+    wh = _wh(spark, base).prefetch("stations", "measures")
+    return reports.catchment_activity(wh.readings(), wh.measures, wh.stations)
+
+
+# Storms, floods and stand-ins ---------------------------------------------------------
+
+
+def rainfall_peak_24h(spark: SparkSession, base: str) -> DataFrame:
+    """Per rain gauge that reports amounts, the most rain within any 24 hours, and when."""
+    wh = _wh(spark, base)
+    gauges = wh.measures.where("parameter = 'rainfall' and valueType = 'total'")
+    peaks = series.rain_peaks(series.numbers_of(wh.readings(), gauges))
+    named = gauges.select(F.col("notation").alias("measure"), "station")
+    return peaks.join(named, "measure").select("measure", "station", "peak_total", "peak_at", "readings")
+
+
+def high_level_episodes(spark: SparkSession, base: str, pct: float = 95) -> DataFrame:
+    """Every episode in which a water level stood above its own ``pct`` percentile, with its peak."""
+    wh = _wh(spark, base)
+    wh.prefetch("measures", "fact")
+    return series.high_episodes(series.numbers_of(wh.fact, wh.measures.where("parameter = 'level'")), pct)
+
+
+def dead_station_substitutes(spark: SparkSession, base: str, now=DEFAULT_NOW) -> DataFrame:
+    """For each dead station and parameter it measured, the nearest station still reporting that parameter."""
+    wh = _wh(spark, base, now)
+    wh.prefetch("stations", "measures")
+    newest = replace_table(wh.newest_readings(), wh.path("newest_readings"))
+    kinds = wh.measures.where("parameter is not null").select("notation", F.col("station").alias("at"), F.col("parameter").alias("kind"))
+    places = wh.stations.select(F.col("notation").alias("at"), F.col("easting").alias("x"), F.col("northing").alias("y"))
+    dead = marts.freshness(wh.stations, wh.measures, newest, now).where(F.col("freshness_status") == marts.DEAD)
+    fresh = marts.measure_freshness(wh.measures, newest, now).where(F.col("freshness_status") == marts.FRESH)
+
+    asked = kinds.join(dead.select(F.col("notation").alias("at")), "at", "left_semi").select("at", "kind").distinct()
+    reporting = kinds.join(fresh.select("notation"), "notation", "left_semi").select("at", "kind").distinct()
+    found = nearby.nearest(
+        asked.join(places, "at").withColumnRenamed("at", "id"), reporting.join(places, "at").withColumnRenamed("at", "place")
+    )
+    return found.select(
+        F.col("id").alias("notation"), F.col("kind").alias("parameter"), F.col("place").alias("substitute"),
+        F.col("distance").alias("distance_m"),
+    )
 
 
 # Point-in-time views ------------------------------------------------------------------

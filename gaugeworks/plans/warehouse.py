@@ -152,6 +152,20 @@ class Warehouse:
         built = facts.build_facts(self.live_readings(), self.archive_readings())
         return write_fact(built, self.path("fct_readings"))
 
+    def readings(self) -> DataFrame:
+        """The fact for one look: the stored one if it is built, else computed from the feeds as it is read."""
+        if "fact" in self.__dict__:
+            return self.fact
+        return facts.build_facts(self.live_readings(), self.archive_readings())
+
+    def newest_readings(self) -> DataFrame:
+        """``measure`` and its newest ``dateTime``; repeats do not matter here, so the feeds need no choice among them."""
+        if "fact" in self.__dict__:
+            rows = self.fact
+        else:
+            rows = facts.union_readings(self.live_readings(keep_poll=False), self.archive_readings())
+        return rows.groupBy("measure").agg(F.max("dateTime").alias("dateTime"))
+
     def obt(self) -> DataFrame:
         self.built()
         return marts.denormalize(self.fact, self.measures, self.stations)
@@ -163,8 +177,8 @@ class Warehouse:
         return replace_table(rollup, self.path("agg_daily_readings"), ["reading_date"], ["measure"]).select(*rollup.columns)
 
     def health(self, now=None) -> DataFrame:
-        self.built()
-        return marts.freshness(self.stations, self.measures, self.fact, now or self.now)
+        self.prefetch("stations", "measures")
+        return marts.freshness(self.stations, self.measures, self.newest_readings(), self.now if now is None else now)
 
 
 def write_fact(fact: DataFrame, path: str) -> DataFrame:

@@ -81,10 +81,3 @@ POLL_SCHEMA = StructType([
     StructField("fetched_at", TimestampType()),
     StructField("items", ArrayType(READING_ITEM)),
 ])
-
-# The archive's declared three-column CSV schema; the value stays text.
-ARCHIVE_SCHEMA = StructType([
-    StructField("dateTime", TimestampType()),
-    StructField("measure", StringType()),
-    StructField("value", StringType()),
-])

@@ -4,14 +4,13 @@ The stream reads poll files with a declared schema and processes each micro-batc
 ``foreachBatch``:
 
 1. failed polls (NULL ``items``) are logged and skipped;
-2. the batch's readings are merged into the stored fact for the days they touch. The
-   store keeps, beside each value, the rank it won with (live or archive, fetch time), and
-   the merge takes the best rank over stored and new rows. Taking a maximum is
-   order-independent and idempotent, so any batch boundaries, a replayed batch after a
-   crash, or polls arriving out of fetch order all leave the same fact;
-3. the daily rollup is recomputed for the days the batch touched (late readings reach
+2. the batch's readings are merged into the stored fact for the days they touch (see
+   :mod:`gaugeworks.sources.store`), so any batch boundaries, a replayed batch after a crash, or
+   polls arriving out of fetch order all leave the same fact;
+3. the daily rollup is recomputed for the days with a changed reading (late readings reach
    their own older day);
-4. station health is recomputed at the newest fetch time of a good poll seen so far.
+4. the newest reading time of each measure is kept as a small table of its own. Station health
+   comes from that table, at the newest fetch time of a good poll seen so far.
 
 Progress lives in the stream's checkpoint folder on the shared file system, so a stopped
 stream resumes from the first unprocessed file without loss or double counting.
@@ -23,50 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeworks.functions.expressions import utc_date
 from gaugeworks.operators import facts, marts
+from gaugeworks.operators.staging import stage_readings
+from gaugeworks.plans.mends import redo_days
 from gaugeworks.plans.warehouse import Warehouse
 from gaugeworks.schemas import POLL_SCHEMA
 from gaugeworks.sources import landing
+from gaugeworks.sources.store import STORE, archived, create_store, merge_into_store, polled
 from gaugeworks.sources.tables import one_instant, overwrite_partitions, read_table, replace_table
-from gaugeworks.operators.staging import stage_readings
-
-STORE_COLUMNS = ["dateTime", "measure", "value", "is_live", "fetched_at", "reading_date"]
-
-
-def _ranked(df: DataFrame) -> DataFrame:
-    """Rows of the store shape with the preference rank the fact chooses by."""
-    return df.select(
-        *facts.KEY,
-        F.struct(
-            F.col("is_live"), F.col("fetched_at"), F.col("value").isNotNull().alias("has_value"), F.col("value")
-        ).alias("rank"),
-    )
-
-
-def _best(ranked: DataFrame) -> DataFrame:
-    """One row per key: the best-ranked candidate, in the store shape."""
-    best = ranked.groupBy(*facts.KEY).agg(F.max("rank").alias("b"))
-    return best.select(
-        *facts.KEY,
-        F.col("b.value").alias("value"),
-        F.col("b.is_live").alias("is_live"),
-        F.col("b.fetched_at").alias("fetched_at"),
-        utc_date("dateTime").alias("reading_date"),
-    )
-
 
-def live_rows(polls: DataFrame) -> DataFrame:
-    """Readings of good polls in the store shape, ranked as live rows of their poll."""
-    live = stage_readings(polls, keep_poll=True)
-    return live.select(*facts.KEY, "value", F.lit(True).alias("is_live"), "fetched_at")
-
-
-def archive_rows(archive: DataFrame) -> DataFrame:
-    """Archive readings in the store shape: not live, no fetch time."""
-    return archive.select(
-        *facts.KEY, "value", F.lit(False).alias("is_live"), F.lit(None).cast("timestamp").alias("fetched_at")
-    )
+POLL_LOG = "poll_id long, fetched_at timestamp, items long, _latest_reading_at timestamp, status string, batch_id long"
+NEWEST = "measure string, dateTime timestamp"
 
 
 class ReadingStream:
@@ -79,34 +45,42 @@ class ReadingStream:
         self.store = f"{self.root}/fact"
         self.rollup = f"{self.root}/agg_daily_readings"
         self.health = f"{self.root}/station_freshness"
+        self.newest = f"{self.root}/newest_readings"
         self.polls = f"{self.root}/polls"
         self.checkpoint = f"{self.root}/checkpoint"
 
     # Tables ---------------------------------------------------------------------------
 
     def fact(self) -> DataFrame:
-        return read_table(self.spark, self.store).select(*facts.KEY, "value")
+        return read_table(self.spark, self.store, STORE).select(*facts.KEY, "value")
 
     def daily(self) -> DataFrame:
-        stored = read_table(self.spark, self.rollup)
-        return stored.select("reading_date", *[c for c in stored.columns if c != "reading_date"])
+        columns = marts.daily_rollup(self.fact(), self.wh.measures, self.wh.stations).schema
+        return read_table(self.spark, self.rollup, columns).select(*columns.names)
 
     def station_health(self) -> DataFrame:
         return read_table(self.spark, self.health)
 
     def skipped_polls(self) -> DataFrame:
         """Failed polls the stream saw and skipped."""
-        return read_table(self.spark, self.polls).where(F.col("status") == "failed").select("poll_id", "fetched_at")
+        return read_table(self.spark, self.polls, POLL_LOG).where(F.col("status") == "failed").select("poll_id", "fetched_at")
 
     # Start ----------------------------------------------------------------------------
 
     def start_from(self, archive: DataFrame) -> None:
         """Build the store from the archive alone, and the rollup and health over it."""
-        replace_table(_best(_ranked(archive_rows(archive))), self.store, ["reading_date"], ["measure", "dateTime"])
-        fact = self.fact()
+        fact = create_store(archived(archive), self.store)
         rollup = marts.daily_rollup(fact, self.wh.measures, self.wh.stations)
-        replace_table(rollup, self.rollup, ["reading_date"])
-        replace_table(marts.freshness(self.wh.stations, self.wh.measures, fact, self.wh.now), self.health)
+        replace_table(rollup, self.rollup, ["reading_date"], ["measure"])
+        self._see(fact, self.wh.now)
+
+    def _see(self, readings: DataFrame, now) -> None:
+        """Take the readings into the newest time of each measure, and judge station health at ``now``."""
+        seen = readings.select("measure", "dateTime")
+        before = read_table(self.spark, self.newest, NEWEST)
+        seen = seen if before is None else seen.unionByName(before)
+        newest = replace_table(seen.groupBy("measure").agg(F.max("dateTime").alias("dateTime")), self.newest)
+        replace_table(marts.freshness(self.wh.stations, self.wh.measures, newest, now), self.health)
 
     # One micro-batch ------------------------------------------------------------------
 
@@ -114,28 +88,13 @@ class ReadingStream:
         """Merge one micro-batch of polls into the store, rollup and health."""
         summary = landing.poll_summary(polls).withColumn("batch_id", F.lit(batch_id))
         overwrite_partitions(summary, self.polls, ["batch_id"])
-        incoming = _ranked(live_rows(polls))
-        staged = replace_table(incoming.withColumn("reading_date", utc_date("dateTime")), f"{self.root}/incoming")
-        days = staged.select("reading_date").distinct()
+        live = stage_readings(polls, keep_poll=True)
+        days = merge_into_store(polled(live), self.store).select("reading_date").distinct()
         if not days.isEmpty():
-            self._merge(staged, days)
-        now = one_instant(read_table(self.spark, self.polls).where(F.col("status") == "ok"), F.max("fetched_at"))
-        replace_table(marts.freshness(self.wh.stations, self.wh.measures, self.fact(), now), self.health)
-
-    def _merge(self, staged: DataFrame, days: DataFrame) -> None:
-        """Merge staged ranked rows into the store's touched days, then redo those days' rollup.
-
-        ``days`` holds one row per touched UTC day, so it is broadcast to prune the store.
-        """
-        stored = read_table(self.spark, self.store).join(F.broadcast(days), "reading_date", "left_semi")
-        merged = _best(_ranked(stored).unionByName(staged.drop("reading_date")))
-        merged = replace_table(merged, f"{self.root}/merged", ["reading_date"], ["measure", "dateTime"])
-        overwrite_partitions(merged, self.store, ["reading_date"])
-
-        touched = read_table(self.spark, self.store).join(F.broadcast(days), "reading_date", "left_semi")
-        rollup = marts.daily_rollup(touched.select(*facts.KEY, "value"), self.wh.measures, self.wh.stations)
-        rollup = replace_table(rollup, f"{self.root}/rollup_days", ["reading_date"])
-        overwrite_partitions(rollup, self.rollup, ["reading_date"])
+            redo_days(self.rollup, read_table(self.spark, self.store, STORE), days, self.wh.measures, self.wh.stations)
+        seen = read_table(self.spark, self.polls, POLL_LOG).where(F.col("status") == "ok")
+        now = one_instant(seen, F.max("fetched_at"))
+        self._see(live, self.wh.now if now is None else now)
 
     def run(self, source: str, files_per_batch: int | None = None) -> StreamingQuery:
         """Consume every poll file under ``source`` not yet processed, then stop.
@@ -158,17 +117,15 @@ class ReadingStream:
 
 
 def land_inbox(polls: DataFrame, path: str) -> str:
-    """Land polls, failed ones included, as files a stream can pick up: one file per fetch day.
+    """Land polls, failed ones included, as files a stream can pick up, in order of their fetch time.
 
-    Rows are sorted by fetch time inside each file, so taking the files in name order
-    takes the polls roughly in fetch order (the merge does not depend on it).
+    The files split the polls evenly, however many were fetched on one day.
     """
-    day = utc_date("fetched_at")
-    polls.repartition(day).sortWithinPartitions("fetched_at").write.mode("overwrite").parquet(path)
+    polls.repartitionByRange("fetched_at").write.mode("overwrite").parquet(path)
     return path
 
 
-def streamed(spark: SparkSession, base: str, source: str | None = None, files_per_batch: int = 1) -> ReadingStream:
+def streamed(spark: SparkSession, base: str, source: str | None = None, files_per_batch: int | None = None) -> ReadingStream:
     """Build the store from the archive of ``base``, then stream the polls under ``source``.
 
     ``source`` is a folder of poll files; by default the polls of ``base`` are landed into
