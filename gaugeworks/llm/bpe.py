@@ -16,7 +16,7 @@ import unicodedata
 from collections.abc import Callable, Iterator
 from functools import cache, cached_property, lru_cache
 from heapq import heappop, heappush
-from itertools import chain, pairwise
+from itertools import chain, groupby, pairwise
 
 import ahocorasick
 import numpy as np
@@ -30,7 +30,7 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from gaugeworks.llm.corpus import corpus_table
-from gaugeworks.llm.word_memory import WHITE_SPACE, WordMemory
+from gaugeworks.llm.word_memory import WHITE_SPACE, WordMemory, split_words
 
 _END = "</w>"
 _TOKENS = ArrayType(IntegerType())
@@ -75,6 +75,8 @@ class Vocabulary:
         self._split_special = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         pattern = _split_patterns(definition)[0]["Regex"].replace(r"\s", WHITE_SPACE)
         self._pieces = re.compile(f"{pattern}|{_MARK}")
+        # Without the ranges beyond ASCII, the pattern is several times as fast.
+        self._ascii_pieces = re.compile(re.sub(r"[^\x00-\x7f]-[^\x00-\x7f]", "", self._pieces.pattern))
         self._bytes = byte_characters() | {ord(_MARK): _MARK}
         ids = model["vocab"]
         self._ids = ids
@@ -236,14 +238,16 @@ class Vocabulary:
 
     def _in_pieces(self, text: str) -> list[str]:
         """Words between marks, normalised and split as the tokenizer file says."""
+        if text.isascii():
+            return self._ascii_pieces.findall(text.lower())
         # Lower-case character by character: a final capital sigma has no form of its own here.
         return self._pieces.findall(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
 
     def _word_tokens(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of distinct words; special tokens written in them count as such."""
-        if any(map(self._split_special.search, words)):
+        if self._split_special.search(_MARK.join(words)):
             return self._special_tokens(words)
-        pieces = self._in_pieces(_MARK.join([*words, ""]))
+        pieces = [p for _, part in groupby(words, str.isascii) for p in self._in_pieces(_MARK.join([*part, ""]))]
         ends = np.flatnonzero(np.fromiter((p == _MARK for p in pieces), dtype=bool, count=len(pieces)))
         tokens, limits = self._known_pieces.tokens([p for p in pieces if p != _MARK])
         return tokens, np.diff(limits[ends - np.arange(len(ends))], prepend=0)
@@ -261,9 +265,10 @@ class Vocabulary:
             out.append(ids)
         return np.array([*chain.from_iterable(out)], dtype=np.int64), np.array([*map(len, out)])
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array | list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all texts in one array, and the limits between texts (from 0)."""
-        return self._known_words.of_texts(texts)
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        return self._known_words.of_texts(split_words(texts))
 
 
 @lru_cache(maxsize=2)
@@ -289,7 +294,7 @@ def _encoder(definition: Broadcast, text: str, out: str) -> Callable[[Batches],
     def batches(parts: Batches) -> Batches:
         vocabulary = _vocabulary(definition.value)
         for part in parts:
-            ids, limits = vocabulary.encode(part.column(text).to_pylist())
+            ids, limits = vocabulary.encode(part.column(text))
             lists = pa.ListArray.from_arrays(pa.array(limits.astype(np.int32)), pa.array(ids))
             yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*part.schema.names, out])
 

@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 
 from gaugeworks.llm.bpe import Vocabulary, tokenizer_definition
 from gaugeworks.llm.corpus import corpus_table, running_total
+from gaugeworks.llm.word_memory import joined_batches
 from gaugeworks.session import new_warehouse
 
 END_ID = 1
@@ -70,8 +71,8 @@ def write_tokens(df: DataFrame, path: str, tokenizer: str | None = None, end_id:
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(definition.value)
-        for part in parts:
-            ids, limits = vocabulary.encode(part.column("text").to_pylist())
+        for part in joined_batches(parts):
+            ids, limits = vocabulary.encode(part.column("text"))
             ids = np.insert(ids, limits[1:], end_id)
             limits += np.arange(len(limits))
             sizes = pa.array(np.diff(limits))
