@@ -5,20 +5,24 @@ tokens are linked where their bytes overlap. How often two ids are linked in the
 which id of the one vocabulary stands best for an id of the other.
 
 Copies of a text align alike, so the corpus is shuffled by full text, each distinct text is
-tokenized and aligned once, and its links count as often as the text occurs.
+tokenized and aligned once, and its links count as often as the text occurs. Within a text, tokens
+of both end before every space between two words, so equal words are aligned once, too.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress, groupby
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +30,24 @@ from sentencepiece import SentencePieceProcessor
 
 from gaugeworks.llm.bpe import byte_characters, character_ranges
 from gaugeworks.llm.corpus import corpus_table
+from gaugeworks.llm.word_memory import WHITE_SPACE, WordMemory, joined_batches, limits_of
 from gaugeworks.session import new_warehouse
 
 #: A link is one number: the first vocabulary's id times this, plus the second one's id.
 LINK_BASE = 2**32
 #: A text that holds more than this share of all rows is joined by broadcast; fewer than 1000 can.
 HOT_SHARE = 0.001
+#: A link with more than this share of all links has its count sent to every task; fewer than 500,000 can.
+FREQUENT_SHARE = 2e-6
+
+#: Texts are aligned in batches of about this many bytes; links and groups take several times as much.
+BATCH_BYTES = 2 << 20
+#: Distinct words that a worker remembers before it starts afresh.
+_REMEMBERED = 150_000
+#: Flags in the lowest bits of a remembered link: tokens of the first, of the second tokenizer end with it.
+_FIRST_ENDS, _SECOND_ENDS = 2, 1
+_INNER_SPACE = re.compile(f"(?<=[^{WHITE_SPACE}]) (?=[^{WHITE_SPACE}])")
+_OTHER_SPACE = f"^ | $| [{WHITE_SPACE}]|[{WHITE_SPACE}] ".encode().decode("unicode_escape")
 
 
 @dataclass(frozen=True)
@@ -47,7 +63,8 @@ class TokenizerPair:
 def tokenizer_pair(byte_level: str | None = None, pieces: str | None = None) -> TokenizerPair:
     """Read both files, by default byte_bpe_50k.json and piece_bpe_32k.model in $TOKENIZER_DIR.
 
-    The byte-level vocabulary must number its tokens in the order of its merge rules.
+    The byte-level vocabulary must number its tokens in the order of its merge rules, and no piece
+    may hold a space behind another character.
     """
     with open(byte_level or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         definition = f.read()
@@ -56,7 +73,28 @@ def tokenizer_pair(byte_level: str | None = None, pieces: str | None = None) ->
     if made != sorted(made):
         raise ValueError("the byte-level tokens are not numbered in the order of the merge rules")
     with open(pieces or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
-        return TokenizerPair(definition, f.read(), character_ranges("L"), character_ranges("N"))
+        proto = f.read()
+    processor = SentencePieceProcessor(model_proto=proto)
+    if any(re.search("[^▁]▁", processor.id_to_piece(i)) for i in range(processor.get_piece_size())):
+        raise ValueError("a piece reaches across two words")
+    return TokenizerPair(definition, proto, character_ranges("L"), character_ranges("N"))
+
+
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Each text cut at its single spaces between two words."""
+    if pc.any(pc.match_substring_regex(texts, _OTHER_SPACE)).as_py():
+        return pa.array([*map(_INNER_SPACE.split, texts.to_pylist())], pa.list_(pa.string()))
+    return pc.split_pattern(texts, " ")
+
+
+def _joined(limits: np.ndarray, strings: pa.Array, separator: str) -> pa.Array:
+    """The strings between each two limits as one."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(limits, pa.int32()), strings), separator)
+
+
+def _before(flags: np.ndarray) -> np.ndarray:
+    """How many flags are set before each place, the end included."""
+    return np.concatenate([[0], np.cumsum(flags)])
 
 
 class _Aligner:
@@ -81,52 +119,75 @@ class _Aligner:
             for i, n in zip(ids, names)
         ]
         self._second_sizes = np.array([*map(len, self._second_bytes)], dtype=np.int64)
-
-    def align(self, texts: list[str | None]) -> dict[str, pa.Array]:
-        """Groups, links and token counts of every text; none where the pieces do not spell the text."""
-        spelled, first, second, sizes = np.zeros(len(texts), dtype=bool), [], [], []
-        for n, text in enumerate(texts):
-            if not text:
-                continue
-            whole, pieces = f" {text}".encode(), self._second.encode(text, num_threads=1)
-            if b"".join(map(self._second_bytes.__getitem__, pieces)) == whole:
-                spelled[n] = True
-                first.append(self._first.encode_ordinary(f" {text}"))
-                second.append(pieces)
-                sizes.append(len(whole))
-
-        a = np.fromiter(chain.from_iterable(first), dtype=np.int64)
-        b = np.fromiter(chain.from_iterable(second), dtype=np.int64)
-        # Places in the joined bytes of all texts; a text's end is an end of both its last tokens.
-        a_ends, b_ends, text_ends = np.cumsum(self._first_sizes[a]), np.cumsum(self._second_sizes[b]), np.cumsum(sizes)
-        ends = np.union1d(a_ends, b_ends)
-        shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        self._known = WordMemory(self._overlaps, _REMEMBERED, np.int64)
+
+    def _first_tokens(self, words: list[str]) -> np.ndarray:
+        """The first tokenizer's ids of all words. It cuts before a space between words, so they are encoded in one go."""
+        ids = []
+        for apart, run in groupby(words, lambda w: w[0].isspace() or w[-1].isspace()):
+            ids += [self._first.encode_ordinary(f" {t}") for t in (run if apart else [" ".join(run)])]
+        return np.fromiter(chain.from_iterable(ids), dtype=np.int64)
+
+    def _overlaps(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The links of distinct words, with flags, and how many each has: none if its pieces do not spell it."""
+        pieces = self._second.encode(words, num_threads=1)
+        whole = [f" {w}".encode() for w in words]
+        spelt = [b"".join(map(self._second_bytes.__getitem__, p)) for p in pieces]
+        good = np.fromiter(map(eq, whole, spelt), dtype=bool, count=len(words))
+        counts = np.zeros(len(words), dtype=np.int64)
+        a = self._first_tokens([*compress(words, good)])
+        b = np.fromiter(chain.from_iterable(compress(pieces, good)), dtype=np.int64)
+
+        # Places in the joined bytes of all words; a word's end is an end of both its last tokens.
+        word_ends = np.cumsum([*map(len, compress(whole, good))], dtype=np.int64)
+        flags = np.zeros(word_ends[-1] + 1 if len(word_ends) else 1, dtype=np.uint8)
+        flags[np.cumsum(self._first_sizes[a])] = _FIRST_ENDS
+        flags[np.cumsum(self._second_sizes[b])] += _SECOND_ENDS
+        ends = np.flatnonzero(flags)
+        flags = flags[ends].astype(np.int64)
         # Between two neighbouring ends lies exactly one overlap of two tokens.
-        links = a[np.searchsorted(a_ends, ends)] * LINK_BASE + b[np.searchsorted(b_ends, ends)]
-
-        def limits(places: np.ndarray) -> pa.Array:
-            """Where each text's entries begin and end, texts without tokens included."""
-            counts = np.zeros(len(texts), dtype=np.int64)
-            counts[spelled] = np.diff(np.searchsorted(places, text_ends, side="right"), prepend=0)
-            return pa.array(np.cumsum([0, *counts]), pa.int32())
-
-        def cut(ids: np.ndarray, token_ends: np.ndarray) -> pa.Array:
-            inner = np.concatenate([[0], np.searchsorted(token_ends, shared, side="right")])
-            return pa.ListArray.from_arrays(pa.array(inner, pa.int32()), pa.array(ids, pa.int32()))
-
-        def counts(lists: list[list[int]]) -> pa.Array:
-            found = np.zeros(len(texts), dtype=np.int64)
-            found[spelled] = [*map(len, lists)]
-            return pa.array(found)
-
-        groups = pa.StructArray.from_arrays([cut(a, a_ends), cut(b, b_ends)], names=["a", "b"])
+        at_a, at_b = (_before(flags & f > 0)[:-1] for f in (_FIRST_ENDS, _SECOND_ENDS))
+        counts[good] = np.diff(np.searchsorted(ends, word_ends, side="right"), prepend=0)
+        return 4 * (a[at_a] * LINK_BASE + b[at_b]) + flags, counts
+
+    def align(self, texts: pa.Array) -> dict[str, pa.Array]:
+        """Token counts, groups and links of every text; none where the pieces do not spell the text."""
+        words = _words(texts.fill_null(""))
+        each = words.flatten().dictionary_encode()
+        found, limits = self._known.tokens(each.dictionary)
+        which, text_limits = each.indices.to_numpy(), limits_of(words)
+        has_links = np.diff(limits) > 0
+        whole = np.diff(_before(~has_links[which])[text_limits]) == 0
+
+        ends_a, ends_b = found & _FIRST_ENDS > 0, found & _SECOND_ENDS > 0
+        groups = self._groups(found, limits, ends_a, ends_b)
+        of_words = [np.diff(_before(f)[limits]) for f in (ends_a, ends_b, ends_a & ends_b)]
+        n_a, n_b, n_groups = (np.diff(_before(n[which])[text_limits]) * whole for n in of_words)
+
+        # The links of whole texts: those of their words, one after another.
+        kept = np.repeat(whole, np.diff(text_limits))
+        starts, lengths = limits[:-1][which], np.diff(limits)[which] * kept
+        places = _before(lengths)
+        links = found[np.repeat(starts - places[:-1], lengths) + np.arange(places[-1])] >> 2
         return {
-            "n_a": counts(first),
-            "n_b": counts(second),
-            "groups": pa.ListArray.from_arrays(limits(shared), groups),
-            "links": pa.ListArray.from_arrays(limits(ends), pa.array(links)),
+            "n_a": pa.array(n_a),
+            "n_b": pa.array(n_b),
+            "n_groups": pa.array(n_groups),
+            "groups": pc.if_else(pa.array(whole), _joined(text_limits, groups.take(each.indices), ";"), ""),
+            "links": pa.ListArray.from_arrays(pa.array(places[text_limits], pa.int32()), pa.array(links)),
         }
 
+    @staticmethod
+    def _groups(found: np.ndarray, limits: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> pa.Array:
+        """The groups of every word as text."""
+        shared = ends_a & ends_b
+        group_ends = np.flatnonzero(shared) + 1
+        sides = []
+        for ends, ids in ((ends_a, found // (4 * LINK_BASE)), (ends_b, (found >> 2) % LINK_BASE)):
+            inner = np.concatenate([[0], _before(ends)[group_ends]])
+            sides.append(_joined(inner, pa.array(ids[ends]).cast(pa.string()), ","))
+        return _joined(_before(shared)[limits], pc.binary_join_element_wise(*sides, "|"), ";")
+
 
 @lru_cache(maxsize=1)
 def _aligner(pair: TokenizerPair) -> _Aligner:
@@ -134,25 +195,25 @@ def _aligner(pair: TokenizerPair) -> _Aligner:
 
 
 def align(df: DataFrame, text: str = "text", pair: TokenizerPair | None = None) -> DataFrame:
-    """Add the alignment of column ``text``: ``n_a``, ``n_b``, ``groups`` and ``links``.
+    """Add the alignment of column ``text``: ``n_a``, ``n_b``, ``n_groups``, ``groups`` and ``links``.
 
-    ``groups`` lists, in order, the ids ``a`` and ``b`` of both tokenizers between two shared ends.
-    ``links`` holds one number per overlap (see ``LINK_BASE``). Special tokens written in a text
+    ``groups`` lists, in order, the ids of both tokenizers between two shared ends, as in
+    ``a1,a2|b1;a3|b2,b3``. ``links`` holds one number per overlap (see ``LINK_BASE``). Special tokens written in a text
     are plain text, and the text is read with one space before it. Null and empty texts, and
     those that the pieces do not spell byte for byte, have no tokens. Existing columns of the
     added names are replaced.
     """
     sent = df.sparkSession.sparkContext.broadcast(pair or tokenizer_pair())
-    whole = df.drop("n_a", "n_b", "groups", "links")
+    whole = df.drop("n_a", "n_b", "n_groups", "groups", "links")
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(sent.value)
-        for part in parts:
-            added = aligner.align(part.column(text).to_pylist())
+        for part in joined_batches(parts, BATCH_BYTES):
+            added = aligner.align(part.column(text))
             yield pa.RecordBatch.from_arrays([*part.columns, *added.values()], names=[*part.schema.names, *added])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in whole.schema)
-    added = "n_a long, n_b long, groups array<struct<a: array<int>, b: array<int>>>, links array<long>"
+    added = "n_a long, n_b long, n_groups long, groups string, links array<long>"
     return whole.mapInArrow(batches, f"{columns}, {added}")
 
 
@@ -167,10 +228,22 @@ def link_counts(links: DataFrame) -> DataFrame:
     return counts.join(most, "second").select("link", "count", (F.col("count") == F.col("most")).alias("best"))
 
 
-def groups_text(groups: str = "groups") -> F.Column:
-    """Groups as text: ``a1,a2|b1;a3|b2,b3``."""
-    ids = lambda c: F.array_join(c.cast("array<string>"), ",")
-    return F.array_join(F.transform(groups, lambda g: F.concat(ids(g["a"]), F.lit("|"), ids(g["b"]))), ";")
+def _link_sums(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per text: how many of its links are ``best``, and the counts of its links added up.
+
+    Counts of frequent links go to every task; only texts' rare links are shuffled to theirs.
+    """
+    all_links = counts.agg(F.sum("count")).first()[0] or 0
+    frequent = F.col("count") > all_links * FREQUENT_SHARE
+    each = texts.select("text_key", F.explode("links").alias("link"))
+    sent = F.broadcast(counts.where(frequent))
+    rare = each.join(sent, "link", "left_anti").join(counts.where(~frequent), "link")
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("text_key").agg(F.count_if("best").alias("n_best"), F.sum("count").alias("count_sum"))
+
+    both = summed(each.join(sent, "link")).unionByName(summed(rare))
+    return both.groupBy("text_key").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
 
 
 def alignment_measures(docs: DataFrame, path: str, pair: TokenizerPair | None = None) -> DataFrame:
@@ -186,17 +259,14 @@ def alignment_measures(docs: DataFrame, path: str, pair: TokenizerPair | None =
     keyed = docs.select("doc_id", F.when(has_text, F.sha2("text", 256)).alias("text_key"))
     distinct = docs.where(has_text).groupBy("text").agg(F.count("*").alias("copies"))
     align(distinct, pair=pair).select(
-        F.sha2("text", 256).alias("text_key"), "copies", "n_a", "n_b", "links",
-        F.size("groups").cast("long").alias("n_groups"),
+        F.sha2("text", 256).alias("text_key"), "copies", "n_a", "n_b", "n_groups", "links",
         F.size("links").cast("long").alias("n_links"),
-        F.when(F.col("n_a") > 0, F.sha2(groups_text(), 256)).otherwise("").alias("groups_sha256"),
+        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
     ).write.parquet(f"{path}/texts")
     texts = spark.read.parquet(f"{path}/texts")
 
-    # Written first, so that its true size decides whether it is broadcast or the links are shuffled to it.
     link_counts(texts).write.parquet(f"{path}/link_counts")
-    counted = texts.select("text_key", F.explode("links").alias("link")).join(spark.read.parquet(f"{path}/link_counts"), "link")
-    sums = counted.groupBy("text_key").agg(F.count_if("best").alias("n_best"), F.sum("count").alias("count_sum"))
+    sums = _link_sums(texts, spark.read.parquet(f"{path}/link_counts"))
     texts.drop("links").join(sums, "text_key", "left").write.parquet(f"{path}/measures")
     measures = spark.read.parquet(f"{path}/measures")
 
