@@ -2,8 +2,10 @@
 
 A candidate is any long unbroken run of letters and digits. Identifiers, card numbers and
 long words look like that too, so a forest judges each by its length, its changes between
-letters, capitals and digits, how much of it common words cover, the path it comes from and the
-word before it. Everything runs as SQL expressions within the row that holds the text.
+letters, capitals and digits, its vowels, how much of it common words cover, the path it comes from
+and the word before it. It learns from findings labelled by how they were made: keys and tokens of
+several formats, with and without a telling name, and the harmless values that resemble them.
+Everything runs as SQL expressions within the row that holds the text.
 """
 
 from __future__ import annotations
@@ -18,17 +20,44 @@ from pyspark.sql import functions as F
 
 from gaugeworks.llm.corpus import corpus_table
 
-#: The forest learns from about this many findings of each label, and from this many common words.
-TRAINING_FINDINGS, COMMON_WORDS = 10_000, 300
+#: The forest learns from this many findings, and from this many common words.
+TRAINING_FINDINGS, COMMON_WORDS = 20_000, 300
 TREES, DEPTH, SEED = 20, 6, 7
 MASK = "[SECRET]"
 
 _VALUE = r"[A-Za-z0-9][A-Za-z0-9+/_-]{15,}+={0,2}"
 _FOUND = rf"(?<![A-Za-z0-9+/_-])(?:\w++[^\w+/-]{{1,5}}+)?{_VALUE}"
 _CREDENTIAL = r"(?i)(token|secret|passw|pwd|passphrase|credential|bearer|auth|api_?key|access_?key|private_?key|^key$)"
+_DIGEST = r"(?i)^(commit|rev|revision|sha\d*|md5|hash|digest|checksum|integrity|etag|uuid|guid)$"
 _PLACEHOLDER = r"(?i)(test|example|sample|dummy|fixture|mock|placeholder|docs?/)"
-FEATURES = ("length", "digits", "capitals", "changes", "covered", "named", "placeholder")
-
+FEATURES = ("length", "digits", "capitals", "changes", "vowels", "covered", "named", "digest", "placeholder")
+
+#: SQL for made-up values, by the format of the secret. ``hex`` holds 64 random hexadecimal digits, ``mixed``
+#: about 80 random letters and digits.
+_SECRETS = (
+    "concat('AKIA', substr(upper(regexp_replace(mixed, '[0189]', '')), 1, 16))",
+    "concat('ghp_', substr(mixed, 1, 36))",
+    "concat('sk_live_', substr(mixed, 1, 24))",
+    "substr(mixed, 1, 40)",
+    "substr(mixed, 1, 20 + id % 12)",
+)
+#: Secrets only after the name of a credential; elsewhere such values are digests and row keys.
+_NAMED_SECRETS = ("hex", "substr(hex, 1, 40)", "substr(hex, 1, 32)", "upper(substr(hex, 1, 40))", "substr(hex, 1, 16 + id % 10)")
+#: Harmless whatever comes before them. ``prose`` holds syllables of ordinary words.
+_HARMLESS = (
+    "substr(translate(hex, 'abcdef', '012345'), 1, 16 + id % 5)",
+    "substr(prose, 1, 16 + id % 20)",
+    "upper(substr(prose, 1, 16 + id % 20))",
+    "initcap(substr(prose, 1, 16 + id % 20))",
+    "concat(initcap(substr(prose, 1, 7)), initcap(substr(prose, 9, 6)), initcap(substr(prose, 17, 5)), id % 10)",
+    "concat(substr(prose, 1, 6), '/', substr(prose, 9, 7), '/', substr(prose, 19, 5), '-', 2000 + id % 30)",
+    "concat(upper(substr(prose, 1, 6)), '_', upper(substr(prose, 9, 7)), '_', upper(substr(prose, 19, 4)), '_', id % 100)",
+    "concat(2000 + id % 30, '-0', 1 + id % 9, '-1', id % 10, '-', substr(prose, 1, 9))",
+)
+_CREDENTIAL_NAMES = ("token", "password", "api_key", "SECRET", "auth", "access_key", "passwd", "Bearer")
+_DIGEST_NAMES = ("commit", "sha256", "md5", "digest", "checksum", "uuid")
+_PLAIN_NAMES = ("the", "order", "value", "id", "von", "was", "file", "les")
+_SYLLABLES = ("tion", "er", "the", "an", "hen", "ment", "sch", "ung", "re", "es", "con", "la", "de", "ing", "lich", "to")
 
 @dataclass(frozen=True)
 class Forest:
@@ -63,8 +92,10 @@ def _described(found: Column, path: Column, words: tuple[str, ...]) -> Column:
         (F.length(F.regexp_replace(value, "[^0-9]", "")) / size).alias("digits"),
         (F.length(F.regexp_replace(value, "[^A-Z]", "")) / size).alias("capitals"),
         (F.length(kinds) / size).alias("changes"),
+        (F.length(F.regexp_replace(value, "(?i)[^aeiou]", "")) / size).alias("vowels"),
         (1 - F.length(rest) / size).alias("covered"),
         before.rlike(_CREDENTIAL).cast("double").alias("named"),
+        before.rlike(_DIGEST).cast("double").alias("digest"),
         F.coalesce(path, F.lit("")).rlike(_PLACEHOLDER).cast("double").alias("placeholder"),
     )
 
@@ -74,28 +105,41 @@ def _candidates(text: Column, path: Column, words: tuple[str, ...]) -> Column:
     return F.transform(found, lambda x: _described(x, path, words))
 
 
-def _label(finding: Column) -> Column:
-    """1 or 0 where the format of a finding settles what it is, else null.
-
-    A random-looking value assigned to something named like a credential is a secret; a plain
-    number, a run of letters and anything with a placeholder's path is not.
-    """
-    mixed = (finding.digits > 0.1) & (finding.digits < 0.95) & (finding.changes > 0.2)
-    harmless = (finding.digits == 1) | (finding.digits == 0) | (finding.placeholder == 1)
-    return F.when(harmless, 0.0).when(mixed & (finding.named == 1), 1.0)
+def findings_in(labelled: DataFrame, words: tuple[str, ...], text: str = "text", path: str = "path") -> DataFrame:
+    """Training rows from labelled texts: ``FEATURES`` and ``label`` (1 for a secret, else 0) of each text's candidates."""
+    each = labelled.select("label", F.explode(_candidates(F.col(text), F.col(path), words)).alias("finding"))
+    return each.select(*[f"finding.{name}" for name in FEATURES], F.col("label").cast("double").alias("label"))
 
 
-def labelled_findings(docs: DataFrame, words: tuple[str, ...], text: str = "text", path: str = "source") -> DataFrame:
-    """Training rows from documents: ``FEATURES`` and ``label`` of every candidate whose format settles it.
+def labelled_examples(spark: SparkSession, rows: int = TRAINING_FINDINGS) -> DataFrame:
+    """``rows`` made-up texts with one candidate each: ``id``, ``text``, ``path`` and ``label``, the same on every call.
 
-    A harmless value is also shown as if it followed the name of a credential, since that would
-    not make it a secret.
+    The label follows from how the value was made. Nothing under a placeholder's path is a secret, nor
+    is anything that is called a digest.
     """
-    each = docs.select(F.explode(_candidates(F.col(text), F.col(path), words)).alias("finding"))
-    each = each.withColumn("label", _label(F.col("finding"))).where("label is not null")
-    shown = F.when(F.col("label") == 0, F.array("finding.named", F.lit(1.0))).otherwise(F.array("finding.named"))
-    each = each.select("finding.*", "label", F.explode(shown).alias("_shown"))
-    return each.withColumn("named", F.col("_shown")).drop("_shown")
+
+    def one_of(choices: tuple[str, ...], salt: int) -> str:
+        return f"element_at(array({', '.join(choices)}), cast(1 + pmod(xxhash64(id, {salt}), {len(choices)}) as int))"
+
+    def quoted(names: tuple[str, ...]) -> tuple[str, ...]:
+        return tuple(f"'{name}'" for name in names)
+
+    random = spark.range(rows).selectExpr("id", "sha2(concat('a', id), 256) AS hex", "sha2(concat('b', id), 256) AS more")
+    made = random.selectExpr(
+        "id", "hex",
+        "regexp_replace(concat(base64(unhex(hex)), base64(unhex(more))), '[^A-Za-z0-9]', '') AS mixed",
+        f"concat_ws('', transform(sequence(1, 24), n -> element_at(array({', '.join(quoted(_SYLLABLES))}), "
+        f"cast(1 + pmod(xxhash64(id, n), {len(_SYLLABLES)}) as int)))) AS prose",
+        "pmod(xxhash64(id, 1), 100) AS kind", "pmod(xxhash64(id, 2), 100) AS neighbour",
+        "if(pmod(xxhash64(id, 3), 20) = 0, 'docs/example', 'app') AS path",
+    ).selectExpr(
+        "*",
+        f"CASE WHEN kind < 30 THEN {one_of(_SECRETS, 4)} WHEN kind < 60 THEN {one_of(_NAMED_SECRETS, 5)} ELSE {one_of(_HARMLESS, 6)} END AS value",
+        f"CASE WHEN neighbour < 45 THEN {one_of(quoted(_CREDENTIAL_NAMES), 7)} "
+        f"WHEN neighbour < 60 THEN {one_of(quoted(_DIGEST_NAMES), 8)} ELSE {one_of(quoted(_PLAIN_NAMES), 9)} END AS name",
+    )
+    secret = "path = 'app' AND (kind < 30 AND NOT neighbour BETWEEN 45 AND 59 OR kind BETWEEN 30 AND 59 AND neighbour < 45)"
+    return made.selectExpr("id", "concat(name, ' = ', value) AS text", "path", f"int({secret}) AS label")
 
 
 def common_words(docs: DataFrame, text: str = "text", most: int = COMMON_WORDS) -> tuple[str, ...]:
@@ -132,25 +176,10 @@ def train(findings: DataFrame, words: tuple[str, ...] = ()) -> Forest:
     return Forest(words, tuple(_read_tree(tree.splitlines()) for tree in trees))
 
 
-def drawn_findings(findings: DataFrame, most: int = TRAINING_FINDINGS) -> DataFrame:
-    """About ``most`` training rows of each label, however rare it is among all findings.
-
-    Findings with equal ``FEATURES`` are counted together. Where a label has more than ``most``
-    kinds of them, a hash chooses; each chosen kind is repeated in proportion to its count, so
-    that both labels weigh about the same.
-    """
-    kinds = findings.groupBy(*FEATURES, "label").count().checkpoint()
-    sizes = kinds.groupBy("label").agg(F.count("*").alias("_kinds"), F.sum("count").alias("_all"))
-    chosen = F.pmod(F.xxhash64(*FEATURES), F.lit(1_000_000)) < 1e6 * most / F.col("_kinds")
-    copies = F.ceil(F.col("count") / F.col("_all") * most).cast("int")
-    rows = kinds.join(F.broadcast(sizes), "label").where(chosen)
-    return rows.select(*FEATURES, "label", F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy")).drop("_copy")
-
-
 def learn(docs: DataFrame) -> Forest:
-    """Train on the candidates of all documents whose format settles them, a bounded number of each label."""
+    """Train on the labelled examples, with the common words of all documents as the dictionary."""
     words = common_words(docs)
-    return train(drawn_findings(labelled_findings(docs, words)).checkpoint(), words)
+    return train(findings_in(labelled_examples(docs.sparkSession), words).checkpoint(), words)
 
 
 def with_secrets(df: DataFrame, forest: Forest, text: str = "text", path: str = "source", out: str = "secrets") -> DataFrame:

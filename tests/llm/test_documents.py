@@ -222,3 +222,17 @@ def test_rare_secrets_reach_the_forest(spark):
     assert forest.words == ("order", "token")
     found = secret_scan.with_secrets(docs, forest).where(F.size("secrets") > 0).collect()
     assert {r["doc_id"]: r["secrets"][0]["value"] for r in found} == secret
+
+
+def test_forest_on_held_out_findings(spark):
+    """Precision and recall over examples that the forest has not seen, also for secrets without a telling name."""
+    words = ("the", "tion")
+    examples = secret_scan.labelled_examples(spark, 12_000)
+    forest = secret_scan.train(secret_scan.findings_in(examples.where("id % 4 <> 2"), words).checkpoint(), words)
+    held_out = secret_scan.with_secrets(examples.where("id % 4 = 2"), forest, path="path").withColumn("found", F.size("secrets") > 0)
+    unnamed = ~F.lower("text").rlike("^(token|pass|api_key|secret|auth|access|bearer)")
+    rows = held_out.groupBy("found", "label", unnamed.alias("unnamed")).count().collect()
+    count = lambda **want: sum(r["count"] for r in rows if all(r[k] == v for k, v in want.items()))
+    assert count(found=True, label=1) / count(found=True) > 0.97
+    assert count(found=True, label=1) / count(label=1) > 0.97
+    assert count(found=True, label=1, unnamed=True) / count(label=1, unnamed=True) > 0.95
