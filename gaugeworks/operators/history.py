@@ -2,9 +2,9 @@
 
 A history table holds one row per version of a key: the fields of the item that opened
 the version, ``valid_from`` and ``valid_to`` (NULL while open). Applying a load joins the
-open versions to the load's items on the key (one shuffle on the key); closed versions
-pass through untouched, so the work per load grows with the number of keys, not with the
-length of the history.
+open versions to the load's items on the key (one shuffle on the key); versions closed
+earlier are neither read nor written, so the work per load grows with the number of keys,
+not with the length of the history.
 """
 
 from __future__ import annotations
@@ -60,28 +60,26 @@ def same_fields(fields: list[str], json_fields: tuple[str, ...], left: str, righ
     return reduce(lambda x, y: x & y, conds)
 
 
-def apply_load(
-    history: DataFrame | None,
+def load_versions(
+    open_: DataFrame | None,
     items: DataFrame,
     loaded_at,
     key: str,
     fields: list[str],
     json_fields: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Merge one load into the history.
+    """The versions a load leaves open, and those it closes, from the versions open before it.
 
     A new key opens a version at ``loaded_at``; a key whose fields differ from its open
     version closes that version at ``loaded_at`` and opens a new one; unchanged keys and
     keys absent from the load stay as they are. ``items`` must hold distinct items with
-    distinct keys (see :func:`check_unique_items`).
+    distinct keys (see :func:`check_unique_items`). ``open_`` is None before the first load.
     """
     at = F.lit(loaded_at).cast("timestamp")
     incoming = distinct_items(items.select(*fields), key)
-    if history is None:
+    if open_ is None:
         return incoming.select(*fields, at.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"))
 
-    closed = history.where(F.col("valid_to").isNotNull())
-    open_ = history.where(F.col("valid_to").isNull())
     j = open_.alias("o").join(incoming.alias("i"), F.col(f"o.{key}") == F.col(f"i.{key}"), "full_outer")
     has_o = F.col(f"o.{key}").isNotNull()
     has_i = F.col(f"i.{key}").isNotNull()
@@ -104,8 +102,7 @@ def apply_load(
         ),
         lambda v: v.isNotNull(),
     )
-    merged = j.select(F.inline(versions))
-    return closed.select(*fields, *VALIDITY).unionByName(merged)
+    return j.select(F.inline(versions))
 
 
 def open_versions(history: DataFrame) -> DataFrame:
@@ -170,7 +167,7 @@ def history_from_loads(
     is the key's first or its fields differ from the previous appearance, and a version
     ends where the next one opens. The window runs per key over that key's appearances
     (at most one per load), so a partition never holds more than the load count per key.
-    Equal to folding :func:`apply_load` over the loads.
+    Equal to applying the loads one by one with :func:`load_versions`.
     """
     distinct = distinct_items(items.select("loaded_at", *fields), key)
     by_key = Window.partitionBy(key).orderBy("loaded_at")

@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType, TimestampType
 
 from gaugeworks.functions.expressions import utc_date
 from gaugeworks.operators import dimensions, facts, history, marts, quality, staging
@@ -42,31 +43,43 @@ def build_history(
     fields: list[str],
     json_fields: tuple[str, ...] = (),
     times: list | None = None,
-    start: DataFrame | None = None,
 ) -> DataFrame:
     """Apply loads to a history in time order, writing the history after each load.
 
     ``items`` holds the staged items of the loads with their ``loaded_at``. They are
     written once, partitioned by load, so each load reads only its own partition; a load
     with two different items under one key fails the job before the history is written.
+
+    Each load adds one folder to the history, with the versions it closed and those open after
+    it; no earlier folder is read again, but for the open versions of the last load, or
+    rewritten. :func:`stored_history` puts the history together.
     """
+    spark = items.sparkSession
     stamp = F.date_format("loaded_at", "yyyyMMdd'T'HHmmss.SSSSSS")
     staged = replace_table(items.withColumn("load_stamp", stamp), f"{path}.items", ["load_stamp"])
     history.check_unique_items(staged.drop("load_stamp"), key, fields)
-    if times is None:
-        times = _instants(staged)
-    current = start
-    for t in times:
+    validity = [StructField(c, TimestampType()) for c in history.VALIDITY]
+    schema = StructType([*items.select(*fields).schema.fields, *validity])
+    marked = StructType([*schema.fields, StructField("open", BooleanType())])
+    open_ = None
+    for number, t in enumerate(_instants(staged) if times is None else times):
         one = staged.where(F.col("load_stamp") == F.date_format(F.lit(t).cast("timestamp"), "yyyyMMdd'T'HHmmss.SSSSSS"))
-        batch = one.select(*fields)
-        current = replace_table(history.apply_load(current, batch, t, key, fields, json_fields), path)
-    if current is None:
-        spark = items.sparkSession
-        schema = items.select(*fields).schema
-        for c in history.VALIDITY:
-            schema = schema.add(c, "timestamp")
-        current = spark.createDataFrame([], schema)
-    return current
+        versions = history.load_versions(open_, one.select(*fields), t, key, fields, json_fields)
+        folder = f"{path}/load={number}"
+        versions.withColumn("open", F.col("valid_to").isNull()).write.mode("overwrite").partitionBy("open").parquet(folder)
+        open_ = spark.read.schema(marked).parquet(folder).where("open").drop("open")
+    return spark.createDataFrame([], schema) if open_ is None else stored_history(spark, path, schema, number)
+
+
+def stored_history(spark: SparkSession, path: str, schema: StructType, load: int) -> DataFrame:
+    """The history that :func:`build_history` wrote, as it stood after load number ``load`` (from 0).
+
+    Versions closed by any load so far, and those open after this one; other folders are not read.
+    A version that a later load closed appears as open, as it was then.
+    """
+    columns = StructType([*schema.fields, StructField("load", IntegerType()), StructField("open", BooleanType())])
+    stored = spark.read.schema(columns).parquet(path)
+    return stored.where((F.col("load") <= load) & (~F.col("open") | (F.col("load") == load))).select(*schema.names)
 
 
 def rebuild_history(

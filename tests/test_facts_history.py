@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeworks.operators import facts, history
+from gaugeworks.plans import warehouse
 
 T0 = dt.datetime(2026, 2, 27, 0, 0)
 F1 = dt.datetime(2026, 2, 27, 0, 0, 40)
@@ -86,8 +87,10 @@ def _fold(spark, rows):
     current = None
     for t in sorted({r[0] for r in rows}):
         batch = items.where(F.col("loaded_at") == F.lit(t)).select(*FIELDS)
-        current = history.apply_load(current, batch, t, "notation", FIELDS, ("label", "lat"))
-        current = spark.createDataFrame(current.collect(), current.schema)
+        before = [] if current is None else current.where("valid_to IS NOT NULL").collect()
+        open_ = None if current is None else history.open_versions(current)
+        versions = history.load_versions(open_, batch, t, "notation", FIELDS, ("label", "lat"))
+        current = spark.createDataFrame(before + versions.collect(), versions.schema)
     return current
 
 
@@ -142,3 +145,15 @@ def test_as_of_picks_the_version_valid_at_an_instant(spark):
     h = _fold(spark, LOADS)
     at = sorted((r["notation"], r["label"]) for r in history.as_of(h, dt.datetime(2025, 6, 1)).collect())
     assert at == [("S1", '["A", "B"]'), ("S2", "weir")]
+
+
+def test_stored_history_appends_closed_versions(spark, scratch_dir):
+    """The written history equals the one-pass history, also as of an earlier load, and no load rewrites files."""
+    path = f"{scratch_dir}/history"
+    stored = warehouse.build_history(_items(spark, LOADS), path, "notation", FIELDS, ("label", "lat"))
+    assert _rows(stored) == _rows(history.history_from_loads(_items(spark, LOADS), "notation", FIELDS, ("label", "lat")))
+    earlier = [row for row in LOADS if row[0] in (L1, L2)]
+    assert _rows(warehouse.stored_history(spark, path, stored.schema, 1)) == _rows(_fold(spark, earlier))
+    closed = spark.read.parquet(path).where("NOT open").groupBy("load").count().collect()
+    assert {r["load"]: r["count"] for r in closed} == {1: 1, 2: 1}
+    assert warehouse.build_history(_items(spark, LOADS).limit(0), f"{path}-empty", "notation", FIELDS).count() == 0
