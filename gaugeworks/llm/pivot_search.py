@@ -3,8 +3,9 @@
 A vector is represented by its nearest pivots in order of nearness. Near vectors see the pivots
 in nearly the same order, so candidates are ranked by the footrule distance: the sum, over
 the query's pivots, of how far each has moved in the candidate's order. Inverted files hold, per
-pivot, the vectors that list it and at which place, so only vectors sharing a pivot are met.
-The best candidates are compared exactly.
+pivot, at which place each vector lists it. Vectors list half of the pivots: with shorter lists, a
+query would meet fewer vectors but miss too many of its neighbours. So every vector of a block
+is ranked, and the best candidates are compared exactly.
 """
 
 from __future__ import annotations
