@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.operators import archive, feeds, marts, nearby, reports, series, timeline
-from gaugeworks.plans.warehouse import DEFAULT_NOW, Warehouse
+from gaugeworks.operators import archive, facts, feeds, marts, nearby, reports, screening, series, timeline
+from gaugeworks.plans.warehouse import DEFAULT_NOW, Warehouse, write_fact
 from gaugeworks.sources.tables import replace_table
 
 # SQL stating the same result (DuckDB dialect, session time zone UTC) over the landed feed tables
@@ -170,6 +170,29 @@ def high_level_episodes(spark: SparkSession, base: str, pct: float = 95) -> Data
     return series.high_episodes(series.numbers_of(wh.fact, wh.measures.where("parameter = 'level'")), pct)
 
 
+def _sampled_readings(wh: Warehouse) -> DataFrame:
+    """The finite readings of all measures that report a value at a point in time."""
+    wh.prefetch("measures", "fact")
+    return screening.finite(series.numbers_of(wh.fact, wh.measures.where("valueType = 'instantaneous'")))
+
+
+def hourly_series(spark: SparkSession, base: str, max_gap: float = 6) -> DataFrame:
+    """All point-in-time measures on one hourly time axis; gaps of up to ``max_gap`` hours are filled."""
+    return screening.hourly(_sampled_readings(_wh(spark, base)), max_gap)
+
+
+def screen_readings(spark: SparkSession, base: str, factor: float = 5, stuck_hours: float = 24) -> DataFrame:
+    """Set spikes and stuck values apart: a table of the faulty readings, and a screened fact without them.
+
+    The stored fact stays as it is. Returns the faulty readings.
+    """
+    wh = _wh(spark, base)
+    stepped = replace_table(screening.steps(_sampled_readings(wh)), wh.path("reading_steps"))
+    faulty = replace_table(screening.faults(stepped, factor, stuck_hours), wh.path("faulty_readings"))
+    write_fact(wh.fact.join(faulty.select(*facts.KEY), facts.KEY, "left_anti").select(*wh.fact.columns), wh.path("fct_readings_screened"))
+    return faulty
+
+
 def dead_station_substitutes(spark: SparkSession, base: str, now=DEFAULT_NOW) -> DataFrame:
     """For each dead station and parameter it measured, the nearest station still reporting that parameter."""
     wh = _wh(spark, base, now)
