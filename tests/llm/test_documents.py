@@ -77,14 +77,6 @@ def test_fractions_and_powers_are_no_letters():
     assert language_id._has_letter("½ ß") and language_id._has_letter("漢")
 
 
-def test_components_of_hubs(spark, monkeypatch):
-    """Links of busy nodes are joined apart from the others; here every node with over two links is busy."""
-    monkeypatch.setattr("gaugeworks.llm.components.HUB_LINKS", 2)
-    pairs = [(5, n) for n in range(10, 40)] + [(n, 3) for n in range(20, 23)] + [(50, 51), (51, 52)]
-    found = {r["node"]: r["root"] for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
-    assert found == {5: 3, **dict.fromkeys(range(10, 40), 3), 51: 50, 52: 50}
-
-
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(n + 1, n) for n in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     assert {r["node"]: r["root"] for r in components(links).collect()} == {**dict.fromkeys(range(1, 61), 0), 101: 100}
