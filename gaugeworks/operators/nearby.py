@@ -51,3 +51,21 @@ def nearest(asked: DataFrame, places: DataFrame, first_cell: float = FIRST_CELL)
     if not found:
         return asked.select("id", "kind", F.lit(None).cast(placed.schema["place"].dataType).alias("place"), F.lit(None).cast("double").alias("distance"))
     return asked.select("id", "kind").join(reduce(DataFrame.unionByName, found), ["id", "kind"], "left")
+
+
+def within(asked: DataFrame, places: DataFrame, most: float) -> DataFrame:
+    """Every row of ``asked`` (``id``, ``x``, ``y``) with each of ``places`` (``place``, ``x``, ``y``) at most ``most`` metres away.
+
+    Returns ``id``, ``place`` and ``distance``; rows without coordinates meet none. Only places in a row's
+    own cell of a grid and the eight around it are measured.
+    """
+    cell = float(most) or 1.0
+    number = lambda c, step: F.floor(F.col(c).cast("double") / cell) + step
+    around = F.expr("sequence(-1, 1)")
+    looking = asked.withColumn("dx", F.explode(around)).withColumn("dy", F.explode(around))
+    looking = looking.select("id", "x", "y", number("x", F.col("dx")).alias("cx"), number("y", F.col("dy")).alias("cy"))
+    zero = F.lit(0)
+    filed = places.select("place", F.col("x").alias("px"), F.col("y").alias("py"), number("x", zero).alias("cx"), number("y", zero).alias("cy"))
+    away = [F.col(a).cast("double") - F.col(b).cast("double") for a, b in (("x", "px"), ("y", "py"))]
+    met = looking.join(filed, ["cx", "cy"]).withColumn("distance", F.sqrt(away[0] * away[0] + away[1] * away[1]))
+    return met.where(F.col("distance") <= most).select("id", "place", "distance")
