@@ -5,6 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A node with more than one in this many links is a hub; so there are never more hubs than that.
+HUB_SHARE = 1000
+
+
+def _with_top(links: DataFrame, tops: DataFrame, most: int) -> DataFrame:
+    """``links`` (``node``, ``root``) with the ``top`` of their node from ``tops``, which counts each node's links as ``n``.
+
+    Hubs, which have more than ``most``, are sent to every task, so that their links are never brought together.
+    """
+    hubs = F.broadcast(tops.where(F.col("n") > most).drop("n"))
+    others = links.join(hubs, "node", "left_anti").join(tops.where(F.col("n") <= most).drop("n"), "node")
+    return links.join(hubs, "node").unionAll(others)
+
 
 def components(links: DataFrame) -> DataFrame:
     """The component of every linked node: columns ``node`` and ``root``, its smallest node.
@@ -13,19 +26,20 @@ def components(links: DataFrame) -> DataFrame:
     and with any repeats; a node without links has no row. Each pass hangs the larger
     neighbours of a node onto its smallest one, then does the same for the smaller ones
     (large-star and small-star), until every node points straight at its root. The number of
-    passes grows with the logarithm of the longest path. Every pass is checkpointed, and a
-    node with very many neighbours is met by partial minima before the shuffle.
+    passes grows with the logarithm of the longest path. Every pass is checkpointed. The smallest
+    neighbour is found by partial minima before the shuffle, and then joined to a hub's links in place.
     """
     larger = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     edges = links.where("a <> b").select(*larger).distinct().checkpoint()
     while True:
         both = edges.unionAll(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        smallest = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("top"))
-        hung = both.where("root > node").join(smallest, "node").select(F.col("root").alias("node"), F.col("top").alias("root"))
+        most = 2 * edges.count() // HUB_SHARE
+        smallest = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("top"), F.count("*").alias("n")).checkpoint()
+        hung = _with_top(both.where("root > node"), smallest, most).select(F.col("root").alias("node"), F.col("top").alias("root"))
         hung = hung.unionAll(smallest.where("top < node").select("node", F.col("top").alias("root"))).distinct().checkpoint()
 
-        lowest = hung.groupBy("node").agg(F.min("root").alias("top"))
-        moved = hung.join(lowest, "node").where("root > top").select(F.col("root").alias("node"), F.col("top").alias("root"))
+        lowest = hung.groupBy("node").agg(F.min("root").alias("top"), F.count("*").alias("n")).checkpoint()
+        moved = _with_top(hung, lowest, most).where("root > top").select(F.col("root").alias("node"), F.col("top").alias("root"))
         following = moved.unionAll(lowest.select("node", F.col("top").alias("root"))).distinct().checkpoint()
 
         # Finished when each node has one root and no root hangs below another.
