@@ -5,18 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A node with more than one in this many links is a hub; so there are never more hubs than that.
-HUB_SHARE = 1000
-
-
-def _with_top(links: DataFrame, tops: DataFrame, most: int) -> DataFrame:
-    """``links`` (``node``, ``root``) with the ``top`` of their node from ``tops``, which counts each node's links as ``n``.
-
-    Hubs, which have more than ``most``, are sent to every task, so that their links are never brought together.
-    """
-    hubs = F.broadcast(tops.where(F.col("n") > most).drop("n"))
-    others = links.join(hubs, "node", "left_anti").join(tops.where(F.col("n") <= most).drop("n"), "node")
-    return links.join(hubs, "node").unionAll(others)
+from gaugeworks.operators.hot_keys import join_hot
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -33,13 +22,13 @@ def components(links: DataFrame) -> DataFrame:
     edges = links.where("a <> b").select(*larger).distinct().checkpoint()
     while True:
         both = edges.unionAll(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        most = 2 * edges.count() // HUB_SHARE
+        total = 2 * edges.count()
         smallest = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("top"), F.count("*").alias("n")).checkpoint()
-        hung = _with_top(both.where("root > node"), smallest, most).select(F.col("root").alias("node"), F.col("top").alias("root"))
+        hung = join_hot(both.where("root > node"), smallest, "node", total).select(F.col("root").alias("node"), F.col("top").alias("root"))
         hung = hung.unionAll(smallest.where("top < node").select("node", F.col("top").alias("root"))).distinct().checkpoint()
 
         lowest = hung.groupBy("node").agg(F.min("root").alias("top"), F.count("*").alias("n")).checkpoint()
-        moved = _with_top(hung, lowest, most).where("root > top").select(F.col("root").alias("node"), F.col("top").alias("root"))
+        moved = join_hot(hung, lowest, "node", total).where("root > top").select(F.col("root").alias("node"), F.col("top").alias("root"))
         following = moved.unionAll(lowest.select("node", F.col("top").alias("root"))).distinct().checkpoint()
 
         # Finished when each node has one root and no root hangs below another.
