@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from gaugeworks.llm import golay
 from gaugeworks.llm.corpus import NUMBER_ROWS, TEXT_ROWS, batch_rows, corpus_table
 from gaugeworks.operators.components import components
+from gaugeworks.operators.hot_keys import join_hot
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -202,18 +203,19 @@ def near_copies(
     spark = df.sparkSession
     prints = fingerprints(df.select(key, text), text, shingle_words).checkpoint()
     batch_rows(spark, NUMBER_ROWS)
-    first = prints.groupBy("fingerprint").agg(F.min(key).alias("first"))
+    first = prints.groupBy("fingerprint").agg(F.min(key).alias("first"), F.count("*").alias("n"))
     members = components(_links(first.select("fingerprint"), max_bits, block))
     batch_rows(spark, TEXT_ROWS)
 
     members = members.unionAll(members.select(F.col("root").alias("node"), "root").distinct())
-    linked = members.withColumnRenamed("node", "fingerprint").join(first, "fingerprint")
-    smallest = linked.groupBy("root").agg(F.min("first").alias("smallest"))
-    linked = members.withColumnRenamed("node", "fingerprint").join(smallest, "root").drop("root")
+    members = members.withColumnRenamed("node", "fingerprint")
+    linked = members.join(first.drop("n"), "fingerprint")
+    smallest = linked.groupBy("root").agg(F.min("first").alias("smallest"), F.count("*").alias("n")).checkpoint()
+    linked = join_hot(members, smallest, "root", members.count()).drop("root")
     named = first.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("smallest", "first").alias("component_id")
-    )
-    return prints.join(named, "fingerprint").select(key, "fingerprint", "component_id")
+        "fingerprint", F.coalesce("smallest", "first").alias("component_id"), "n"
+    ).checkpoint()
+    return join_hot(prints, named, "fingerprint", prints.count()).select(key, "fingerprint", "component_id")
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
