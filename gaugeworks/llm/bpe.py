@@ -38,7 +38,7 @@ Batches = Iterator[pa.RecordBatch]
 #: One character that stands for the end of a word inside the automaton; no byte maps to it.
 _MARK = "\n"
 #: Distinct words, and distinct pieces of them, that a worker remembers before it starts afresh.
-_REMEMBERED = 600_000
+_REMEMBERED = 300_000
 _NEVER = 2**40
 
 
@@ -96,7 +96,7 @@ class Vocabulary:
         self._ranks, self._made_by = dict(zip(keys.tolist(), range(len(rules)))), rules[:, 2].tolist()
 
         self._fits: dict[int, bool] = {}
-        self._known_pieces = WordMemory(self._piece_tokens, _REMEMBERED)
+        self._known_pieces = WordMemory(self._piece_tokens, _REMEMBERED // 3)  # asked only for unknown words
         self._known_words = WordMemory(self._word_tokens, _REMEMBERED)
 
     @cached_property
