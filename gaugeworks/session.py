@@ -21,6 +21,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     # The default timestamp type of Parquet files carries no statistics to skip row groups by.
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Readings take a few bytes each in a file and a few hundred in a task that sorts or groups
+    # them. By default a task reads 128 MB of files and 64 MB of a shuffle, which is millions of readings.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1m")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m")
     # Listing a date-partitioned table runs one task per folder by default; a task per
     # core is enough and keeps the listing of a year of days cheap.
     if spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", "10000") == "10000":
