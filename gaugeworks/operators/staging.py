@@ -1,7 +1,8 @@
 """Staging: flatten landed responses into one row per item and clean the keys and values.
 
-Every function here is a narrow transformation (no shuffle): it runs where the pages or
-archive lines already sit, and only the needed item fields are read from Parquet.
+Pages and archive lines are staged where they already sit (no shuffle), and only the needed item
+fields are read from Parquet. Polls are few rows with long lists, often in one file, so they
+are dealt out to the tasks before their lists are flattened.
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ def stage_readings(polls: DataFrame, prefix: str = MEASURE_PREFIX, keep_poll: bo
     are kept, for choosing among repeats.
     """
     extra = ["poll_id", "fetched_at"] if keep_poll else []
-    flat = polls.where(F.col("items").isNotNull()).select(*extra, F.inline("items"))
+    flat = polls.where(F.col("items").isNotNull()).repartition("poll_id").select(*extra, F.inline("items"))
     return flat.select(
         *extra,
         "dateTime",

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeworks.operators.staging import stage_readings
+from gaugeworks.schemas import POLL_SCHEMA
+
 
 @pytest.fixture
 def settings(spark):
@@ -25,3 +30,12 @@ def test_a_large_file_is_read_by_several_tasks(spark, settings, scratch_dir):
     spark.range(4_000_000).select(F.xxhash64("id").alias("n")).coalesce(1).write.option("parquet.block.size", 2 << 20).parquet(path)
     settings("spark.sql.files.minPartitionNum", "1")
     assert spark.read.parquet(path).rdd.getNumPartitions() >= 4
+
+
+def test_polls_of_one_file_are_flattened_by_several_tasks(spark, settings):
+    t = dt.datetime(2026, 2, 27)
+    polls = spark.createDataFrame([(i, t, [(t, f"m{i}", "1.5")]) for i in range(40)], POLL_SCHEMA).coalesce(1)
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    got = stage_readings(polls, keep_poll=True)
+    assert got.select(F.spark_partition_id()).distinct().count() > 1
+    assert {(r["poll_id"], r["measure"], r["value"]) for r in got.collect()} == {(i, f"m{i}", 1.5) for i in range(40)}
