@@ -2,6 +2,8 @@
 
 A gauge may report every second for years, so no step orders a measure's whole series in one
 task. Order matters only within a day; what earlier days contribute is carried over as a sum.
+A join on the measure leaves all its readings in one task, where Spark would also order its days;
+so readings are dealt out by measure and day before they are ordered.
 """
 
 from __future__ import annotations
@@ -68,7 +70,7 @@ def rain_peaks(rows: DataFrame) -> DataFrame:
     The 24 hours before a reading are its own day so far and the end of the day before. Each day is
     summed up from its start and, for the readings of the day after it, from its end.
     """
-    dated = rows.withColumn("day", utc_date("dateTime"))
+    dated = rows.withColumn("day", utc_date("dateTime")).repartition("measure", "day")
     so_far = Window.partitionBy("measure", "day").orderBy("dateTime").rowsBetween(*_UP_TO_NOW)
     today = dated.select(
         "measure",
@@ -104,7 +106,7 @@ def high_episodes(rows: DataFrame, pct: float = 95) -> DataFrame:
     limits = percentile(rows, "measure", "value", pct, "threshold")
     judged = rows.join(limits, "measure").withColumns(
         {"day": utc_date("dateTime"), "low": (F.col("value") <= F.col("threshold")).cast("int")}
-    )
+    ).repartition("measure", "day")
     earlier = Window.partitionBy("measure").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = judged.groupBy("measure", "day").agg(F.sum("low").alias("lows"), F.min("low").alias("least")).select(
         "measure", "day", "least", F.coalesce(F.sum("lows").over(earlier), F.lit(0)).alias("before")

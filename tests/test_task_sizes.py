@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeworks.operators import screening, series
 from gaugeworks.operators.staging import stage_readings
 from gaugeworks.schemas import POLL_SCHEMA
 
@@ -39,3 +40,14 @@ def test_polls_of_one_file_are_flattened_by_several_tasks(spark, settings):
     got = stage_readings(polls, keep_poll=True)
     assert got.select(F.spark_partition_id()).distinct().count() > 1
     assert {(r["poll_id"], r["measure"], r["value"]) for r in got.collect()} == {(i, f"m{i}", 1.5) for i in range(40)}
+
+
+@pytest.mark.parametrize(
+    "judge, part", [(series.high_episodes, "day"), (series.rain_peaks, "day"), (screening.steps, "day"), (screening.hourly, "hour")]
+)
+def test_a_busy_measure_is_dealt_out_by_time(spark, settings, judge, part):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.createDataFrame([], "measure string, dateTime timestamp, value double")
+    joined = rows.join(spark.createDataFrame([], "measure string"), "measure", "left_semi")
+    plan = judge(joined)._jdf.queryExecution().executedPlan().toString()
+    assert any("hashpartitioning(measure#" in x and f", {part}#" in x and "REPARTITION_BY_COL" in x for x in plan.splitlines())
