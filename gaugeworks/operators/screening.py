@@ -1,7 +1,7 @@
 """Preparing series for analysis: one hourly time axis for all measures, and readings that a faulty sensor sent.
 
 As in :mod:`gaugeworks.operators.series`, no step orders a measure's whole series in one task: readings are
-ordered within a day, and only one row per day or hour of a measure is ordered beyond that.
+dealt out and ordered by day or hour, and only one row per day or hour of a measure is ordered beyond that.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ def hourly(rows: DataFrame, max_gap: float = 6) -> DataFrame:
     hour are at most ``max_gap`` hours apart and the value lies on the line between them, else ``missing``.
     """
     reading = F.struct(F.unix_micros("dateTime").alias("at"), "value")
-    hours = rows.groupBy("measure", F.date_trunc("hour", "dateTime").alias("hour")).agg(
+    dealt = rows.withColumn("hour", F.date_trunc("hour", "dateTime")).repartition("measure", "hour")
+    hours = dealt.groupBy("measure", "hour").agg(
         F.min(reading).alias("next"), F.max(reading).alias("last")
     )
     earlier = Window.partitionBy("measure").orderBy("hour")
@@ -49,7 +50,7 @@ def steps(rows: DataFrame) -> DataFrame:
     Consecutive readings of equal value share a ``run``, also over days. Steps are rounded to 6 decimals.
     """
     by_time = Window.partitionBy("measure", "day").orderBy("dateTime")
-    near = rows.withColumn("day", utc_date("dateTime")).withColumns(
+    near = rows.withColumn("day", utc_date("dateTime")).repartition("measure", "day").withColumns(
         {"before": F.lag("value").over(by_time), "after": F.lead("value").over(by_time)}
     )
     changed = F.coalesce((F.col("value") != F.col("before")).cast("int"), F.lit(0))
