@@ -30,7 +30,7 @@ from sentencepiece import SentencePieceProcessor
 
 from gaugeworks.llm.bpe import byte_characters, character_ranges
 from gaugeworks.llm.corpus import corpus_table
-from gaugeworks.llm.word_memory import WHITE_SPACE, WordMemory, joined_batches, limits_of
+from gaugeworks.llm.word_memory import WHITE_SPACE, WordMemory, cut_batches, joined_batches, limits_of
 from gaugeworks.session import new_warehouse
 
 #: A link is one number: the first vocabulary's id times this, plus the second one's id.
@@ -208,9 +208,11 @@ def align(df: DataFrame, text: str = "text", pair: TokenizerPair | None = None)
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(sent.value)
-        for part in joined_batches(parts, BATCH_BYTES):
+        for part in joined_batches(cut_batches(parts, BATCH_BYTES), BATCH_BYTES):
             added = aligner.align(part.column(text))
             yield pa.RecordBatch.from_arrays([*part.columns, *added.values()], names=[*part.schema.names, *added])
+            # Arrow keeps freed memory, and a worker stays when its task has ended.
+            pa.default_memory_pool().release_unused()
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in whole.schema)
     added = "n_a long, n_b long, n_groups long, groups string, links array<long>"

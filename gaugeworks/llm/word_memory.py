@@ -42,6 +42,16 @@ def joined_batches(parts: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iter
         yield pa.concat_batches(waiting)
 
 
+def cut_batches(parts: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Halve batches until they hold at most ``size`` bytes or one row, for work that takes many times a batch's memory."""
+    for part in parts:
+        if part.nbytes <= size or part.num_rows < 2:
+            yield part
+        else:
+            half = part.num_rows // 2
+            yield from cut_batches(iter((part.slice(0, half), part.slice(half))), size)
+
+
 class WordMemory:
     """Remembers the tokens of up to ``most`` strings, then starts afresh.
 

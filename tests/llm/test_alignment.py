@@ -6,12 +6,14 @@ import hashlib
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from gaugeworks.llm import token_alignment
 from gaugeworks.llm.bpe import byte_characters
+from gaugeworks.llm.word_memory import cut_batches, joined_batches
 
 TEXTS = [
     "The river rose quickly overnight.",
@@ -106,3 +108,11 @@ def test_frequent_and_rare_texts_are_joined_alike(spark, scratch_dir, monkeypatc
 def test_empty_table(spark, scratch_dir):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert token_alignment.alignment_measures(docs, f"{scratch_dir}/alignment").count() == 0
+
+
+def test_large_batches_are_cut_before_they_are_aligned():
+    texts = ["a" * n for n in range(1, 400)]
+    whole = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
+    got = [*joined_batches(cut_batches(iter([whole]), 4000), 4000)]
+    assert max(part.nbytes for part in got) < 8000
+    assert [t for part in got for t in part.column("text").to_pylist()] == texts
