@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: The fewest partitions that a shuffle starts with. Up to 200, tasks write them without holding their rows in memory.
+SHUFFLE_PARTITIONS = 200
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings that change results: UTC days and strict (ANSI) casts.
@@ -26,6 +29,10 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.files.maxPartitionBytes", "8m")
     spark.conf.set("spark.sql.files.openCostInBytes", "1m")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m")
+    # Small shuffle partitions are joined up to that size, but larger ones are not divided. With the few
+    # partitions of a small cluster's session a task would hold a large part of all readings.
+    first = max(SHUFFLE_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(first))
     # Listing a date-partitioned table runs one task per folder by default; a task per
     # core is enough and keeps the listing of a year of days cheap.
     if spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", "10000") == "10000":

@@ -42,6 +42,14 @@ def test_polls_of_one_file_are_flattened_by_several_tasks(spark, settings):
     assert {(r["poll_id"], r["measure"], r["value"]) for r in got.collect()} == {(i, f"m{i}", 1.5) for i in range(40)}
 
 
+def test_a_large_shuffle_is_divided_even_if_the_session_has_few_partitions(spark, settings):
+    settings("spark.sql.shuffle.partitions", "2")
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    settings("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
+    rows = spark.range(200_000).groupBy(F.xxhash64("id").alias("n")).count()
+    assert rows.select(F.spark_partition_id()).distinct().count() > 8
+
+
 @pytest.mark.parametrize(
     "judge, part", [(series.high_episodes, "day"), (series.rain_peaks, "day"), (screening.steps, "day"), (screening.hourly, "hour")]
 )
