@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: A key with more than one in this many rows is hot; so there are never more hot keys than that.
 HOT_SHARE = 1000
+#: Parts that the rows of every key are dealt out to by ``join_dealt``.
+PARTS = 32
 
 
 def join_hot(rows: DataFrame, values: DataFrame, key: str, total: int) -> DataFrame:
@@ -19,3 +21,15 @@ def join_hot(rows: DataFrame, values: DataFrame, key: str, total: int) -> DataFr
     few = F.broadcast(values.where(hot).drop("n"))
     others = rows.join(few.select(key), key, "left_anti").join(values.where(~hot).drop("n"), key)
     return rows.join(few, key).unionAll(others)
+
+
+def join_dealt(rows: DataFrame, values: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join of ``rows`` with ``values``, which has one row per ``key``, where no task gets all rows of a busy key.
+
+    The rows of each key are dealt out by their content and the values repeated for every part. This needs no
+    count of rows beforehand and reads both tables once, so it suits small ``values``. ``how`` is
+    'inner' or 'left_semi'.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(PARTS)))
+    repeated = values.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+    return dealt.join(repeated, [key, "_part"], how).drop("_part")

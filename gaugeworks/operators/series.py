@@ -2,8 +2,8 @@
 
 A gauge may report every second for years, so no step orders a measure's whole series in one
 task. Order matters only within a day; what earlier days contribute is carried over as a sum.
-A join on the measure leaves all its readings in one task, where Spark would also order its days;
-so readings are dealt out by measure and day before they are ordered.
+A plain join on the measure would bring all its readings into one task, so they are dealt out to several for
+it, and by measure and day before they are ordered.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.expressions import utc_date
+from gaugeworks.operators.hot_keys import join_dealt
 
 #: The sketch that narrows a percentile down is at most one in so many ranks off.
 SKETCH_ACCURACY = 10_000
@@ -25,7 +26,7 @@ def numbers_of(fact: DataFrame, measures: DataFrame) -> DataFrame:
     """The readings of the given ``measures`` (column ``notation``) that have a time and a number."""
     usable = fact.where(F.col("dateTime").isNotNull() & F.col("value").isNotNull() & ~F.isnan("value"))
     keys = measures.select(F.col("notation").alias("measure")).distinct()
-    return usable.select("measure", "dateTime", "value").join(keys, "measure", "left_semi")
+    return join_dealt(usable.select("measure", "dateTime", "value"), keys, "measure", "left_semi")
 
 
 def values_at_ranks(
@@ -40,7 +41,7 @@ def values_at_ranks(
     margin = 2 / SKETCH_ACCURACY
     around = F.percentile_approx(value, [max(share - margin, 0.0), min(share + margin, 1.0)], SKETCH_ACCURACY)
     brackets = rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows"), around.alias("bracket"))
-    near = rows.join(brackets, key).where(F.col(value) <= F.col("bracket")[1])
+    near = join_dealt(rows, brackets, key).where(F.col(value) <= F.col("bracket")[1])
     # All values below the bracket are counted as one, under NULL, which comes first.
     at = F.when(F.col(value) >= F.col("bracket")[0], F.col(value)).alias("at")
     counts = near.groupBy(key, "rows", at).agg(F.count(F.lit(1)).alias("n"))
@@ -104,7 +105,7 @@ def high_episodes(rows: DataFrame, pct: float = 95) -> DataFrame:
     sum over earlier days plus a count within the day, so runs over many days need no stitching.
     """
     limits = percentile(rows, "measure", "value", pct, "threshold")
-    judged = rows.join(limits, "measure").withColumns(
+    judged = join_dealt(rows, limits, "measure").withColumns(
         {"day": utc_date("dateTime"), "low": (F.col("value") <= F.col("threshold")).cast("int")}
     ).repartition("measure", "day")
     earlier = Window.partitionBy("measure").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)

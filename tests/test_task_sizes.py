@@ -59,3 +59,11 @@ def test_a_busy_measure_is_dealt_out_by_time(spark, settings, judge, part):
     joined = rows.join(spark.createDataFrame([], "measure string"), "measure", "left_semi")
     plan = judge(joined)._jdf.queryExecution().executedPlan().toString()
     assert any("hashpartitioning(measure#" in x and f", {part}#" in x and "REPARTITION_BY_COL" in x for x in plan.splitlines())
+
+
+def test_a_join_on_the_measure_keeps_a_busy_one_in_several_tasks(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    fact = spark.range(1000).selectExpr("timestamp_seconds(id) AS dateTime", "if(id = 0, 'idle', 'busy') AS measure", "double(id) AS value")
+    got = series.numbers_of(fact, spark.createDataFrame([("busy",), ("idle",)], "notation string"))
+    assert got.count() == 1000 and got.select(F.spark_partition_id()).distinct().count() > 1
