historical_backfill: the rebuilt fact is shuffled once instead of twice

Symptom: a backfill shuffled the readings once to choose among repeats and once more to put them in the order of the stored fact.
Evidence: of 326 MB shuffled for 2.9 million readings, 136 MB were these two shuffles, and the first was read twice because its rows were needed to find the ranges of the second.
Fix: candidates are range-partitioned on day, measure and time before the choice; that order holds the whole key, so the choice and the write both use it. The same holds wherever the fact is built to be stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1580 -> 1599 s, shuffle 3.40 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.09 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 6959 -> 6094 s, shuffle 20.77 -> 10.29 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 6.00 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 772 -> 337 MB; with hot keys, at 1 GB of input CPU 1608 -> 1520 s, shuffle 3.32 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.04 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -10,7 +10,8 @@ fact keeps one row per key, choosing the preferred candidate:
 
 The choice is a ``max`` over a struct, so it is an ordinary hash aggregate with map-side
 partial aggregation; the shuffle is on the full key, so a measure that reports every second
-spreads over all tasks instead of landing in one.
+spreads over all tasks instead of landing in one. For a table of days the same shuffle also puts
+the rows in the order of the table.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.expressions import utc_date
 
 KEY = ["dateTime", "measure"]
+#: The order of a fact that is stored by UTC date. It holds the whole key, so equal keys lie together.
+DAY_ORDER = ["reading_date", "measure", "dateTime"]
 
 
 def union_readings(live: DataFrame, archive: DataFrame) -> DataFrame:
@@ -65,16 +68,23 @@ def candidates(live: DataFrame, archive: DataFrame | None = None) -> DataFrame:
     return out
 
 
-def choose(cands: DataFrame) -> DataFrame:
+def choose(cands: DataFrame, key: list[str] = KEY) -> DataFrame:
     """One row per key with the preferred candidate's value (see the module docstring)."""
-    return cands.groupBy(*KEY).agg(F.max("rank").alias("best")).select(
-        *KEY, F.col("best.value").alias("value")
+    return cands.groupBy(*key).agg(F.max("rank").alias("best")).select(
+        *key, F.col("best.value").alias("value")
     )
 
 
-def build_facts(live: DataFrame, archive: DataFrame | None = None) -> DataFrame:
-    """The fact from scratch: one row per ``(dateTime, measure)`` of the candidates."""
-    return choose(candidates(live, archive))
+def build_facts(live: DataFrame, archive: DataFrame | None = None, by_day: bool = False) -> DataFrame:
+    """The fact from scratch: one row per ``(dateTime, measure)`` of the candidates.
+
+    With ``by_day`` it also has its ``reading_date`` and comes in the order it is stored in. The
+    candidates are put in that order before the choice, so writing them takes no second shuffle.
+    """
+    cands = candidates(live, archive)
+    if not by_day:
+        return choose(cands)
+    return choose(with_reading_date(cands).repartitionByRange(*DAY_ORDER), DAY_ORDER)
 
 
 def with_reading_date(df: DataFrame) -> DataFrame:

@@ -279,7 +279,7 @@ def full_refresh(wh: Warehouse, archive_readings: DataFrame | None = None) -> Da
     """
     arch = wh.archive_readings() if archive_readings is None else archive_readings
     wh.station_history, wh.measure_history
-    fact = write_fact(facts.build_facts(wh.live_readings(), arch), wh.path("fct_readings"))
+    fact = write_fact(facts.build_facts(wh.live_readings(), arch, by_day=True), wh.path("fct_readings"))
     wh.__dict__["fact"] = fact
     replace_table(
         facts.with_reading_date(marts.denormalize(fact, wh.measures, wh.stations)), wh.path("obt_readings"),

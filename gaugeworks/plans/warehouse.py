@@ -162,7 +162,7 @@ class Warehouse:
 
     @cached_property
     def fact(self) -> DataFrame:
-        built = facts.build_facts(self.live_readings(), self.archive_readings())
+        built = facts.build_facts(self.live_readings(), self.archive_readings(), by_day=True)
         return write_fact(built, self.path("fct_readings"))
 
     def readings(self) -> DataFrame:
@@ -195,8 +195,14 @@ class Warehouse:
 
 
 def write_fact(fact: DataFrame, path: str) -> DataFrame:
-    """Write the fact partitioned by UTC reading date and read it back (3 columns)."""
-    stored = replace_table(facts.with_reading_date(fact), path, ["reading_date"], ["measure", "dateTime"])
+    """Write the fact partitioned by UTC reading date and read it back (3 columns).
+
+    A fact that has its ``reading_date`` was built by day and is written in the order it comes in.
+    """
+    if "reading_date" in fact.columns:
+        stored = replace_table(fact.select(*facts.KEY, "value", "reading_date"), path, ["reading_date"])
+    else:
+        stored = replace_table(facts.with_reading_date(fact), path, ["reading_date"], ["measure", "dateTime"])
     return stored.select(*facts.KEY, "value")
 
 
