high_level_episodes: readings are shuffled once by measure and day

Symptom: all water levels were shuffled to meet their threshold, shuffled again by day to be put in order, and both was done a second time for the daily sums.
Evidence: for 2.9 million readings the job shuffled 226 MB; the four shuffles behind the episodes carried the same 2.1 million levels each time.
Fix: the threshold is repeated for every day of its measure, so one shuffle by measure and day serves the join and the order. Runs are told apart by the last lower reading before them, which needs the same columns as the daily values, so Spark reuses that shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1291 -> 1174 s, shuffle 3.29 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.77 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 204 -> 237 MB; at 6 GB of input CPU 5082 -> 4092 s, shuffle 20.87 -> 8.75 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 4.22 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 1262 -> 1128 s, shuffle 3.24 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.74 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 204 -> 237 MB.

@@ -101,20 +101,24 @@ def rain_peaks(rows: DataFrame) -> DataFrame:
 def high_episodes(rows: DataFrame, pct: float = 95) -> DataFrame:
     """Every unbroken run of readings above the measure's own ``pct`` percentile, with its peak.
 
-    Readings of one run have the same number of lower readings before them. That number is the
-    sum over earlier days plus a count within the day, so runs over many days need no stitching.
+    Readings of one run have the same last lower reading before them. A run that was under way at
+    midnight takes it from an earlier day, so runs over many days need no stitching. The threshold is repeated
+    for every day of its measure, so that one shuffle by measure and day serves both its join and the order.
     """
+    dated = rows.withColumn("day", utc_date("dateTime"))
     limits = percentile(rows, "measure", "value", pct, "threshold")
-    judged = join_dealt(rows, limits, "measure").withColumns(
-        {"day": utc_date("dateTime"), "low": (F.col("value") <= F.col("threshold")).cast("int")}
-    ).repartition("measure", "day")
+    # One row per measure and day fits beside their readings; a merge join would sort those once more.
+    daily_limits = dated.select("measure", "day").distinct().join(limits, "measure").hint("shuffle_hash")
+    judged = dated.repartition("measure", "day").join(daily_limits, ["measure", "day"]).withColumn(
+        "low_at", F.when(F.col("value") <= F.col("threshold"), F.col("dateTime"))
+    )
     earlier = Window.partitionBy("measure").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = judged.groupBy("measure", "day").agg(F.sum("low").alias("lows"), F.min("low").alias("least")).select(
-        "measure", "day", "least", F.coalesce(F.sum("lows").over(earlier), F.lit(0)).alias("before")
+    days = judged.groupBy("measure", "day").agg(F.max("low_at").alias("last_low")).select(
+        "measure", "day", F.max("last_low").over(earlier).alias("before")
     )
     so_far = Window.partitionBy("measure", "day").orderBy("dateTime").rowsBetween(*_UP_TO_NOW)
-    high = judged.withColumn("within", F.sum("low").over(so_far)).where("low = 0")
-    runs = high.join(days.where("least = 0"), ["measure", "day"]).withColumn("run", F.col("before") + F.col("within"))
+    high = judged.withColumn("within", F.max("low_at").over(so_far)).where("low_at is null")
+    runs = high.join(days, ["measure", "day"]).withColumn("run", F.coalesce("within", "before"))
     peak = F.max(F.struct("value", (-F.unix_micros("dateTime")).alias("earlier"))).alias("peak")
     return runs.groupBy("measure", "threshold", "run").agg(
         F.min("dateTime").alias("start_at"), F.max("dateTime").alias("end_at"), F.count(F.lit(1)).alias("readings"), peak

@@ -80,6 +80,26 @@ def test_episodes_are_unbroken_runs(spark, readings, pct):
     assert got == want and (pct == 95 or any(r[1].date() < r[2].date() for r in want))
 
 
+def test_episodes_of_odd_rows(spark):
+    """A run from the first reading on, one over days without a lower reading, repeated rows, and rows without a measure or time."""
+    at = lambda day, hour=0: D(2026, 1, day, hour)
+    high = [("a", at(1), 9.0), ("a", at(1, 1), 8.0), ("a", at(2, 5), 8.0), ("a", at(4), 9.0), ("a", at(4), 9.0), ("a", at(6), 7.0)]
+    low = [("a", at(1, 2), 1.0), ("a", at(6, 1), 1.0), ("a", at(6, 1), 1.0), ("a", at(7), 1.0), ("a", at(7, 1), 1.0), ("a", at(8), 1.0)]
+    rows = spark.createDataFrame(high + low + [(None, at(1), 5.0), (None, at(2), 6.0), ("b", None, 5.0)], ROWS)
+    assert {tuple(r) for r in high_episodes(rows, 50).collect()} == {
+        ("a", at(1), at(1, 1), 2, 1.0, 9.0, at(1)), ("a", at(2, 5), at(6), 4, 1.0, 9.0, at(4))
+    }
+    assert high_episodes(rows.limit(0)).collect() == []
+
+
+def test_readings_are_brought_together_by_day_once_for_episodes(spark, readings, tmp_path):
+    spark.createDataFrame(readings, ROWS).write.parquet(f"{tmp_path}/readings")
+    got = high_episodes(spark.read.parquet(f"{tmp_path}/readings").where("dateTime is not null"), 50)
+    assert got.collect()
+    final = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert sum("REPARTITION_BY_COL" in x and "ReusedExchange" not in x for x in final.splitlines()) == 1
+
+
 def test_only_timed_numbers_of_the_measures_count(spark):
     t = D(2026, 1, 1)
     fact = spark.createDataFrame([("a", t, 1.0), ("a", None, 2.0), ("a", t, None), ("a", t, math.nan), ("x", t, 3.0), (None, t, 4.0)], ROWS)
