full_refresh_rebuild: the wide table is written without shuffling wide rows

Symptom: a full rebuild joined the readings to their attributes and then shuffled the wide rows by day to write them, running the join twice to find the ranges.
Evidence: for 2.9 million readings the rebuild wrote 252 MB of shuffle and read 303 MB; the wide rows alone were 91 MB of it, and the task that sorted them held 386 MB.
Fix: the attributes of a measure are taken to each of its days, one row per measure and day, and joined there. The rows come out in day order, so they need no further shuffle or sort; busy days are split by measure.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1426 -> 1626 s, shuffle 3.35 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.76 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 403 -> 171 MB; at 6 GB of input CPU 5559 -> 5587 s, shuffle 20.53 -> 10.29 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 4.02 GB, longest task 10 -> 21 s, peak JVM execution memory of a task 872 -> 337 MB; with hot keys, at 1 GB of input CPU 1712 -> 1434 s, shuffle 3.28 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.73 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 403 -> 171 MB.

@@ -41,11 +41,21 @@ def attributes(measures: DataFrame, stations: DataFrame) -> DataFrame:
     return m.join(s, m["station"] == s["_station"], "left").select("measure", *MEASURE_ATTRIBUTES, *STATION_ATTRIBUTES)
 
 
-def denormalize(fact: DataFrame, measures: DataFrame, stations: DataFrame) -> DataFrame:
-    """Every fact row with the current attributes of its measure and station (left joins)."""
-    return fact.select("dateTime", "measure", "value").join(attributes(measures, stations), "measure", "left").select(
-        "dateTime", "measure", "value", *MEASURE_ATTRIBUTES, *STATION_ATTRIBUTES
-    )
+def denormalize(fact: DataFrame, measures: DataFrame, stations: DataFrame, parts: int | None = None) -> DataFrame:
+    """Every fact row with the current attributes of its measure and station (left joins).
+
+    With ``parts`` the fact has a ``reading_date``, never NULL, and the rows come in the order of a table of
+    days, each day in so many parts. The attributes of a measure are then repeated for each of its days and
+    brought to them, so the wide rows need no shuffle before they are written.
+    """
+    wide, rows = attributes(measures, stations), fact.select("dateTime", "measure", "value")
+    columns = [*rows.columns, *MEASURE_ATTRIBUTES, *STATION_ATTRIBUTES]
+    if parts is None:
+        return rows.join(wide, "measure", "left").select(*columns)
+    placed = fact.select(*rows.columns, "reading_date", F.pmod(F.hash("measure"), F.lit(parts)).alias("part"))
+    place = ["reading_date", "part"]
+    daily = placed.select(*place, "measure").distinct().join(wide, "measure").repartition(*place)
+    return placed.repartition(*place).join(daily, [*place, "measure"], "left").select(*columns, "reading_date")
 
 
 def daily_stats(fact: DataFrame) -> DataFrame:

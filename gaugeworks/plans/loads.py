@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.expressions import MEASURE_PREFIX, archive_value, strip_first, utc_date
 from gaugeworks.operators import archive, dimensions, facts, history, marts, quality, replay
-from gaugeworks.plans.builds import load_increment
+from gaugeworks.plans.builds import load_increment, stored_rows
 from gaugeworks.plans.warehouse import DEFAULT_NOW, Warehouse, write_fact
 from gaugeworks.session import new_warehouse, prepare
 from gaugeworks.sources import landing
@@ -35,6 +35,8 @@ RELOAD_FIRST_DAY = "2025-06-01"
 RELOAD_LAST_DAY = "2025-06-30"
 ORPHAN_ERROR_PCT = 5.0
 DEAD_THRESHOLD_PCT = 10
+#: Readings of one day that a task of the wide table gets at most, give or take; a busier day has several parts.
+PART_ROWS = 500_000
 RAW_ARCHIVE = "dateTime timestamp, measure string, value string, reading_date date"
 
 
@@ -271,6 +273,24 @@ def build_and_test(wh: Warehouse) -> DataFrame:
 # Full rebuilds and the scheduled refresh ----------------------------------------------
 
 
+def write_wide(fact: DataFrame, measures: DataFrame, stations: DataFrame, path: str) -> None:
+    """Write the wide table of a stored fact, day by day; a busy day is written by several tasks.
+
+    Readings without a time have no day by which attributes could reach them, so they are written on their own.
+    """
+    conf, all_keys = fact.sparkSession.conf, "spark.sql.requireAllClusterKeysForCoPartition"
+    busiest = fact.groupBy("reading_date").count().agg(F.max("count")).first()[0] or 0
+    dated = fact.where(F.col("reading_date").isNotNull())
+    usual = conf.get(all_keys)
+    conf.set(all_keys, "false")  # else the join deals each day out by measure, and every task writes a file for every day
+    try:
+        replace_table(marts.denormalize(dated, measures, stations, 1 + busiest // PART_ROWS), path, ["reading_date"])
+    finally:
+        conf.set(all_keys, usual)
+    undated = marts.denormalize(fact.where(F.col("reading_date").isNull()), measures, stations)
+    overwrite_partitions(facts.with_reading_date(undated), path, ["reading_date"])
+
+
 def full_refresh(wh: Warehouse, archive_readings: DataFrame | None = None) -> DataFrame:
     """Rebuild the fact from every landed poll and the archive, then every mart from it.
 
@@ -281,10 +301,7 @@ def full_refresh(wh: Warehouse, archive_readings: DataFrame | None = None) -> Da
     wh.station_history, wh.measure_history
     fact = write_fact(facts.build_facts(wh.live_readings(), arch, by_day=True), wh.path("fct_readings"))
     wh.__dict__["fact"] = fact
-    replace_table(
-        facts.with_reading_date(marts.denormalize(fact, wh.measures, wh.stations)), wh.path("obt_readings"),
-        ["reading_date"], ["measure", "dateTime"],
-    )
+    write_wide(stored_rows(wh.spark, wh.path("fct_readings")), wh.measures, wh.stations, wh.path("obt_readings"))
     wh.__dict__.pop("daily", None)
     wh.daily
     replace_table(wh.health(), wh.path("station_freshness"))

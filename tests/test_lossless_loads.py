@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.expressions import parse_number
+from gaugeworks.operators import facts, marts
 from gaugeworks.plans import builds, loads, warehouse
 
 READINGS = "dateTime timestamp, measure string, value double, is_live boolean, fetched_at timestamp"
@@ -78,3 +81,36 @@ def test_refresh_lands_every_feed(spark, small_dir, scratch_dir):
     runs = {r["feed"]: r["rows"] for r in spark.read.parquet(f"{scratch_dir}/feed_runs").collect()}
     assert runs["raw_archive"] == spark.read.parquet(f"{small_dir}/archive_lines.parquet").count()
     assert set(runs) == {"raw_stations", "raw_measures", "raw_readings", "raw_archive"} and all(runs.values())
+
+
+@pytest.mark.parametrize("part_rows", [1, 500_000])
+def test_the_wide_table_keeps_every_reading_and_is_not_shuffled_when_wide(spark, small_dir, scratch_dir, monkeypatch, part_rows):
+    """Made-up readings of known, unknown and missing measures, one pair without a time."""
+    monkeypatch.setattr(loads, "PART_ROWS", part_rows)
+    wh = warehouse.Warehouse(spark, small_dir)
+    known = [r[0] for r in wh.measures.select("notation").limit(3).collect()]
+    days = [dt.datetime(2026, 1, d, h) for d in (1, 2) for h in (0, 23)]
+    rows = [(t, m, 1.5) for t in [*days, None] for m in [*known, "unknown", None]] + [(days[0], known[0], 1.5)]
+    fact = spark.createDataFrame(rows, "dateTime timestamp, measure string, value double")
+    path = f"{scratch_dir}/wide-{part_rows}"
+    loads.write_wide(facts.with_reading_date(fact), wh.measures, wh.stations, path)
+    want = facts.with_reading_date(marts.denormalize(fact, wh.measures, wh.stations))
+    stored = spark.read.schema(want.schema).parquet(path)
+    assert stored.count() == len(rows) and stored.exceptAll(want).isEmpty()
+    assert stored.where("dateTime is null and m_label is not null").count() == len(known)
+
+    monkeypatch.setattr(loads, "replace_table", lambda df, *_: plans.append(df._jdf.queryExecution().executedPlan().toString()))
+    plans, usual = [], spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    loads.write_wide(facts.with_reading_date(fact), wh.measures, wh.stations, path)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    first = next(x for x in plans[0].splitlines() if "Exchange" in x)
+    assert plans[0].index("Join") < plans[0].index("Exchange")
+    assert re.search(r"hashpartitioning\(reading_date#\d+, part#\d+, \d+\)", first)  # a day's rows stay together
+
+
+def test_the_wide_table_of_an_empty_fact(spark, small_dir, scratch_dir):
+    wh = warehouse.Warehouse(spark, small_dir)
+    none = spark.createDataFrame([], "dateTime timestamp, measure string, value double, reading_date date")
+    loads.write_wide(none, wh.measures, wh.stations, f"{scratch_dir}/wide-empty")
+    assert spark.read.schema(none.schema).parquet(f"{scratch_dir}/wide-empty").count() == 0
